@@ -14,10 +14,12 @@ import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wearlake.functions.measures import DEFAULT_METRICS, duration_hours, sleep_stage
-from wearlake.functions.time import Window, as_utc
+from wearlake.functions.time import Window as TimeWindow
+from wearlake.functions.time import as_utc
 from wearlake.sources import schemas
 
 KEY = ("subject_id", "data_type", "start_time")
@@ -25,7 +27,7 @@ STAGED_COLUMNS = tuple(schemas.columns(schemas.STAGED))
 RAW_COLUMNS = tuple(schemas.columns(schemas.RAW))
 
 
-def in_window(df: DataFrame, window: Window, column: str = "start_time") -> DataFrame:
+def in_window(df: DataFrame, window: TimeWindow, column: str = "start_time") -> DataFrame:
     """Rows whose `column` lies in the half-open window; end_time is ignored."""
     return df.where(window.contains(column))
 
@@ -52,14 +54,15 @@ def known_by(df: DataFrame, as_of: dt.datetime | None) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
     """One row per key: greatest extracted_at, then end_time, then value; NULLs lose.
 
-    Expressed as a max over a struct, so Spark aggregates partially on the map
-    side before the shuffle on the key. The key includes start_time, so a person
-    with a continuous monitor spreads over many keys and no single task holds
-    them all."""
-    version = F.struct("extracted_at", "end_time", "value")
-    return (df.groupBy(*keys)
-              .agg(F.max(version).alias("_v"))
-              .select(*keys, "_v.extracted_at", "_v.end_time", "_v.value"))
+    A top-1 row_number per key: Spark plans a partial WindowGroupLimit before the
+    shuffle (map-side pruning of superseded versions) and a final one after it.
+    The key includes start_time, so a person with a continuous monitor spreads
+    over many keys and no single task holds them all."""
+    order = Window.partitionBy(*keys).orderBy(
+        F.col("extracted_at").desc(), F.col("end_time").desc_nulls_last(),
+        F.col("value").desc_nulls_last())
+    return (df.withColumn("_rank", F.row_number().over(order))
+              .where(F.col("_rank") == 1).drop("_rank"))
 
 
 def derive(latest: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def derive(latest: DataFrame) -> DataFrame:
     )
 
 
-def stage(raw: DataFrame, window: Window | None = None,
+def stage(raw: DataFrame, window: TimeWindow | None = None,
           data_types: Sequence[str] | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     """Staged rows for a window (all start times when None).
 

@@ -7,28 +7,28 @@ only the partitions a window touches:
 1. the window's partitions are computed from the window, not from the new rows;
 2. the new rows are unioned with the existing rows of those partitions that the
    window does not cover;
-3. that result is materialised in the shared checkpoint folder, which cuts the
-   lineage and lets the table be overwritten although the result was read from it;
-4. the partitions present in it are swapped in with a dynamic partition overwrite;
-5. touched partitions left without rows are emptied with a static
+3. the result is written with a dynamic partition overwrite: tasks write to a
+   staging folder and the partitions present are swapped in at job commit, so a
+   retried task still reads the old files; the partitions that received rows
+   are observed during that same write;
+4. touched partitions left without rows are emptied with a static
    `INSERT OVERWRITE ... PARTITION`.
 
-A repeated run gives the same table, so a failed run is simply run again. The
-steps are not atomic across partitions: keep one writer per table.
+Applying the same replacement again gives the same table, so a run that failed
+part way is simply run again. The steps are not atomic across partitions: keep
+one writer per table.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wearlake.session import scratch_dir
 from wearlake.sources import schemas
 from wearlake.sources.tables import path_exists
 
@@ -74,16 +74,6 @@ def replace_all(df: DataFrame, path: str, part_col: str, cluster_by: Sequence[st
      .partitionBy(part_col).parquet(path))
 
 
-def _present_days(df: DataFrame, part_col: str) -> set[dt.date]:
-    found = set()
-    pattern = re.compile(re.escape(part_col) + r"=(\d{4}-\d{2}-\d{2})")
-    for f in df.inputFiles():
-        m = pattern.search(f)
-        if m:
-            found.add(dt.date.fromisoformat(m.group(1)))
-    return found
-
-
 def _sql_type(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
@@ -133,13 +123,13 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, schema:
         if existing is not None:
             survivors = existing(survivors)
         merged = merged.unionByName(survivors.select(*cols))
-    stage = scratch_dir(spark, "replace")
-    _clustered(merged, part_col, cluster_by).write.partitionBy(part_col).parquet(stage)
-    written = spark.read.schema(full).parquet(stage)
-    present = _present_days(written, part_col)
-    if present:
-        (written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col).parquet(path))
+    # The partitions that received rows are observed during the write itself.
+    written = Observation(f"written_{uuid.uuid4().hex}")
+    observed = merged.observe(written, F.collect_set(part_col).alias("days"))
+    (_clustered(observed, part_col, cluster_by)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(part_col).parquet(path))
+    present = set(written.get.get("days") or [])
     emptied = [d for d in days if d not in present]
     _empty_partitions(spark, path, schema, part_col, emptied)
     spark.catalog.refreshByPath(path)
