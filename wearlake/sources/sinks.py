@@ -100,6 +100,16 @@ def _empty_partitions(spark: SparkSession, path: str, schema: T.StructType, part
         spark.catalog.refreshByPath(path)
 
 
+def _observed_days(written: Observation, merged: DataFrame) -> set[dt.date]:
+    try:
+        return set(written.get.get("days") or [])
+    except Exception:
+        # No metrics row exists when the plan ran no task at all, i.e. wrote nothing.
+        if merged.isEmpty():
+            return set()
+        raise
+
+
 def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, schema: T.StructType,
                        part_col: str, days: Iterable[dt.date], keep: Column | None,
                        cluster_by: Sequence[str] = (),
@@ -129,7 +139,7 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, schema:
     (_clustered(observed, part_col, cluster_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
-    present = set(written.get.get("days") or [])
+    present = _observed_days(written, merged)
     emptied = [d for d in days if d not in present]
     _empty_partitions(spark, path, schema, part_col, emptied)
     spark.catalog.refreshByPath(path)
