@@ -66,21 +66,23 @@ def response_anomalies(responses: DataFrame) -> DataFrame:
             .otherwise(first.getField("intVal").isNull())
         return ~empty & missing
 
-    starts = F.transform(points, _start_nanos)
+    # Start times are parsed once into a column; the order test then compares
+    # neighbours of that array in one linear pass.
+    starts = F.col("_starts")
     unordered = F.array_contains(
         F.transform(starts, lambda x, i: x < F.get(starts, i - 1)), True)
-    return responses.select(
-        "response_id", "subject_id", "data_type",
-        point_total().alias("point_count"),
-        points.isNull().alias("missing_points"),
-        _count(points, lambda p: F.coalesce(F.array_size(p.getField("value")), F.lit(0)) == 0)
-        .alias("empty_values"),
-        _count(points, lambda p: F.array_size(p.getField("value")) > 1).alias("multi_values"),
-        _count(points, wrong_field).alias("wrong_field"),
-        _count(points, lambda p: (_start_nanos(p) < lo) | (_start_nanos(p) >= hi))
-        .alias("out_of_range"),
-        F.coalesce(unordered, F.lit(False)).alias("unordered"),
-    )
+    return (responses.withColumn("_starts", F.transform(points, _start_nanos))
+            .select(
+                "response_id", "subject_id", "data_type",
+                point_total().alias("point_count"),
+                points.isNull().alias("missing_points"),
+                _count(points, lambda p: F.coalesce(F.array_size(p.getField("value")), F.lit(0)) == 0)
+                .alias("empty_values"),
+                _count(points, lambda p: F.array_size(p.getField("value")) > 1).alias("multi_values"),
+                _count(points, wrong_field).alias("wrong_field"),
+                _count(starts, lambda n: (n < lo) | (n >= hi)).alias("out_of_range"),
+                F.coalesce(unordered, F.lit(False)).alias("unordered"),
+            ))
 
 
 def type_matches(data_source: Column, term: str) -> Column:
