@@ -132,3 +132,19 @@ def test_replay_resumes_after_a_stop(spark, sf001):
     assert replay_runs(spark, wh, runs, batch_size=25) == 3
     assert replay_runs(spark, wh, runs, batch_size=25) == 0
     assert replayed(spark, wh) == brute_force_replay(spark, sf001)
+
+
+def test_partitioned_raw_source_is_pruned_by_day(spark, sf001):
+    from wearlake.functions.time import utc_date
+    from wearlake.plans.layout import Warehouse
+    from wearlake.session import scratch_dir
+    folder = scratch_dir(spark, "partitioned-raw")
+    read_raw(spark, sf001).withColumn("start_date", utc_date("start_time")) \
+        .write.partitionBy("start_date").parquet(folder)
+    wh = Warehouse(scratch_dir(spark, "pruned"), (folder,))
+    days = [dt.date(2026, 2, 10)]
+    df = wh.read_raw(spark, days)
+    assert all("start_date=2026-02-10" in f for f in df.inputFiles())
+    w = Window.of("2026-02-10", "2026-02-11")
+    rf.restage(spark, wh, w)
+    assert_same_rows(wh.read_staged(spark).collect(), stage(read_raw(spark, sf001), w).collect(), "pruned")

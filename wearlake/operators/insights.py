@@ -1,9 +1,11 @@
 """Dashboard tables derived from the staged table and the reports.
 
-Per-person sequences (goal streaks, trailing means, week-over-week change) are
-computed on small per-day or per-week rows; per-row sequence work (sleep
-sessions, overlapping steps) uses running window aggregates, and the one
-genuinely sequential rule runs per night, never per person.
+Per-person sequences over calendar rows (goal streaks, trailing means,
+week-over-week change) are windows over at most one row per day or week of a
+person. Sequences over measurement rows (sleep sessions, overlapping steps) are
+windowed per person and UTC day, with prefix offsets from a per-day table, so
+no task holds all of a heavy person's rows; the one genuinely sequential rule
+runs per night.
 """
 
 from __future__ import annotations
@@ -169,24 +171,47 @@ def heart_rate_by_stage(staged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sample_count"), F.avg("value").alias("mean_bpm")))
 
 
+def _day_offsets(per_day: DataFrame, value: str, combine) -> DataFrame:
+    """Per person and day, `combine` of `value` over the person's earlier days.
+
+    The input has one row per person and day, so this window over a person is
+    bounded by the calendar, not by how many rows a person has."""
+    earlier = W.partitionBy("subject_id").orderBy("day").rowsBetween(W.unboundedPreceding, -1)
+    return per_day.select("subject_id", "day", combine(value).over(earlier).alias(f"prior_{value}"))
+
+
 def overlap_audit(staged: DataFrame) -> DataFrame:
     """Per person and day: step rows, overlapping pairs and overlapped rows.
 
     Pairs are counted, never emitted: for a row a, the later rows starting
-    inside it number #(starts < a.end) - #(starts <= a.start), read from a
-    running count over a merged stream of start and end events."""
+    inside it number #(starts < a.end) - #(starts <= a.start). Both counts come
+    from a running count over a merged stream of start and end events. The
+    stream is windowed per person and UTC day (a heavy person spreads over
+    many days) and each day adds the start count of the person's earlier days;
+    likewise, a row is covered by an earlier row when the greatest end among
+    earlier starts, within the day or on earlier days, lies after its start."""
     steps = (staged.where((F.col("data_type") == F.lit(STEPS)) & F.col("end_time").isNotNull())
              .select("subject_id", "start_time", "end_time"))
     # Ends sort before starts at equal times, so a start equal to an end is not inside.
     events = (steps.select("subject_id", F.col("start_time").alias("t"), F.lit(1).alias("kind"),
                            "start_time", "end_time")
               .unionByName(steps.select("subject_id", F.col("end_time").alias("t"),
-                                        F.lit(0).alias("kind"), "start_time", "end_time")))
-    order = W.partitionBy("subject_id").orderBy("t", "kind", "start_time")
-    starts_before = F.sum("kind").over(order.rowsBetween(W.unboundedPreceding, W.currentRow))
-    earlier_end = F.max(F.when(F.col("kind") == 1, F.col("end_time"))).over(
+                                        F.lit(0).alias("kind"), "start_time", "end_time"))
+              .withColumn("day", utc_date("t")))
+    per_day = (events.groupBy("subject_id", "day")
+               .agg(F.sum("kind").alias("starts"),
+                    F.max(F.when(F.col("kind") == 1, F.col("end_time"))).alias("latest_end")))
+    offsets = (_day_offsets(per_day, "starts", F.sum)
+               .join(_day_offsets(per_day, "latest_end", F.max), ["subject_id", "day"]))
+    order = W.partitionBy("subject_id", "day").orderBy("t", "kind", "start_time")
+    local_starts = F.sum("kind").over(order.rowsBetween(W.unboundedPreceding, W.currentRow))
+    local_end = F.max(F.when(F.col("kind") == 1, F.col("end_time"))).over(
         order.rowsBetween(W.unboundedPreceding, -1))
-    counted = events.select("*", starts_before.alias("starts"), earlier_end.alias("earlier_end"))
+    counted = (events.select("*", local_starts.alias("local_starts"), local_end.alias("local_end"))
+               .join(offsets, ["subject_id", "day"])
+               .select("subject_id", "start_time", "end_time", "kind",
+                       (F.col("local_starts") + F.coalesce("prior_starts", F.lit(0))).alias("starts"),
+                       F.greatest("local_end", "prior_latest_end").alias("earlier_end")))
     per_row = (counted.groupBy("subject_id", "start_time", "end_time")
                .agg(F.max(F.when(F.col("kind") == 1, F.col("starts"))).alias("rank"),
                     F.max(F.when(F.col("kind") == 0, F.col("starts"))).alias("before_end"),
@@ -246,37 +271,46 @@ def sleep_sessions(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFr
     than `gap` (default one hour). A NULL end counts as end = start.
 
     Nights are first cut where a segment starts more than the gap after every
-    earlier segment's end (a running max over the person's segments). The
-    session rule compares with the current session's latest end only, which can
-    split a night further only when an end lies before its start; that exact
-    rule then runs per night, so no task ever holds a whole person."""
+    earlier segment's end. That running max is windowed per person and UTC day,
+    combined with the greatest end of the person's earlier days, and night
+    numbers add the night starts of earlier days, so a heavy person spreads over
+    many tasks. The session rule compares with the current session's latest end
+    only, which can split a night further only when an end lies before its
+    start; that exact rule then runs per night in pandas, never per person."""
     gap_us = int(gap.total_seconds() * 1_000_000)
     seg = (staged.where(F.col("data_type") == F.lit(SLEEP))
            .select("subject_id",
                    F.unix_micros("start_time").alias("s"),
                    F.unix_micros(F.coalesce("end_time", "start_time")).alias("e"),
                    "duration_hours",
-                   F.col("value").isin([float(c) for c in ASLEEP_CODES]).alias("is_asleep")))
-    order = W.partitionBy("subject_id").orderBy("s")
-    prior_end = F.max("e").over(order.rowsBetween(W.unboundedPreceding, -1))
-    night_start = F.coalesce(F.col("s") > prior_end + F.lit(gap_us), F.lit(True))
-    nights = (seg.withColumn("new_night", night_start.cast("int"))
+                   F.col("value").isin([float(c) for c in ASLEEP_CODES]).alias("is_asleep"),
+                   utc_date("start_time").alias("day")))
+    day_end = seg.groupBy("subject_id", "day").agg(F.max("e").alias("e"))
+    order = W.partitionBy("subject_id", "day").orderBy("s")
+    earlier_here = F.max("e").over(order.rowsBetween(W.unboundedPreceding, -1))
+    flagged = (seg.join(_day_offsets(day_end, "e", F.max), ["subject_id", "day"])
+               .withColumn("prior_end", F.greatest(earlier_here, F.col("prior_e")))
+               .withColumn("new_night", F.coalesce(
+                   F.col("s") > F.col("prior_end") + F.lit(gap_us), F.lit(True)).cast("int")))
+    starts = flagged.groupBy("subject_id", "day").agg(F.sum("new_night").alias("new_night"))
+    nights = (flagged.join(_day_offsets(starts, "new_night", F.sum), ["subject_id", "day"])
               .withColumn("night", F.sum("new_night").over(
-                  order.rowsBetween(W.unboundedPreceding, W.currentRow))))
-    clean = F.min(F.col("e") >= F.col("s")).over(W.partitionBy("subject_id", "night"))
-    nights = nights.withColumn("clean", clean)
+                  order.rowsBetween(W.unboundedPreceding, W.currentRow))
+                  + F.coalesce(F.col("prior_new_night"), F.lit(0))))
     hours = F.col("duration_hours")
     asleep = F.when(F.col("is_asleep"), hours)
-    simple = (nights.where("clean")
-              .groupBy("subject_id", "night")
-              .agg(F.min("s").alias("s0"), F.max("e").alias("e0"),
-                   F.count(F.lit(1)).alias("segments"),
-                   F.coalesce(F.sum(hours), F.lit(0.0)).alias("total_hours"),
-                   F.coalesce(F.sum(asleep), F.lit(0.0)).alias("asleep_hours"))
+    per_night = (nights.groupBy("subject_id", "night")
+                 .agg(F.min("s").alias("s0"), F.max("e").alias("e0"),
+                      F.count(F.lit(1)).alias("segments"),
+                      F.coalesce(F.sum(hours), F.lit(0.0)).alias("total_hours"),
+                      F.coalesce(F.sum(asleep), F.lit(0.0)).alias("asleep_hours"),
+                      F.min(F.col("e") >= F.col("s")).alias("clean")))
+    simple = (per_night.where("clean")
               .select("subject_id", F.timestamp_micros("s0").alias("session_start"),
                       F.timestamp_micros("e0").alias("session_end"), "segments",
                       "total_hours", "asleep_hours"))
-    tricky = (nights.where(~F.col("clean"))
+    dirty = per_night.where(~F.col("clean")).select("subject_id", "night")
+    tricky = (nights.join(dirty, ["subject_id", "night"])
               .select("subject_id", "night", "s", "e", hours.alias("hours"), asleep.alias("asleep"))
               .groupBy("subject_id", "night")
               .applyInPandas(lambda pdf: _split_nights(pdf.drop(columns=["night"])), SESSION_SCHEMA))

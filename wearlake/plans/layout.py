@@ -66,11 +66,17 @@ class Warehouse:
     def read_raw(self, spark: SparkSession, days: Iterable[dt.date] | None = None) -> DataFrame:
         """The raw log: the read-only sources plus the appended table.
 
-        `days` prunes the appended table's start_date partitions; the other
-        sources are filtered by the caller's start_time predicate, which reaches
-        the Parquet row-group statistics."""
+        `days` prunes start_date partitions of the appended table and of any
+        source laid out the same way; an unpartitioned source is filtered by the
+        caller's start_time predicate, which reaches the Parquet row-group
+        statistics."""
         cols = schemas.columns(schemas.RAW)
-        frames = [read_parquet(spark, p, schemas.RAW).select(*cols) for p in self.raw_sources]
+        frames = []
+        for p in self.raw_sources:
+            if _is_partitioned(spark, p, RAW_PART):
+                frames.append(read_layer(spark, p, schemas.RAW, RAW_PART, days).select(*cols))
+            else:
+                frames.append(read_parquet(spark, p, schemas.RAW).select(*cols))
         if path_exists(spark, self.raw):
             frames.append(read_layer(spark, self.raw, schemas.RAW, RAW_PART, days).select(*cols))
         if not frames:
@@ -102,6 +108,16 @@ class Warehouse:
         return spark.read.schema(CHECK_LOG).parquet(self.checks)
 
 
+def _is_partitioned(spark: SparkSession, path: str, part_col: str) -> bool:
+    """Whether a Parquet location is a folder of `part_col=` partitions."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(st.getPath().getName().startswith(part_col + "=") for st in fs.listStatus(hpath))
+
+
 CHECK_LOG = schemas.with_field(
     schemas.with_field(schemas.CHECK_RESULTS, "run_label", schemas.T.StringType()),
     "checked_at", schemas.T.TimestampType())
