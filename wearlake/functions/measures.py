@@ -63,3 +63,8 @@ def metric_value(data_type: Column | str, mean_value: Column, total_value: Colum
     return (F.when(dtype == F.lit(HEART_RATE), mean_value)
             .when(dtype == F.lit(SLEEP), sleep_hours)
             .otherwise(total_value))
+
+
+def text_key(data_type: Column | str, start_time: Column | str) -> Column:
+    """Metric and start time as one text key; NULL when either part is NULL."""
+    return F.concat(_col(data_type), _col(start_time).cast("string"))

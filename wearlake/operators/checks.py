@@ -59,6 +59,11 @@ def keys_not_null(keys: Sequence[str]) -> Check:
     return Check("key_not_null", ",".join(keys), F.count_if(cond))
 
 
+def expect(name: str, aggregate: Column, value: int, column: str = "") -> Check:
+    """A named scalar aggregate that must equal `value`."""
+    return Check(name, column, aggregate, value)
+
+
 def run_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Evaluate checks in one pass: check_name, column_name, observed, expected, passed."""
     counts = df.agg(*[c.violations.cast("long").alias(f"_check{i}") for i, c in enumerate(checks)])

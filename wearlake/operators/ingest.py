@@ -38,3 +38,11 @@ def ingest(responses: DataFrame, extracted_at: Column | dt.datetime) -> DataFram
     """Landed responses to raw rows: flatten, read the first value, convert times."""
     return to_measurements(flatten_points(responses), extracted_at).select(
         *schemas.columns(schemas.RAW))
+
+
+def combine(*feeds: DataFrame) -> DataFrame:
+    """Bag union of metric feeds with the same columns (repeats are kept)."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f)
+    return out

@@ -74,3 +74,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV seed table with a header row, read with a declared schema."""
+    return spark.read.schema(schema).option("header", True).csv(path)
+
+
+def read_months(spark: SparkSession, root: str, kinds, months, schema: T.StructType) -> DataFrame:
+    """Parquet files laid out as `<root>/<kind>/<YYYY-MM>/`, for the listed kinds
+    and months only; locations that do not exist are skipped."""
+    paths = [f"{root.rstrip('/')}/{k}/{m}" for k in kinds for m in months]
+    return read_union(spark, paths, schema)
+
+
+def as_view(df: DataFrame, name: str) -> DataFrame:
+    """Publish a DataFrame as a temporary view without storing data."""
+    df.createOrReplaceTempView(name)
+    return df
