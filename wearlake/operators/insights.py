@@ -315,3 +315,18 @@ def sleep_sessions(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFr
               .groupBy("subject_id", "night")
               .applyInPandas(lambda pdf: _split_nights(pdf.drop(columns=["night"])), SESSION_SCHEMA))
     return simple.unionByName(tricky)
+
+
+def weekly_goal_summary(daily: DataFrame, goal: float = STEP_GOAL,
+                        threshold: float = ACTIVE_DAY_STEPS) -> DataFrame:
+    """Per person and Monday week with step data: days with steps, goal days,
+    active days, total steps and the best day's steps."""
+    from wearlake.functions.time import week_start
+    steps = F.col("metric_value")
+    return (daily.where(F.col("data_type") == F.lit(STEPS))
+            .groupBy("subject_id", week_start("date").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("step_days"),
+                 F.count_if(steps >= F.lit(float(goal))).alias("goal_days"),
+                 F.count_if(steps >= F.lit(float(threshold))).alias("active_days"),
+                 F.sum(steps).alias("total_steps"),
+                 F.max(steps).alias("best_day_steps")))

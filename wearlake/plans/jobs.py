@@ -428,3 +428,8 @@ def overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sleep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.sleep_sessions(_staged_all(spark, data_dir))
+
+
+def weekly_goal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goal, active and total step days per person and Monday week."""
+    return insights.weekly_goal_summary(_daily_all(spark, data_dir))
