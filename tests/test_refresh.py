@@ -149,3 +149,18 @@ def test_partitioned_raw_source_is_pruned_by_day(spark, sf001):
     w = Window.of("2026-02-10", "2026-02-11")
     rf.restage(spark, wh, w)
     assert_same_rows(wh.read_staged(spark).collect(), stage(read_raw(spark, sf001), w).collect(), "pruned")
+
+
+def test_replacing_into_a_table_without_partitions(spark, sf001):
+    from wearlake.session import scratch_dir
+    from wearlake.sources import schemas, sinks
+    path = scratch_dir(spark, "no-partitions")
+    empty = spark.createDataFrame([], sinks.layer_schema(schemas.DAILY, "date"))
+    days = [dt.date(2026, 3, 1), dt.date(2026, 3, 2)]
+    assert sinks.replace_partitions(spark, path, empty, schemas.DAILY, "date", days, None) == days
+    assert sinks.replace_partitions(spark, path, empty, schemas.DAILY, "date", days, None) == days
+    row = spark.createDataFrame([(1, dt.date(2026, 3, 2), "steps", 5.0)],
+                                sinks.layer_schema(schemas.DAILY, "date"))
+    assert sinks.replace_partitions(spark, path, row, schemas.DAILY, "date", days, None) == days[:1]
+    assert sinks.replace_partitions(spark, path, empty, schemas.DAILY, "date", days, None) == days
+    assert sinks.read_layer(spark, path, schemas.DAILY, "date").count() == 0

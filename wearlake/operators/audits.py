@@ -14,7 +14,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from wearlake.functions.measures import HEART_RATE, SLEEP, STEPS
-from wearlake.functions.time import utc_date, utc_midnight
+from wearlake.functions.time import Window, utc_date, utc_midnight
 from wearlake.operators import reports
 from wearlake.operators.staging import KEY, stage
 
@@ -150,7 +150,6 @@ def month_slice(raw: DataFrame, data_types: Sequence[str], months: Sequence[str]
     """Raw rows of the listed metrics whose start_time falls in the listed
     calendar months ("YYYY-MM", UTC); expressed as time ranges so the bounds
     reach the Parquet scan."""
-    from wearlake.functions.time import Window
     cond = None
     for m in months:
         y, mo = (int(x) for x in m.split("-"))

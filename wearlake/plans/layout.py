@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wearlake.functions.time import utc_date
 from wearlake.sources import schemas
 from wearlake.sources.sinks import read_layer
 from wearlake.sources.tables import read_parquet, path_exists
@@ -124,5 +124,5 @@ CHECK_LOG = schemas.with_field(
 
 
 def staged_partition(df: DataFrame) -> DataFrame:
-    from wearlake.functions.time import utc_date
+    """Staged rows with their start_date partition value (UTC day of start_time)."""
     return df.withColumn(STAGED_PART, utc_date("start_time"))

@@ -80,8 +80,9 @@ def _sql_type(dtype: T.DataType) -> str:
 
 def _empty_partitions(spark: SparkSession, path: str, schema: T.StructType, part_col: str,
                       days: Iterable[dt.date]) -> None:
-    days = sorted(days)
-    if not days or not path_exists(spark, path):
+    days = [d for d in sorted(days)
+            if path_exists(spark, f"{path.rstrip('/')}/{part_col}={d.isoformat()}")]
+    if not days:
         return
     full = layer_schema(schema, part_col)
     view = f"wearlake_target_{uuid.uuid4().hex}"

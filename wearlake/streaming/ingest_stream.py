@@ -6,7 +6,6 @@ checkpointed file list gives exactly-once output across restarts.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
