@@ -71,11 +71,14 @@ def correction_audit(raw: DataFrame) -> DataFrame:
     """Per subject and metric: measurements, re-extracted ones, changed values and
     ambiguous ties at the latest extraction time.
 
-    The log is hash-partitioned on the measurement key once; both aggregations
-    then run on that partitioning without another shuffle."""
-    by_key = raw.repartition(*KEY)
-    per_version = (by_key.groupBy(*KEY, "extracted_at")
-                   .agg(F.count_distinct(F.struct("end_time", "value")).alias("variants"),
+    Repeated copies are removed first by a grouping that aggregates partially
+    on the map side, so a measurement loaded many times shuffles one row per
+    distinct version; the distinct versions are then clustered by measurement
+    once and both aggregations run on that partitioning."""
+    versions = (raw.select(*KEY, "extracted_at", "end_time", "value").distinct()
+                .repartition(*KEY))
+    per_version = (versions.groupBy(*KEY, "extracted_at")
+                   .agg(F.count(F.lit(1)).alias("variants"),
                         F.min("value").alias("lo"), F.max("value").alias("hi"),
                         F.count("value").alias("non_null"),
                         F.count_if(F.col("value").isNull()).alias("nulls")))
