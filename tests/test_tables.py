@@ -50,3 +50,15 @@ def test_expect_compares_with_the_expected_value(spark):
                                    checks.expect("sleep_rows", F.count_if(F.col("data_type") == "sleep"), 1)]).collect()
     assert {(r.check_name, r.observed, r.passed) for r in rows} == {("row_count", 15, True),
                                                                     ("sleep_rows", 7, False)}
+
+
+def test_iso_day_and_conform(spark):
+    import datetime as dt
+    from wearlake.functions.time import iso_day_start
+    from wearlake.sources.schemas import conform
+    df = spark.createDataFrame([("2026-03-01", 7)], "d string, subject_id int")
+    assert df.select(iso_day_start("d").alias("t")).first().t == dt.datetime(2026, 3, 1)
+    out = conform(df.withColumnRenamed("d", "data_type"), T.StructType([
+        T.StructField("subject_id", T.LongType()), T.StructField("data_type", T.StringType())]))
+    assert [(f.name, f.dataType) for f in out.schema.fields] == [
+        ("subject_id", T.LongType()), ("data_type", T.StringType())]

@@ -116,3 +116,8 @@ class Window(NamedTuple):
         if not w:
             return self
         return Window.of(w[0], w[-1] + dt.timedelta(days=7))
+
+
+def iso_day_start(text: Column | str) -> Column:
+    """An ISO day ("2026-03-01") as the timestamp of its UTC midnight."""
+    return utc_midnight(F.to_date(_col(text), "yyyy-MM-dd"))

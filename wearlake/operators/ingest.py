@@ -36,8 +36,7 @@ def to_measurements(points: DataFrame, extracted_at: Column | dt.datetime) -> Da
 
 def ingest(responses: DataFrame, extracted_at: Column | dt.datetime) -> DataFrame:
     """Landed responses to raw rows: flatten, read the first value, convert times."""
-    return to_measurements(flatten_points(responses), extracted_at).select(
-        *schemas.columns(schemas.RAW))
+    return schemas.conform(to_measurements(flatten_points(responses), extracted_at), schemas.RAW)
 
 
 def combine(*feeds: DataFrame) -> DataFrame:

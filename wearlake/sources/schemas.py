@@ -4,6 +4,7 @@ Payload schemas list only the fields the flattening reads; no schema is ever
 inferred from JSON or Parquet footers.
 """
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VALUE_ENTRY = T.StructType([
@@ -120,3 +121,9 @@ def with_field(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructTy
 
 def columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
+
+
+def conform(df, schema: T.StructType):
+    """The declared columns of `schema`, in order, cast to their declared types
+    (a subject id read from a folder name as int becomes a long, say)."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
