@@ -62,3 +62,20 @@ def test_iso_day_and_conform(spark):
         T.StructField("subject_id", T.LongType()), T.StructField("data_type", T.StringType())]))
     assert [(f.name, f.dataType) for f in out.schema.fields] == [
         ("subject_id", T.LongType()), ("data_type", T.StringType())]
+
+
+def test_command_line_refresh(spark, sf001):
+    import os
+    from wearlake.__main__ import main
+    from wearlake.functions.time import Window
+    from wearlake.operators.staging import stage
+    from wearlake.plans.layout import Warehouse
+    from wearlake.session import scratch_dir
+    from wearlake.sources.tables import read_raw
+    from compare import assert_same_rows
+    root = scratch_dir(spark, "cli")
+    raw = os.path.join(sf001, "fitness_raw.parquet")
+    assert main(["refresh", "--root", root, "--raw", raw, "--start", "2026-02-10",
+                 "--end", "2026-02-12"]) == 0
+    got = Warehouse(root).read_staged(spark).collect()
+    assert_same_rows(got, stage(read_raw(spark, sf001), Window.of("2026-02-10", "2026-02-12")).collect(), "cli")
