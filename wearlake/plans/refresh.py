@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,36 +48,59 @@ def refresh_reports(spark: SparkSession, wh: Warehouse, window: Window,
     refresh_report_days(spark, wh, window.days(), tables)
 
 
+def _run_together(tasks) -> None:
+    """Run independent Spark jobs from concurrent threads so their stages share
+    the executors; the first failure is raised."""
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
 def refresh_report_days(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date],
                         tables: Sequence[str] = REPORTS) -> None:
-    """Recompute the given days, and the whole weeks holding them, from staging."""
+    """Recompute the given days, and the whole weeks holding them, from staging.
+
+    The three reports read the same staged partitions and write different
+    tables, so they are written as concurrent jobs."""
     days = sorted(set(days))
     if not days:
         return
     staged_days = wh.read_staged(spark, days)
+    tasks = []
     if "daily" in tables:
-        daily = reports.daily_metrics(staged_days)
-        sinks.replace_partitions(spark, wh.daily, daily, schemas.DAILY, "date", days, None,
-                                 ("data_type", "subject_id"))
+        tasks.append(lambda: sinks.replace_partitions(
+            spark, wh.daily, reports.daily_metrics(staged_days), schemas.DAILY, "date", days,
+            None, ("data_type", "subject_id")))
     if "sleep_stages" in tables:
-        stages = reports.sleep_stage_hours(staged_days)
-        sinks.replace_partitions(spark, wh.sleep_stages, stages, schemas.SLEEP_STAGES, "date",
-                                 days, None, ("subject_id",))
+        tasks.append(lambda: sinks.replace_partitions(
+            spark, wh.sleep_stages, reports.sleep_stage_hours(staged_days), schemas.SLEEP_STAGES,
+            "date", days, None, ("subject_id",)))
     if "weekly" in tables:
         weeks = sorted({d - dt.timedelta(days=d.weekday()) for d in days})
         week_days = [w + dt.timedelta(days=i) for w in weeks for i in range(7)]
         weekly = reports.weekly_metrics(wh.read_staged(spark, week_days))
-        sinks.replace_partitions(spark, wh.weekly, weekly, schemas.WEEKLY, "week_start", weeks,
-                                 None, ("data_type", "subject_id"))
+        tasks.append(lambda: sinks.replace_partitions(
+            spark, wh.weekly, weekly, schemas.WEEKLY, "week_start", weeks, None,
+            ("data_type", "subject_id")))
+    _run_together(tasks)
 
 
 def rebuild_reports(spark: SparkSession, wh: Warehouse) -> None:
     """Rewrite every report from the whole staged table."""
     staged = wh.read_staged(spark)
-    sinks.replace_all(reports.daily_metrics(staged), wh.daily, "date", ("data_type", "subject_id"))
-    sinks.replace_all(reports.sleep_stage_hours(staged), wh.sleep_stages, "date", ("subject_id",))
-    sinks.replace_all(reports.weekly_metrics(staged), wh.weekly, "week_start",
-                      ("data_type", "subject_id"))
+    _run_together([
+        lambda: sinks.replace_all(reports.daily_metrics(staged), wh.daily, "date",
+                                  ("data_type", "subject_id")),
+        lambda: sinks.replace_all(reports.sleep_stage_hours(staged), wh.sleep_stages, "date",
+                                  ("subject_id",)),
+        lambda: sinks.replace_all(reports.weekly_metrics(staged), wh.weekly, "week_start",
+                                  ("data_type", "subject_id")),
+    ])
 
 
 def record_checks(spark: SparkSession, wh: Warehouse, run_label: str,
