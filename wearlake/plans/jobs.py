@@ -46,11 +46,13 @@ def warehouse(spark: SparkSession, data_dir: str, name: str) -> Warehouse:
 
 
 def _staged_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging of every raw row of the folder."""
     configure(spark)
     return stage(read_raw(spark, data_dir))
 
 
 def _daily_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report over every raw row of the folder."""
     return reports.daily_metrics(_staged_all(spark, data_dir))
 
 
@@ -283,38 +285,46 @@ def raw_month_slice(spark: SparkSession, data_dir: str,
 # --- diagnostics --------------------------------------------------------------------------
 
 def point_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses, empty responses and points per person and metric, to spot sources that return nothing."""
     configure(spark)
     return diagnostics.point_counts(read_responses(spark, data_dir))
 
 
 def last_point_per_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last point by list position beside the latest point by time, exposing unordered responses."""
     configure(spark)
     return diagnostics.last_point(read_responses(spark, data_dir))
 
 
 def response_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per response: missing or empty lists, odd value lists, wrong value fields, points outside the requested range and unordered points."""
     configure(spark)
     return diagnostics.response_anomalies(read_responses(spark, data_dir))
 
 
 def source_diagnostics(spark: SparkSession, data_dir: str, as_of=as_utc("2026-04-06"),
                        days: int = 14, term: str = HEART_RATE) -> DataFrame:
+    """Per person: heart-rate streams in the latest listing, heart-rate points
+    fetched in the trailing days and the last point fetched."""
     configure(spark)
     return diagnostics.source_diagnostics(read_catalogs(spark, data_dir),
                                           read_responses(spark, data_dir), as_of, days, term)
 
 
 def stream_inventory(spark: SparkSession, data_dir: str, term: str = HEART_RATE) -> DataFrame:
+    """Per person, every listed stream whose type name contains the term, with first and last listing time."""
     configure(spark)
     return diagnostics.stream_inventory(read_catalogs(spark, data_dir), term)
 
 
 def request_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dataset range ids and metric lists each logged refresh request must fetch."""
     configure(spark)
     return diagnostics.request_ranges(read_runs(spark, data_dir))
 
 
 def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged refresh requests with empty windows, unknown metric names or nothing to refresh."""
     configure(spark)
     return diagnostics.validate_requests(read_runs(spark, data_dir))
 
@@ -322,53 +332,63 @@ def run_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- audits -------------------------------------------------------------------------------
 
 def sync_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the event each metric first arrives, to size late-data sweeps."""
     configure(spark)
     return audits.sync_lag_profile(read_raw(spark, data_dir))
 
 
 def sweep_coverage(spark: SparkSession, data_dir: str,
                    lengths: Sequence[int] = audits.SWEEP_LENGTHS) -> DataFrame:
+    """Measurements a daily run plus an N-day sweep would miss or leave stale, per metric and N."""
     configure(spark)
     return audits.sweep_coverage(read_raw(spark, data_dir), lengths)
 
 
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-extracted, changed and ambiguously tied measurements per person and metric."""
     configure(spark)
     return audits.correction_audit(read_raw(spark, data_dir))
 
 
 def raw_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated raw rows per metric, as left by re-appended loads."""
     configure(spark)
     return audits.raw_duplicate_audit(read_raw(spark, data_dir))
 
 
 def missing_metric_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person-days inside each person's active span missing steps, heart rate or sleep."""
     configure(spark)
     return audits.missing_metric_days(read_raw(spark, data_dir))
 
 
 def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much late and corrected rows change daily figures against what was known the day after."""
     configure(spark)
     return audits.late_data_impact(read_raw(spark, data_dir))
 
 
 def daily_active_subjects_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of people with data per UTC day and metric."""
     configure(spark)
     return audits.daily_active_subjects(read_raw(spark, data_dir))
 
 
 def heart_rate_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile heart rate per person and day."""
     return audits.heart_rate_quantiles(_staged_all(spark, data_dir))
 
 
 # --- dashboard tables ---------------------------------------------------------------------
 
 def daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Steps, sleep hours and mean heart rate side by side per person and day."""
     return insights.daily_overview(_daily_all(spark, data_dir))
 
 
 def trailing_month_overview(spark: SparkSession, data_dir: str, as_of=as_utc("2026-04-06"),
                             days: int = 30) -> DataFrame:
+    """Dashboard feed of the trailing days: steps, sleep hours and mean heart rate."""
     configure(spark)
     window = Window.trailing(as_of, days)
     daily = reports.daily_metrics(stage(read_raw(spark, data_dir), window))
@@ -376,57 +396,70 @@ def trailing_month_overview(spark: SparkSession, data_dir: str, as_of=as_utc("20
 
 
 def enrich_daily_with_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily overview with device, time zone and birth year from the person list."""
     overview = insights.daily_overview(_daily_all(spark, data_dir))
     return insights.enrich(overview, read_subjects(spark, data_dir))
 
 
 def step_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily steps against the 10,000-step goal: fraction reached and whether it was met."""
     return insights.step_goal(_daily_all(spark, data_dir))
 
 
 def activity_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active and sedentary days per person against a 5,000-step threshold."""
     return insights.activity_days(_daily_all(spark, data_dir))
 
 
 def goal_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive days on which a person reached the step goal."""
     return insights.goal_streaks(_daily_all(spark, data_dir))
 
 
 def weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-over-week change of each weekly metric per person."""
     return insights.weekly_trend(reports.weekly_metrics(_staged_all(spark, data_dir)))
 
 
 def resting_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lowest non-zero heart rate and its trailing 7-day mean per person."""
     return insights.resting_heart_rate(_staged_all(spark, data_dir))
 
 
 def stage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours per sleep stage by person and day, one column per stage."""
     return insights.stage_timeline(reports.sleep_stage_hours(_staged_all(spark, data_dir)))
 
 
 def stage_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sleep stage's share of a person's sleep hours over the whole period."""
     return insights.stage_share(_staged_all(spark, data_dir))
 
 
 def deep_rem_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deep and REM hours per person and day and their ratio."""
     return insights.deep_rem_ratio(reports.sleep_stage_hours(_staged_all(spark, data_dir)))
 
 
 def sleep_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each day's sleep-stage hours add up to the daily sleep total."""
     staged = _staged_all(spark, data_dir)
     return insights.sleep_total_reconcile(reports.daily_metrics(staged),
                                           reports.sleep_stage_hours(staged))
 
 
 def heart_rate_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heart-rate samples per sleep stage of the segments they fall in: count and mean bpm."""
     return insights.heart_rate_by_stage(_staged_all(spark, data_dir))
 
 
 def overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping step intervals per person and day, which the reports add up twice."""
     return insights.overlap_audit(_staged_all(spark, data_dir))
 
 
 def sleep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sleep segments grouped into sessions separated by gaps of more than an hour."""
     return insights.sleep_sessions(_staged_all(spark, data_dir))
 
 
