@@ -32,9 +32,14 @@ def restage(spark: SparkSession, wh: Warehouse, window: Window,
     given) with a fresh staging of the raw rows known by `as_of`."""
     days = window.days()
     fresh = staged_partition(stage(wh.read_raw(spark, days), window, data_types, as_of))
-    keep = ~window.contains("start_time")
-    if data_types is not None:
-        keep = keep | ~F.col("data_type").isin(list(data_types))
+    if data_types is None and window.whole_days() == window:
+        # The window covers its partitions entirely: nothing old survives, so the
+        # old partitions are not read at all.
+        keep = None
+    else:
+        keep = ~window.contains("start_time")
+        if data_types is not None:
+            keep = keep | ~F.col("data_type").isin(list(data_types))
     sinks.replace_partitions(spark, wh.staged, fresh, schemas.STAGED, STAGED_PART, days, keep,
                              STAGED_CLUSTER)
 
