@@ -175,3 +175,16 @@ def reconcile_landed(landed: DataFrame, raw: DataFrame) -> DataFrame:
             .agg(F.count_if(landed_).alias("landed_starts"),
                  F.count_if(raw_).alias("raw_starts"),
                  F.count_if(landed_ & ~raw_).alias("missing_in_raw")))
+
+
+def sync_freshness(raw: DataFrame) -> DataFrame:
+    """Per person and metric: latest measurement start, latest extraction and
+    the hours between them (a source that stopped syncing shows a growing gap
+    once later extractions bring nothing new)."""
+    gap = (F.unix_micros(F.max("extracted_at")) - F.unix_micros(F.max("start_time"))) \
+        / F.lit(3_600_000_000.0)
+    return (raw.groupBy("subject_id", "data_type")
+            .agg(F.max("start_time").alias("last_start_time"),
+                 F.max("extracted_at").alias("last_extracted_at"),
+                 gap.alias("hours_behind"),
+                 F.count(F.lit(1)).alias("rows")))

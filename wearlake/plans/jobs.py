@@ -466,3 +466,9 @@ def sleep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_goal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Goal, active and total step days per person and Monday week."""
     return insights.weekly_goal_summary(_daily_all(spark, data_dir))
+
+
+def sync_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest measurement, latest extraction and the hours between them per person and metric."""
+    configure(spark)
+    return audits.sync_freshness(read_raw(spark, data_dir))
