@@ -164,3 +164,33 @@ def test_replacing_into_a_table_without_partitions(spark, sf001):
     assert sinks.replace_partitions(spark, path, row, schemas.DAILY, "date", days, None) == days[:1]
     assert sinks.replace_partitions(spark, path, empty, schemas.DAILY, "date", days, None) == days
     assert sinks.read_layer(spark, path, schemas.DAILY, "date").count() == 0
+
+
+def test_appended_late_extraction_is_swept_in(spark):
+    from helpers import EDGE_ROWS, raw_frame
+    from wearlake.functions.time import utc_date
+    from wearlake.plans.layout import Warehouse
+    from wearlake.session import scratch_dir
+    from wearlake.sources import sinks
+    wh = Warehouse(scratch_dir(spark, "late-append"))
+    first = [r for r in EDGE_ROWS if r[5] == "2026-03-04 06:00:00"]
+    later = [r for r in EDGE_ROWS if r[5] == "2026-03-06 06:00:00"]
+
+    def load(rows):
+        sinks.append(raw_frame(spark, rows).withColumn("start_date", utc_date("start_time")),
+                     wh.raw, "start_date")
+
+    load(first)
+    rf.refresh(spark, wh, Window.of("2026-03-01", "2026-03-04"))
+    daily = {(r.date, r.data_type): r.metric_value for r in wh.read_daily(spark).collect()}
+    assert daily[(dt.date(2026, 3, 1), "steps")] == 100.0
+    assert (dt.date(2026, 3, 3), "heart_rate") not in daily
+    load(later)
+    rf.sweep(spark, wh, as_of="2026-03-06", days=5)
+    daily = {(r.date, r.data_type): r.metric_value for r in wh.read_daily(spark).collect()}
+    assert daily[(dt.date(2026, 3, 1), "steps")] == 120.0
+    assert daily[(dt.date(2026, 3, 3), "heart_rate")] == 0.0
+    assert daily[(dt.date(2026, 3, 4), "steps")] == 500.0
+    weekly = {(r.week_start, r.data_type): r.metric_value for r in wh.read_weekly(spark).collect()}
+    assert weekly[(dt.date(2026, 3, 2), "steps")] == 10500.0
+    assert weekly[(dt.date(2026, 2, 23), "steps")] == 120.0
