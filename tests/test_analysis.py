@@ -31,7 +31,7 @@ def brute_sessions(staged_rows):
             end = r.end_time or r.start_time
             if cur is None or r.start_time > cur["latest"] + GAP:
                 cur = {"start": r.start_time, "end": end, "latest": end, "n": 0, "total": 0.0,
-                       "asleep": 0.0}
+                       "asleep": 0.0, "awake": 0}
                 out.append(cur)
             else:
                 cur["latest"] = max(cur["latest"], end)
@@ -40,8 +40,10 @@ def brute_sessions(staged_rows):
             cur["total"] += r.duration_hours or 0.0
             if r.value in (2.0, 4.0, 5.0, 6.0):
                 cur["asleep"] += r.duration_hours or 0.0
+            cur["awake"] += r.value == 1.0
             cur["subject"] = s
-    return [(c["subject"], c["start"], c["end"], c["n"], c["total"], c["asleep"]) for c in out]
+    return [(c["subject"], c["start"], c["end"], c["n"], c["total"], c["asleep"], c["awake"])
+            for c in out]
 
 
 # Made-up sleep segments with an end before its start, which splits a night.
@@ -61,8 +63,13 @@ def test_sleep_sessions_match_sequential_rule(spark, request, scale):
     else:
         raw = read_raw(spark, request.getfixturevalue(scale))
     staged = stage(raw)
+    expected = brute_sessions(staged.collect())
     got = insights.sleep_sessions(staged).collect()
-    assert_same_rows(got, brute_sessions(staged.collect()), "sleep_sessions")
+    assert_same_rows(got, [e[:6] for e in expected], "sleep_sessions")
+    report = insights.sleep_session_report(staged).collect()
+    assert_same_rows(report, [(s, a, b, n, (b - a).total_seconds() / 3600, t, z,
+                               z / t if t else None, w) for s, a, b, n, t, z, w in expected],
+                     "sleep_session_report")
 
 
 def brute_anomalies(r):

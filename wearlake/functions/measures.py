@@ -18,6 +18,9 @@ SLEEP_STAGES = {1: "awake", 2: "sleep", 3: "out_of_bed", 4: "light", 5: "deep",
 # Stages that count as time asleep in sleep sessions.
 ASLEEP_CODES = (2, 4, 5, 6)
 
+# Stage code of an awake segment (a wake-up inside a session).
+AWAKE_CODE = 1
+
 # Stage column name used for segments whose code is not in SLEEP_STAGES.
 UNKNOWN_STAGE = "unknown"
 

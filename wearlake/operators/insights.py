@@ -19,8 +19,8 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wearlake.functions.measures import (ACTIVE_DAY_STEPS, ASLEEP_CODES, HEART_RATE, SLEEP,
-                                         SLEEP_STAGES, STEP_GOAL, STEPS, UNKNOWN_STAGE)
+from wearlake.functions.measures import (ACTIVE_DAY_STEPS, ASLEEP_CODES, AWAKE_CODE, HEART_RATE,
+                                         SLEEP, SLEEP_STAGES, STEP_GOAL, STEPS, UNKNOWN_STAGE)
 from wearlake.functions.time import utc_date, week_start
 
 METRIC_COLUMNS = ((STEPS, "steps"), (SLEEP, "sleep_hours"), (HEART_RATE, "mean_heart_rate"))
@@ -236,6 +236,7 @@ SESSION_SCHEMA = T.StructType([
     T.StructField("segments", T.LongType()),
     T.StructField("total_hours", T.DoubleType()),
     T.StructField("asleep_hours", T.DoubleType()),
+    T.StructField("awake_segments", T.LongType()),
 ])
 
 
@@ -259,7 +260,8 @@ def _split_nights(pdf: pd.DataFrame) -> pd.DataFrame:
     out = pdf.groupby("session", sort=True).agg(
         session_start=("s", "min"), session_end=("e", "max"), segments=("s", "size"),
         total_hours=("hours", lambda x: float(x.sum(min_count=0))),
-        asleep_hours=("asleep", lambda x: float(x.sum(min_count=0))))
+        asleep_hours=("asleep", lambda x: float(x.sum(min_count=0))),
+        awake_segments=("awake", "sum"))
     out.insert(0, "subject_id", int(pdf["subject_id"].iloc[0]))
     out["session_start"] = pd.to_datetime(out["session_start"], unit="us", utc=True)
     out["session_end"] = pd.to_datetime(out["session_end"], unit="us", utc=True)
@@ -267,6 +269,24 @@ def _split_nights(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def sleep_sessions(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Sleep segments grouped into sessions: subject_id, session_start,
+    session_end, segments, total_hours and asleep_hours (see session_details)."""
+    return session_details(staged, gap).drop("awake_segments")
+
+
+def sleep_session_report(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
+    """Per session: time in bed, hours asleep, the asleep share of recorded hours
+    (NULL without hours) and the number of awake segments (wake-ups)."""
+    d = session_details(staged, gap)
+    in_bed = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(3_600_000_000.0)
+    return d.select("subject_id", "session_start", "session_end", "segments",
+                    in_bed.alias("in_bed_hours"), "total_hours", "asleep_hours",
+                    F.when(F.col("total_hours") != 0, F.col("asleep_hours") / F.col("total_hours"))
+                    .alias("asleep_share"),
+                    "awake_segments")
+
+
+def session_details(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFrame:
     """Group each person's sleep segments into sessions separated by gaps longer
     than `gap` (default one hour). A NULL end counts as end = start.
 
@@ -284,6 +304,7 @@ def sleep_sessions(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFr
                    F.unix_micros(F.coalesce("end_time", "start_time")).alias("e"),
                    "duration_hours",
                    F.col("value").isin([float(c) for c in ASLEEP_CODES]).alias("is_asleep"),
+                   (F.col("value") == F.lit(float(AWAKE_CODE))).alias("is_awake"),
                    utc_date("start_time").alias("day")))
     day_end = seg.groupBy("subject_id", "day").agg(F.max("e").alias("e"))
     order = W.partitionBy("subject_id", "day").orderBy("s")
@@ -304,14 +325,16 @@ def sleep_sessions(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataFr
                       F.count(F.lit(1)).alias("segments"),
                       F.coalesce(F.sum(hours), F.lit(0.0)).alias("total_hours"),
                       F.coalesce(F.sum(asleep), F.lit(0.0)).alias("asleep_hours"),
+                      F.count_if("is_awake").alias("awake_segments"),
                       F.min(F.col("e") >= F.col("s")).alias("clean")))
     simple = (per_night.where("clean")
               .select("subject_id", F.timestamp_micros("s0").alias("session_start"),
                       F.timestamp_micros("e0").alias("session_end"), "segments",
-                      "total_hours", "asleep_hours"))
+                      "total_hours", "asleep_hours", "awake_segments"))
     dirty = per_night.where(~F.col("clean")).select("subject_id", "night")
     tricky = (nights.join(dirty, ["subject_id", "night"])
-              .select("subject_id", "night", "s", "e", hours.alias("hours"), asleep.alias("asleep"))
+              .select("subject_id", "night", "s", "e", hours.alias("hours"), asleep.alias("asleep"),
+                      F.coalesce(F.col("is_awake"), F.lit(False)).cast("long").alias("awake"))
               .groupBy("subject_id", "night")
               .applyInPandas(lambda pdf: _split_nights(pdf.drop(columns=["night"])), SESSION_SCHEMA))
     return simple.unionByName(tricky)

@@ -472,3 +472,8 @@ def sync_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest measurement, latest extraction and the hours between them per person and metric."""
     configure(spark)
     return audits.sync_freshness(read_raw(spark, data_dir))
+
+
+def sleep_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sleep session: time in bed, hours asleep, asleep share and wake-ups."""
+    return insights.sleep_session_report(_staged_all(spark, data_dir))
