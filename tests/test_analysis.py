@@ -193,3 +193,15 @@ def test_interval_and_overlap_plans_avoid_pair_joins(spark, sf001):
     for df in (insights.heart_rate_by_stage(staged), insights.overlap_audit(staged)):
         plan = plan_of(df)
         assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
+
+
+def test_last_point_json_keeps_every_field(spark, sf001):
+    import json
+    rows = diagnostics.source_diagnostics(
+        read_catalogs(spark, sf001), read_responses(spark, sf001),
+        dt.datetime(2026, 4, 6, tzinfo=dt.timezone.utc)).collect()
+    docs = [json.loads(r.last_point_json) for r in rows if r.last_point_json]
+    assert docs
+    for d in docs:
+        assert set(d) == {"startTimeNanos", "endTimeNanos", "value"}
+        assert all(set(v) == {"intVal", "fpVal"} for v in d["value"] or [])

@@ -134,7 +134,8 @@ def source_diagnostics(catalogs: DataFrame, responses: DataFrame, as_of: dt.date
                     F.coalesce("matching_streams", F.lit(0)).cast("long").alias("matching_streams"),
                     F.coalesce("point_count", F.lit(0)).cast("long").alias("point_count"),
                     F.col("r.last.startTimeNanos").alias("last_start_nanos"),
-                    F.when(F.col("r.last").isNotNull(), F.to_json("r.last"))
+                    F.when(F.col("r.last").isNotNull(),
+                           F.to_json("r.last", {"ignoreNullFields": "false"}))
                     .alias("last_point_json")))
 
 
