@@ -58,3 +58,23 @@ def test_staging_matches_brute_force_in_any_order(spark, rows, rnd):
              e.replace(tzinfo=dt.timezone.utc)) for s, d, v, a, b, e in raw]
     df = spark.createDataFrame(data, schemas.RAW).repartition(3)
     assert_same_rows(stage(df).collect(), brute(raw), "staging")
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.integers(1_600_000_000_000_000_000, 1_900_000_000_000_000_000), min_size=1,
+                max_size=40))
+def test_time_expressions_match_integer_arithmetic(spark, nanos):
+    from pyspark.sql import functions as F
+    from wearlake.functions.time import nanos_to_timestamp, utc_date, week_start
+    nanos = nanos + [n - n % 1000 + 500 for n in nanos]  # exact halves round up
+    df = spark.createDataFrame([(str(n),) for n in nanos], "n string")
+    got = df.select(nanos_to_timestamp("n").alias("t")).select(
+        "t", utc_date("t").alias("d"), week_start(utc_date("t")).alias("w")).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    for n, r in zip(nanos, got):
+        micros = (n + 500) // 1000
+        t = epoch + dt.timedelta(microseconds=micros)
+        assert r.t == t
+        assert r.d == t.date()
+        assert r.w == t.date() - dt.timedelta(days=t.weekday())
+    assert df.select(F.lit(1)).count() == len(nanos)
