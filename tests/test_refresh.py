@@ -194,3 +194,18 @@ def test_appended_late_extraction_is_swept_in(spark):
     weekly = {(r.week_start, r.data_type): r.metric_value for r in wh.read_weekly(spark).collect()}
     assert weekly[(dt.date(2026, 3, 2), "steps")] == 10500.0
     assert weekly[(dt.date(2026, 2, 23), "steps")] == 120.0
+
+
+def test_quarantine_table_and_counts(spark, odd):
+    from wearlake.operators import checks
+    wh = warehouse(spark, odd, "quarantine")
+    raw = read_raw(spark, odd)
+    counts = {r.quarantine_reason: r.rows for r in rf.quarantine(spark, wh, raw).collect()}
+    expected = {r.quarantine_reason: r.n for r in checks.with_quarantine_reason(raw)
+                .where("quarantine_reason IS NOT NULL").groupBy("quarantine_reason")
+                .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert counts == expected and counts
+    assert rf.valid_rows(raw).count() + sum(counts.values()) == raw.count()
+    staged = stage(rf.valid_rows(raw))
+    got = {(r.check_name, r.column_name): r.observed for r in checks.staging_checks(staged).collect()}
+    assert got[("not_null", "end_time")] == 0 and got[("non_negative", "value")] == 0

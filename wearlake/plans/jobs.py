@@ -225,8 +225,14 @@ def delete_insert_days(spark: SparkSession, data_dir: str, split=as_utc("2026-03
 # --- checks -------------------------------------------------------------------------------
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks of the staged table over all raw rows."""
-    return checks.staging_checks(_staged_all(spark, data_dir))
+    """Checks of the staged table over all raw rows, stored in a check log with
+    the run and read back."""
+    wh = warehouse(spark, data_dir, "staging-checks")
+    results = checks.staging_checks(_staged_all(spark, data_dir))
+    rf.store_check_results(results.select(F.lit("staged").alias("table_name"), "*"), wh,
+                           "staging_checks")
+    return (wh.read_checks(spark).where(F.col("run_label") == "staging_checks")
+            .select("check_name", "column_name", "observed", "expected", "passed"))
 
 
 def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,9 +257,14 @@ def raw_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with the first reason it breaks the staged checks, or NULL."""
-    configure(spark)
-    return checks.with_quarantine_reason(read_raw(spark, data_dir))
+    """Every raw row with the first reason it breaks the staged checks, or NULL.
+
+    The flagged rows are also written to a quarantine table and counted per
+    reason (`wearlake.plans.refresh.quarantine`); staging keeps the valid rows."""
+    wh = warehouse(spark, data_dir, "quarantine")
+    raw = read_raw(spark, data_dir)
+    rf.quarantine(spark, wh, raw).collect()
+    return checks.with_quarantine_reason(raw)
 
 
 # --- ingestion ----------------------------------------------------------------------------

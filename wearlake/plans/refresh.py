@@ -139,10 +139,7 @@ def record_checks(spark: SparkSession, wh: Warehouse, run_label: str,
     results = parts[0]
     for p in parts[1:]:
         results = results.unionByName(p)
-    (results.select(*schemas.columns(schemas.CHECK_RESULTS))
-     .withColumn("run_label", F.lit(run_label))
-     .withColumn("checked_at", F.current_timestamp())
-     .coalesce(1).write.mode("append").parquet(wh.checks))
+    store_check_results(results.select(*schemas.columns(schemas.CHECK_RESULTS)), wh, run_label)
 
 
 def day_windows(days: Sequence[dt.date]) -> list[Window]:
@@ -228,3 +225,31 @@ def daily_run(spark: SparkSession, wh: Warehouse, responses: DataFrame, day,
     window = Window.of(d, d + dt.timedelta(days=1))
     refresh(spark, wh, window, run_label=f"daily {window.start.date().isoformat()}")
     return window
+
+
+def quarantine(spark: SparkSession, wh: Warehouse, raw: DataFrame) -> DataFrame:
+    """Set aside raw rows that break the staged table's checks.
+
+    Rows with a reason are appended to the warehouse's quarantine table (by UTC
+    start day); returns the count of quarantined rows per reason. Staging then
+    reads `valid_rows` of the raw log."""
+    flagged = checks.with_quarantine_reason(raw)
+    bad = flagged.where(F.col("quarantine_reason").isNotNull())
+    sinks.append(bad.withColumn(RAW_PART, utc_date("start_time")), wh.quarantine, RAW_PART,
+                 ("quarantine_reason", "data_type"))
+    stored = sinks.read_layer(spark, wh.quarantine,
+                              schemas.with_field(schemas.RAW, "quarantine_reason",
+                                                 schemas.T.StringType()), RAW_PART)
+    return stored.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def valid_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows with no quarantine reason."""
+    return raw.where(checks.quarantine_reason().isNull())
+
+
+def store_check_results(results: DataFrame, wh: Warehouse, run_label: str) -> None:
+    """Append check results to the warehouse's check log with the run's label."""
+    (results.withColumn("run_label", F.lit(run_label))
+     .withColumn("checked_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").parquet(wh.checks))
