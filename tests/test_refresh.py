@@ -209,3 +209,15 @@ def test_quarantine_table_and_counts(spark, odd):
     staged = stage(rf.valid_rows(raw))
     got = {(r.check_name, r.column_name): r.observed for r in checks.staging_checks(staged).collect()}
     assert got[("not_null", "end_time")] == 0 and got[("non_negative", "value")] == 0
+
+
+def test_imported_raw_log_refreshes_like_the_original(spark, odd):
+    from wearlake.plans.layout import Warehouse
+    from wearlake.session import scratch_dir
+    wh = Warehouse(scratch_dir(spark, "imported"))
+    rf.import_raw(spark, wh, read_raw(spark, odd))
+    w = Window.of("2026-02-10", "2026-02-13")
+    rf.restage(spark, wh, w)
+    assert_same_rows(wh.read_staged(spark).collect(), stage(read_raw(spark, odd), w).collect(), "imported")
+    plan = wh.read_raw(spark, w.days())._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [start_date#" in plan and "IN (2026-02-10,2026-02-11,2026-02-12)" in plan

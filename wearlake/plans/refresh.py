@@ -253,3 +253,13 @@ def store_check_results(results: DataFrame, wh: Warehouse, run_label: str) -> No
     (results.withColumn("run_label", F.lit(run_label))
      .withColumn("checked_at", F.current_timestamp())
      .coalesce(1).write.mode("append").parquet(wh.checks))
+
+
+def import_raw(spark: SparkSession, wh: Warehouse, raw: DataFrame) -> None:
+    """Append an existing raw log to the warehouse's raw table, laid out by UTC
+    start day, so later refreshes read only the days they cover.
+
+    A log written in load order spans all start times in every row group, so
+    without this layout each refresh would scan all of it."""
+    rows = schemas.conform(raw, schemas.RAW).withColumn(RAW_PART, utc_date("start_time"))
+    sinks.append(rows, wh.raw, RAW_PART, ("data_type", "subject_id"))
