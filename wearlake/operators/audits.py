@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from wearlake.functions.measures import HEART_RATE, SLEEP, STEPS
+from wearlake.functions.measures import HEART_RATE, SLEEP, STEPS, duration_hours, metric_value
 from wearlake.functions.time import Window, utc_date, utc_midnight
-from wearlake.operators import reports
-from wearlake.operators.staging import KEY, stage
+from wearlake.operators.staging import KEY
 
 SWEEP_LENGTHS = (1, 2, 3, 7, 14)
 
@@ -120,19 +119,40 @@ def missing_metric_days(raw: DataFrame) -> DataFrame:
 
 def late_data_impact(raw: DataFrame) -> DataFrame:
     """Per daily row: the value known the day after (rows extracted before
-    midnight of day + 2) against the final value."""
-    final = reports.daily_metrics(stage(raw))
-    early_rows = raw.where(
-        F.col("extracted_at") < utc_midnight(F.date_add(utc_date("start_time"), 2)))
-    early = reports.daily_metrics(stage(early_rows)).withColumnRenamed("metric_value", "early_value")
+    midnight of day + 2) against the final value.
+
+    Both versions of every measurement come from one aggregation over the
+    measurement key (the newest version overall, and the newest among the rows
+    known early), and both daily values from one aggregation per day, instead of
+    two separate stagings joined at the end."""
+    version = F.struct("extracted_at", "end_time", "value")
+    known_early = F.col("extracted_at") < utc_midnight(F.date_add(utc_date("start_time"), 2))
+    per_key = (raw.groupBy(*KEY)
+               .agg(F.max(version).alias("final"),
+                    F.max(F.when(known_early, version)).alias("early")))
+
+    def parts(v):
+        return (F.col(f"{v}.value"), duration_hours("start_time", f"{v}.end_time"))
+
+    fv, fd = parts("final")
+    ev, ed = parts("early")
+    days = (per_key.groupBy("subject_id", utc_date("start_time").alias("date"), "data_type")
+            .agg(F.sum(fv).alias("f_sum"), F.count(fv).alias("f_n"), F.sum(fd).alias("f_hours"),
+                 F.sum(ev).alias("e_sum"), F.count(ev).alias("e_n"), F.sum(ed).alias("e_hours"),
+                 F.count("early").alias("e_rows")))
+    final = metric_value("data_type", F.try_divide("f_sum", F.col("f_n").cast("double")),
+                         F.col("f_sum"), F.col("f_hours"))
+    early = F.when(F.col("e_rows") > 0, metric_value(
+        "data_type", F.try_divide("e_sum", F.col("e_n").cast("double")),
+        F.col("e_sum"), F.col("e_hours")))
+    out = days.select("subject_id", "date", "data_type", early.alias("early_value"),
+                      final.alias("final_value"))
     a, b = F.col("early_value"), F.col("final_value")
     same = (a.isNull() & b.isNull()) | (
         a.isNotNull() & b.isNotNull()
         & (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))))
-    return (final.withColumnRenamed("metric_value", "final_value")
-            .join(early, ["subject_id", "date", "data_type"], "left")
-            .select("subject_id", "date", "data_type", "early_value", "final_value",
-                    (~same).alias("changed")))
+    return out.withColumn("changed", ~same)
+
 
 def daily_active_subjects(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct people per UTC day and metric (HyperLogLog++, partial
