@@ -188,9 +188,73 @@ def test_staging_plan_prunes_and_stays_in_the_jvm(spark, sf001):
     assert "EvalPython" not in plan
 
 
+def brute_deduplicated_steps(staged_rows):
+    """Elementary time slices per person: each slice's k covering rows share it."""
+    rows = [r for r in staged_rows if r.data_type == "steps"]
+    spans = defaultdict(list)
+    for r in rows:
+        if r.end_time is not None and r.end_time > r.start_time:
+            spans[r.subject_id].append(r)
+    share = {}
+    for s, rs in spans.items():
+        cuts = sorted({x for r in rs for x in (r.start_time, r.end_time)})
+        weighted = defaultdict(float)
+        for a, b in zip(cuts, cuts[1:]):
+            cover = [r for r in rs if r.start_time <= a and b <= r.end_time]
+            for r in cover:
+                weighted[r.start_time] += (b - a).total_seconds() / len(cover)
+        for r in rs:
+            share[(s, r.start_time)] = (weighted[r.start_time]
+                                        / (r.end_time - r.start_time).total_seconds())
+    out = {}
+    for r in rows:
+        key = (r.subject_id, r.start_time.date())
+        n, total, dedup = out.get(key, (0, None, None))
+        if r.value is not None:
+            total = (total or 0.0) + r.value
+            dedup = (dedup or 0.0) + r.value * share.get((r.subject_id, r.start_time), 1.0)
+        out[key] = (n + 1, total, dedup)
+    return [k + v for k, v in out.items()]
+
+
+# Made-up step rows: nested and crossing midnight, one spanning days without
+# other events, and rows with no value, no end, zero length or an end before
+# the start; person 8 has touching intervals, which do not overlap.
+OVERLAPPING_STEPS = [
+    (7, "steps", 600, "2026-03-01 23:50:00", "2026-03-02 00:10:00", "2026-03-06 06:00:00"),
+    (7, "steps", 300, "2026-03-02 00:00:00", "2026-03-02 00:05:00", "2026-03-06 06:00:00"),
+    (7, "steps", 900, "2026-03-02 00:05:00", "2026-03-05 00:05:00", "2026-03-06 06:00:00"),
+    (7, "steps", 50, "2026-03-03 12:00:00", "2026-03-03 12:00:00", "2026-03-06 06:00:00"),
+    (7, "steps", None, "2026-03-04 10:00:00", "2026-03-04 11:00:00", "2026-03-06 06:00:00"),
+    (7, "steps", 80, "2026-03-04 10:30:00", None, "2026-03-06 06:00:00"),
+    (7, "steps", 70, "2026-03-04 12:00:00", "2026-03-04 11:00:00", "2026-03-06 06:00:00"),
+    (7, "steps", 40, "2026-03-04 23:59:00", "2026-03-05 00:01:00", "2026-03-06 06:00:00"),
+    (8, "steps", 100, "2026-03-02 08:00:00", "2026-03-02 09:00:00", "2026-03-06 06:00:00"),
+    (8, "steps", 200, "2026-03-02 09:00:00", "2026-03-02 10:00:00", "2026-03-06 06:00:00"),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd", "edge"])
+def test_deduplicated_daily_steps_match_time_slices(spark, request, scale):
+    if scale == "edge":
+        raw = raw_frame(spark, EDGE_ROWS + OVERLAPPING_STEPS)
+    else:
+        raw = read_raw(spark, request.getfixturevalue(scale))
+    staged = stage(raw)
+    got = insights.deduplicated_daily_steps(staged).collect()
+    assert_same_rows(got, brute_deduplicated_steps(staged.collect()), "deduplicated_daily_steps")
+
+
+def test_deduplicated_steps_without_overlap_equal_plain_totals(spark):
+    staged = stage(raw_frame(spark, [r for r in OVERLAPPING_STEPS if r[0] == 8]))
+    rows = insights.deduplicated_daily_steps(staged).collect()
+    assert [(r.total_steps, r.deduplicated_steps) for r in rows] == [(300.0, 300.0)]
+
+
 def test_interval_and_overlap_plans_avoid_pair_joins(spark, sf001):
     staged = stage(read_raw(spark, sf001))
-    for df in (insights.heart_rate_by_stage(staged), insights.overlap_audit(staged)):
+    for df in (insights.heart_rate_by_stage(staged), insights.overlap_audit(staged),
+               insights.deduplicated_daily_steps(staged)):
         plan = plan_of(df)
         assert "NestedLoopJoin" not in plan and "Cartesian" not in plan
 

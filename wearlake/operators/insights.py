@@ -227,6 +227,85 @@ def overlap_audit(staged: DataFrame) -> DataFrame:
                  F.count_if("hit").alias("overlapped_rows")))
 
 
+def deduplicated_daily_steps(staged: DataFrame) -> DataFrame:
+    """Per person and UTC start day: step rows, the plain step total (every row
+    added in full, as in the daily report) and the total with overlapping
+    intervals counted once.
+
+    A row's steps are spread evenly over [start, end). Where k rows cover the
+    same instant, each counts 1/k of its rate there, so overlapped time holds
+    the mean rate of the rows covering it, once. A row keeps the share of its
+    steps given by its time weighted by 1/k over its length, and that share
+    stays on its start day like the plain total, so without overlaps the two
+    totals are equal. Rows without a positive length count in full. Expects
+    staged rows: one per person and start time.
+
+    The weight G(t), the integral of 1/k up to t, is a running sum over start
+    and end events. As in overlap_audit, events are windowed per person and
+    UTC day, and each day adds what the person's earlier days carry (rows
+    still open, accumulated weight, the covered gap since their last event),
+    so no task holds all of a heavy person's rows and no pairs are formed."""
+    steps = (staged.where(F.col("data_type") == F.lit(STEPS))
+             .select("subject_id", "start_time", "end_time", "value"))
+    spans = steps.where(F.col("end_time") > F.col("start_time"))
+    events = (spans.select("subject_id", "start_time", F.unix_micros("start_time").alias("t"),
+                           F.lit(1).alias("delta"))
+              .unionByName(spans.select("subject_id", "start_time",
+                                        F.unix_micros("end_time").alias("t"),
+                                        F.lit(-1).alias("delta")))
+              .withColumn("day", utc_date(F.timestamp_micros("t"))))
+    days = (events.groupBy("subject_id", "day")
+            .agg(F.sum("delta").alias("day_delta"),
+                 F.min("t").alias("first_t"), F.max("t").alias("last_t")))
+    by_day = W.partitionBy("subject_id").orderBy("day")
+    days = days.select("*", F.coalesce(F.sum("day_delta").over(
+        by_day.rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("prior_open"))
+    # Within a day: rows open after each event, and the weight of the stretch
+    # up to the next event of the same day.
+    order = W.partitionBy("subject_id", "day").orderBy("t", "delta", "start_time")
+    open_rows = F.col("prior_open") + F.sum("delta").over(
+        order.rowsBetween(W.unboundedPreceding, W.currentRow))
+    stretch = F.when(F.col("open_rows") > 0,
+                     (F.lead("t").over(order) - F.col("t")) / F.col("open_rows"))
+    weighed = (events.join(days.select("subject_id", "day", "prior_open"), ["subject_id", "day"])
+               .withColumn("open_rows", open_rows)
+               .withColumn("stretch", F.coalesce(stretch, F.lit(0.0))))
+    weighed = weighed.withColumn("local_g", F.coalesce(F.sum("stretch").over(
+        order.rowsBetween(W.unboundedPreceding, -1)), F.lit(0.0)))
+    # Across days: weight of earlier days plus the covered gap from the last
+    # event of the previous event day to the first event of this one.
+    open_after = F.col("prior_open") + F.col("day_delta")
+    gap = F.when(F.lag(open_after).over(by_day) > 0,
+                 (F.col("first_t") - F.lag("last_t").over(by_day))
+                 / F.lag(open_after).over(by_day)).otherwise(F.lit(0.0))
+    starts = (days.join(weighed.groupBy("subject_id", "day").agg(F.sum("stretch").alias("day_g")),
+                        ["subject_id", "day"])
+              .withColumn("gap", gap)
+              .select("subject_id", "day",
+                      (F.coalesce(F.sum("day_g").over(by_day.rowsBetween(W.unboundedPreceding, -1)),
+                                  F.lit(0.0))
+                       + F.sum("gap").over(by_day.rowsBetween(W.unboundedPreceding, W.currentRow)))
+                      .alias("day_start_g")))
+    at_event = (weighed.join(starts, ["subject_id", "day"])
+                .select("subject_id", "start_time", "delta",
+                        (F.col("day_start_g") + F.col("local_g")).alias("g")))
+    shares = (at_event.groupBy("subject_id", "start_time")
+              .agg(F.max(F.when(F.col("delta") == 1, F.col("g"))).alias("g_start"),
+                   F.max(F.when(F.col("delta") == -1, F.col("g"))).alias("g_end")))
+    length = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double")
+    counted = (spans.join(shares, ["subject_id", "start_time"])
+               .select("subject_id", "start_time", "value",
+                       ((F.col("g_end") - F.col("g_start")) / length).alias("share"))
+               .unionByName(steps.where(~F.coalesce(F.col("end_time") > F.col("start_time"),
+                                                    F.lit(False)))
+                            .select("subject_id", "start_time", "value",
+                                    F.lit(1.0).alias("share"))))
+    return (counted.groupBy("subject_id", utc_date("start_time").alias("date"))
+            .agg(F.count(F.lit(1)).alias("step_rows"),
+                 F.sum("value").alias("total_steps"),
+                 F.sum(F.col("value") * F.col("share")).alias("deduplicated_steps")))
+
+
 SESSION_GAP = dt.timedelta(minutes=60)
 
 SESSION_SCHEMA = T.StructType([

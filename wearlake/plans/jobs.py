@@ -469,6 +469,12 @@ def overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.overlap_audit(_staged_all(spark, data_dir))
 
 
+def deduplicated_daily_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily steps per person with overlapping step intervals counted once, beside
+    the plain total that adds every row in full."""
+    return insights.deduplicated_daily_steps(_staged_all(spark, data_dir))
+
+
 def sleep_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sleep segments grouped into sessions separated by gaps of more than an hour."""
     return insights.sleep_sessions(_staged_all(spark, data_dir))
