@@ -125,6 +125,28 @@ def test_replay_matches_run_by_run_application(spark, request, scale):
     assert replayed(spark, wh) == expected
 
 
+def test_replay_joins_by_shuffle_beyond_the_broadcast_bound(spark, sf001):
+    wh = warehouse(spark, sf001, "replay-shuffle")
+    replay_runs(spark, wh, read_runs(spark, sf001), batch_size=40, broadcast_rows=0)
+    assert replayed(spark, wh) == brute_force_replay(spark, sf001)
+
+
+def test_replay_coverage_days_equal_window_days(spark):
+    from wearlake.plans.replay import Run, _coverage, coverage_rows
+    t = dt.datetime.fromisoformat
+    windows = [("2026-03-01T10:00:00", "2026-03-03T00:00:00"),
+               ("2026-03-01T00:00:00", "2026-03-01T00:00:00"),
+               ("2026-03-02T00:00:00", "2026-03-01T00:00:00"),
+               ("2026-03-01T23:59:59", "2026-03-02T00:00:00.000001"),
+               ("2025-12-31T00:00:00", "2026-01-02T00:00:00")]
+    batch = [Run(i, i, t("2026-03-05T00:00:00"), t(a), t(b), False, ["steps", "sleep"])
+             for i, (a, b) in enumerate(windows)]
+    got = sorted((r.seq, r.data_type, r.day) for r in _coverage(spark, batch).collect())
+    expected = sorted((r.seq, m, d) for r in batch for m in r.metrics for d in r.window.days())
+    assert got == expected
+    assert coverage_rows(batch) == len(expected)
+
+
 def test_replay_resumes_after_a_stop(spark, sf001):
     runs = read_runs(spark, sf001)
     wh = warehouse(spark, sf001, "resume")
