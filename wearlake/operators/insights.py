@@ -247,12 +247,12 @@ def deduplicated_daily_steps(staged: DataFrame) -> DataFrame:
     so no task holds all of a heavy person's rows and no pairs are formed."""
     steps = (staged.where(F.col("data_type") == F.lit(STEPS))
              .select("subject_id", "start_time", "end_time", "value"))
-    spans = steps.where(F.col("end_time") > F.col("start_time"))
-    events = (spans.select("subject_id", "start_time", F.unix_micros("start_time").alias("t"),
-                           F.lit(1).alias("delta"))
-              .unionByName(spans.select("subject_id", "start_time",
-                                        F.unix_micros("end_time").alias("t"),
-                                        F.lit(-1).alias("delta")))
+    is_span = F.coalesce(F.col("end_time") > F.col("start_time"), F.lit(False))
+    bounds = F.array(F.struct(F.unix_micros("start_time").alias("t"), F.lit(1).alias("delta")),
+                     F.struct(F.unix_micros("end_time").alias("t"), F.lit(-1).alias("delta")))
+    events = (steps.where(is_span)
+              .select("subject_id", "start_time", F.explode(bounds).alias("e"))
+              .select("subject_id", "start_time", "e.t", "e.delta")
               .withColumn("day", utc_date(F.timestamp_micros("t"))))
     days = (events.groupBy("subject_id", "day")
             .agg(F.sum("delta").alias("day_delta"),
@@ -293,13 +293,10 @@ def deduplicated_daily_steps(staged: DataFrame) -> DataFrame:
               .agg(F.max(F.when(F.col("delta") == 1, F.col("g"))).alias("g_start"),
                    F.max(F.when(F.col("delta") == -1, F.col("g"))).alias("g_end")))
     length = (F.unix_micros("end_time") - F.unix_micros("start_time")).cast("double")
-    counted = (spans.join(shares, ["subject_id", "start_time"])
+    counted = (steps.join(shares, ["subject_id", "start_time"], "left")
                .select("subject_id", "start_time", "value",
-                       ((F.col("g_end") - F.col("g_start")) / length).alias("share"))
-               .unionByName(steps.where(~F.coalesce(F.col("end_time") > F.col("start_time"),
-                                                    F.lit(False)))
-                            .select("subject_id", "start_time", "value",
-                                    F.lit(1.0).alias("share"))))
+                       F.when(is_span, (F.col("g_end") - F.col("g_start")) / length)
+                       .otherwise(F.lit(1.0)).alias("share")))
     return (counted.groupBy("subject_id", utc_date("start_time").alias("date"))
             .agg(F.count(F.lit(1)).alias("step_rows"),
                  F.sum("value").alias("total_steps"),
