@@ -193,10 +193,10 @@ def overlap_audit(staged: DataFrame) -> DataFrame:
     steps = (staged.where((F.col("data_type") == F.lit(STEPS)) & F.col("end_time").isNotNull())
              .select("subject_id", "start_time", "end_time"))
     # Ends sort before starts at equal times, so a start equal to an end is not inside.
-    events = (steps.select("subject_id", F.col("start_time").alias("t"), F.lit(1).alias("kind"),
-                           "start_time", "end_time")
-              .unionByName(steps.select("subject_id", F.col("end_time").alias("t"),
-                                        F.lit(0).alias("kind"), "start_time", "end_time"))
+    bounds = F.array(F.struct(F.col("start_time").alias("t"), F.lit(1).alias("kind")),
+                     F.struct(F.col("end_time").alias("t"), F.lit(0).alias("kind")))
+    events = (steps.select("subject_id", "start_time", "end_time", F.explode(bounds).alias("e"))
+              .select("subject_id", "e.t", "e.kind", "start_time", "end_time")
               .withColumn("day", utc_date("t")))
     per_day = (events.groupBy("subject_id", "day")
                .agg(F.sum("kind").alias("starts"),
@@ -396,19 +396,20 @@ def session_details(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataF
                   + F.coalesce(F.col("prior_new_night"), F.lit(0))))
     hours = F.col("duration_hours")
     asleep = F.when(F.col("is_asleep"), hours)
-    per_night = (nights.groupBy("subject_id", "night")
-                 .agg(F.min("s").alias("s0"), F.max("e").alias("e0"),
-                      F.count(F.lit(1)).alias("segments"),
-                      F.coalesce(F.sum(hours), F.lit(0.0)).alias("total_hours"),
-                      F.coalesce(F.sum(asleep), F.lit(0.0)).alias("asleep_hours"),
-                      F.count_if("is_awake").alias("awake_segments"),
-                      F.min(F.col("e") >= F.col("s")).alias("clean")))
-    simple = (per_night.where("clean")
+    # A night is clean when no segment ends before it starts; the flag is a
+    # window over one night, and both branches below keep its partitioning.
+    nights = nights.withColumn("clean", F.min(F.col("e") >= F.col("s")).over(
+        W.partitionBy("subject_id", "night")))
+    simple = (nights.where("clean").groupBy("subject_id", "night")
+              .agg(F.min("s").alias("s0"), F.max("e").alias("e0"),
+                   F.count(F.lit(1)).alias("segments"),
+                   F.coalesce(F.sum(hours), F.lit(0.0)).alias("total_hours"),
+                   F.coalesce(F.sum(asleep), F.lit(0.0)).alias("asleep_hours"),
+                   F.count_if("is_awake").alias("awake_segments"))
               .select("subject_id", F.timestamp_micros("s0").alias("session_start"),
                       F.timestamp_micros("e0").alias("session_end"), "segments",
                       "total_hours", "asleep_hours", "awake_segments"))
-    dirty = per_night.where(~F.col("clean")).select("subject_id", "night")
-    tricky = (nights.join(dirty, ["subject_id", "night"])
+    tricky = (nights.where(~F.col("clean"))
               .select("subject_id", "night", "s", "e", hours.alias("hours"), asleep.alias("asleep"),
                       F.coalesce(F.col("is_awake"), F.lit(False)).cast("long").alias("awake"))
               .groupBy("subject_id", "night")
