@@ -251,6 +251,51 @@ def test_deduplicated_steps_without_overlap_equal_plain_totals(spark):
     assert [(r.total_steps, r.deduplicated_steps) for r in rows] == [(300.0, 300.0)]
 
 
+def brute_heart_rate_by_stage(staged_rows):
+    segs = defaultdict(list)
+    for r in staged_rows:
+        if r.data_type == "sleep" and r.end_time is not None and r.end_time > r.start_time:
+            segs[r.subject_id].append(r)
+    out = {}
+    for h in (r for r in staged_rows if r.data_type == "heart_rate"):
+        for g in segs[h.subject_id]:
+            if g.start_time <= h.start_time < g.end_time:
+                n, vals = out.get((h.subject_id, g.sleep_stage), (0, []))
+                out[(h.subject_id, g.sleep_stage)] = (
+                    n + 1, vals + ([h.value] if h.value is not None else []))
+    return [(s, st, n, sum(v) / len(v) if v else None) for (s, st), (n, v) in out.items()]
+
+
+# Made-up sleep and heart-rate rows: a deep segment over three days holding a
+# light one, samples exactly at segment bounds, an unknown stage code, a sample
+# without a value, and samples on days without any segment event.
+STAGE_SAMPLES = [
+    (5, "sleep", 5, "2026-03-01 22:00:00", "2026-03-04 02:00:00", "2026-03-06 06:00:00"),
+    (5, "sleep", 4, "2026-03-02 10:00:00", "2026-03-02 11:00:00", "2026-03-06 06:00:00"),
+    (5, "sleep", 7, "2026-03-02 10:30:00", "2026-03-02 12:00:00", "2026-03-06 06:00:00"),
+    (5, "sleep", 6, "2026-03-05 01:00:00", "2026-03-05 01:00:00", "2026-03-06 06:00:00"),
+    (5, "heart_rate", 50, "2026-03-01 22:00:00", "2026-03-01 22:00:00", "2026-03-06 06:00:00"),
+    (5, "heart_rate", 52, "2026-03-02 10:00:00", "2026-03-02 10:00:00", "2026-03-06 06:00:00"),
+    (5, "heart_rate", 54, "2026-03-02 11:00:00", "2026-03-02 11:00:00", "2026-03-06 06:00:00"),
+    (5, "heart_rate", None, "2026-03-02 10:45:00", "2026-03-02 10:45:00", "2026-03-06 06:00:00"),
+    (5, "heart_rate", 56, "2026-03-03 12:00:00", "2026-03-03 12:00:00", "2026-03-06 06:00:00"),
+    (5, "heart_rate", 58, "2026-03-04 02:00:00", "2026-03-04 02:00:00", "2026-03-06 06:00:00"),
+    (5, "heart_rate", 60, "2026-03-05 01:00:00", "2026-03-05 01:00:00", "2026-03-06 06:00:00"),
+    (6, "heart_rate", 70, "2026-03-02 10:30:00", "2026-03-02 10:30:00", "2026-03-06 06:00:00"),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd", "edge"])
+def test_heart_rate_by_stage_matches_pairwise_matching(spark, request, scale):
+    if scale == "edge":
+        raw = raw_frame(spark, EDGE_ROWS + STAGE_SAMPLES)
+    else:
+        raw = read_raw(spark, request.getfixturevalue(scale))
+    staged = stage(raw)
+    got = insights.heart_rate_by_stage(staged).collect()
+    assert_same_rows(got, brute_heart_rate_by_stage(staged.collect()), "heart_rate_by_stage")
+
+
 def test_interval_and_overlap_plans_avoid_pair_joins(spark, sf001):
     staged = stage(read_raw(spark, sf001))
     for df in (insights.heart_rate_by_stage(staged), insights.overlap_audit(staged),
