@@ -78,3 +78,27 @@ def test_time_expressions_match_integer_arithmetic(spark, nanos):
         assert r.d == t.date()
         assert r.w == t.date() - dt.timedelta(days=t.weekday())
     assert df.select(F.lit(1)).count() == len(nanos)
+
+
+step_row = st.tuples(
+    st.integers(1, 2),
+    st.one_of(st.none(), st.sampled_from([0.0, 10.0, 37.0, 500.0])),
+    st.integers(0, 100),
+    st.one_of(st.none(), st.integers(-30, 2000)),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(step_row, min_size=1, max_size=25))
+def test_deduplicated_steps_match_time_slices(spark, rows):
+    from test_analysis import brute_deduplicated_steps
+    from wearlake.operators import insights
+    utc = dt.timezone.utc
+    data = []
+    for s, v, k, minutes in rows:
+        a = (BASE + dt.timedelta(minutes=45 * k)).replace(tzinfo=utc)
+        b = None if minutes is None else a + dt.timedelta(minutes=minutes)
+        data.append((s, "steps", v, a, b, (BASE + dt.timedelta(days=9)).replace(tzinfo=utc)))
+    staged = stage(spark.createDataFrame(data, schemas.RAW).repartition(3))
+    assert_same_rows(insights.deduplicated_daily_steps(staged).collect(),
+                     brute_deduplicated_steps(staged.collect()), "deduplicated_daily_steps")
