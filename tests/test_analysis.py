@@ -296,6 +296,21 @@ def test_heart_rate_by_stage_matches_pairwise_matching(spark, request, scale):
     assert_same_rows(got, brute_heart_rate_by_stage(staged.collect()), "heart_rate_by_stage")
 
 
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_deduplicated_steps_agree_with_overlap_audit(spark, request, scale):
+    staged = stage(read_raw(spark, request.getfixturevalue(scale)))
+    audit = {(r.subject_id, r.date): r.overlapped_rows
+             for r in insights.overlap_audit(staged).collect()}
+    checked = 0
+    for r in insights.deduplicated_daily_steps(staged).collect():
+        if r.total_steps is None:
+            continue
+        if audit.get((r.subject_id, r.date), 0) == 0:
+            assert r.deduplicated_steps == pytest.approx(r.total_steps, rel=1e-9, abs=1e-9)
+            checked += 1
+    assert checked > 0
+
+
 def test_interval_and_overlap_plans_avoid_pair_joins(spark, sf001):
     staged = stage(read_raw(spark, sf001))
     for df in (insights.heart_rate_by_stage(staged), insights.overlap_audit(staged),
