@@ -243,3 +243,32 @@ def test_imported_raw_log_refreshes_like_the_original(spark, odd):
     assert_same_rows(wh.read_staged(spark).collect(), stage(read_raw(spark, odd), w).collect(), "imported")
     plan = wh.read_raw(spark, w.days())._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [start_date#" in plan and "IN (2026-02-10,2026-02-11,2026-02-12)" in plan
+
+
+def test_restaging_touched_groups_equals_restaging_whole_days(spark, odd):
+    from helpers import raw_frame
+    from wearlake.functions.time import utc_date
+    from wearlake.plans.layout import Warehouse
+    from wearlake.session import scratch_dir
+    from wearlake.sources import sinks
+    from wearlake.sources.tables import table_path
+    window = Window.of("2026-01-05", "2026-04-13")
+    wh = Warehouse(scratch_dir(spark, "groups"), (table_path(odd, "fitness_raw"),))
+    rf.refresh(spark, wh, window)
+    known = (read_raw(spark, odd)
+             .where(F.col("subject_id").isNotNull() & (F.col("data_type") == "steps")
+                    & window.contains("start_time"))
+             .orderBy("start_time").first())
+    at = known.start_time.strftime("%Y-%m-%d %H:%M:%S")
+    # Made-up late rows: a correction of a known measurement, a new row for
+    # another person, and one without a person id.
+    late = [(known.subject_id, "steps", 4321, at, None, "2026-04-20 00:00:00"),
+            (known.subject_id + 1000, "heart_rate", 77, at, at, "2026-04-20 00:00:00"),
+            (None, "steps", 12, "2026-02-10 03:00:00", "2026-02-10 03:05:00", "2026-04-20 00:00:00")]
+    rows = raw_frame(spark, late).withColumn("start_date", utc_date("start_time"))
+    sinks.append(rows, wh.raw, "start_date")
+    days = sorted({r.start_date for r in rows.select("start_date").collect()})
+    rf.restage_groups(spark, wh, days, rows.select("subject_id", "start_date"))
+    everything = read_raw(spark, odd).unionByName(raw_frame(spark, late))
+    assert_same_rows(wh.read_staged(spark).collect(), stage(everything, window).collect(),
+                     "staged")

@@ -166,6 +166,35 @@ def restage_days(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date]) ->
                              STAGED_CLUSTER)
 
 
+def _same_group(left: DataFrame, right: DataFrame):
+    """Null-safe match on person and UTC start day."""
+    return (left["subject_id"].eqNullSafe(right["subject_id"])
+            & (left[STAGED_PART] == right[STAGED_PART]))
+
+
+def restage_groups(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date],
+                   touched: DataFrame) -> None:
+    """Restage only the (subject_id, start_date) groups in `touched`, all within
+    `days`, from every raw row; other people's staged rows of those days stay.
+
+    A person's staged rows of a day depend only on that person's raw rows of
+    that day, so on a current staged table this equals restage_days while
+    shuffling only the touched groups. The day partitions are still rewritten."""
+    days = sorted(set(days))
+    if not days:
+        return
+    keys = touched.select("subject_id", STAGED_PART).distinct()
+    cond = None
+    for w in day_windows(days):
+        cond = w.contains("start_time") if cond is None else (cond | w.contains("start_time"))
+    raw = staged_partition(wh.read_raw(spark, days).where(cond))
+    picked = raw.join(keys, _same_group(raw, keys), "left_semi").drop(STAGED_PART)
+    fresh = staged_partition(stage(picked))
+    sinks.replace_partitions(
+        spark, wh.staged, fresh, schemas.STAGED, STAGED_PART, days, None, STAGED_CLUSTER,
+        existing=lambda old: old.join(keys, _same_group(old, keys), "left_anti"))
+
+
 def refresh(spark: SparkSession, wh: Warehouse, window: Window,
             data_types: Sequence[str] | None = None, as_of: dt.datetime | None = None,
             run_label: str = "refresh", run_checks: bool = True,

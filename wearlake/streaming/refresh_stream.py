@@ -2,10 +2,12 @@
 
 Latest-wins cannot run as streaming state: the greatest extracted_at per key
 may arrive in any batch, and a watermark would drop the late rows a backfill
-accepts. Each micro-batch therefore only tells which UTC days changed; those
-days are restaged from the whole raw log and their days and weeks of the
-reports recomputed. Replaying a batch after a failure restages the same days
-to the same result, and the checkpoint records which files were processed.
+accepts. Each micro-batch therefore only tells which people and UTC days
+changed; those (person, day) groups are restaged from the whole raw log, the
+other people's staged rows of those days are kept, and the days and weeks of
+the reports are recomputed. Replaying a batch after a failure restages the same
+groups to the same result, and the checkpoint records which files were
+processed.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wearlake.functions.time import Window, utc_date
 from wearlake.plans import refresh as rf
-from wearlake.plans.layout import Warehouse
+from wearlake.plans.layout import STAGED_PART, Warehouse
 from wearlake.sources import schemas
 
 
@@ -43,13 +46,16 @@ def touched_days(batch: DataFrame, limit: Window | None = None) -> list[dt.date]
 
 def refresh_batch(wh: Warehouse, limit: Window | None = None,
                   report_tables=rf.REPORTS):
-    """foreachBatch handler: restage the batch's days and refresh their reports."""
+    """foreachBatch handler: restage the people and days the batch touches and
+    refresh the reports of those days."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         days = touched_days(batch, limit)
         if not days:
             return
-        rf.restage_days(spark, wh, days)
+        touched = (batch.select("subject_id", utc_date("start_time").alias(STAGED_PART))
+                   .where(F.col(STAGED_PART).isin(days)))
+        rf.restage_groups(spark, wh, days, touched)
         rf.refresh_report_days(spark, wh, days, report_tables)
     return handle
 
