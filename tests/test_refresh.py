@@ -270,5 +270,7 @@ def test_restaging_touched_groups_equals_restaging_whole_days(spark, odd):
     days = sorted({r.start_date for r in rows.select("start_date").collect()})
     rf.restage_groups(spark, wh, days, rows.select("subject_id", "start_date"))
     everything = read_raw(spark, odd).unionByName(raw_frame(spark, late))
-    assert_same_rows(wh.read_staged(spark).collect(), stage(everything, window).collect(),
-                     "staged")
+    expected = stage(everything, window).collect()
+    assert_same_rows(wh.read_staged(spark).collect(), expected, "staged")
+    rf.restage_days(spark, wh, days)
+    assert_same_rows(wh.read_staged(spark).collect(), expected, "staged by whole days")
