@@ -274,3 +274,13 @@ def test_restaging_touched_groups_equals_restaging_whole_days(spark, odd):
     assert_same_rows(wh.read_staged(spark).collect(), expected, "staged")
     rf.restage_days(spark, wh, days)
     assert_same_rows(wh.read_staged(spark).collect(), expected, "staged by whole days")
+
+
+def test_group_restaging_joins_on_keys(spark, sf001):
+    from wearlake.plans.layout import staged_partition
+    raw = staged_partition(read_raw(spark, sf001))
+    keys = raw.select("subject_id", "start_date").distinct()
+    for how in ("left_semi", "left_anti"):
+        plan = raw.join(keys, rf._same_group(raw, keys), how)._jdf.queryExecution() \
+            .executedPlan().toString()
+        assert "NestedLoop" not in plan and "Cartesian" not in plan
