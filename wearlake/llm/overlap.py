@@ -35,6 +35,20 @@ def set_id(own: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """Parity of the number of shingles in each of about as many cells as there are shingles."""
+    cells = max(64, 1 << int(own.size).bit_length())
+    return np.packbits((np.bincount((mix(own) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).astype(np.uint8))
+
+
+def least_difference(x: np.ndarray, y: np.ndarray) -> int:
+    """A number of shingles that the sketched sets differ by at least: each flips one cell."""
+    while x.size != y.size:
+        x, y = (x, y) if x.size < y.size else (y, x)
+        y = y[:y.size // 2] ^ y[y.size // 2:]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 def signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """(signature, need) of a set: two sets that link share at least `need` signatures.
 
@@ -105,10 +119,20 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             return 100 * both >= percent * (p.size + q.size - both)
         return pd.Series([one(p, q) for p, q in zip(x, y)], dtype=bool)
 
-    left = sets.select(F.col("node").alias("a"), F.col("members").alias("x"), F.col("n").alias("nx"))
-    right = sets.select(F.col("node").alias("b"), F.col("members").alias("y"), F.col("n").alias("ny"))
-    near = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
-    return pairs.join(left, "a").join(right, "b").where(near).where(alike("x", "y")).select("a", "b")
+    @F.pandas_udf("boolean")
+    def maybe(x: pd.Series, y: pd.Series, total: pd.Series) -> pd.Series:
+        least = [least_difference(np.frombuffer(p, np.uint8), np.frombuffer(q, np.uint8)) for p, q in zip(x, y)]
+        return pd.Series(np.array(least, dtype="int64") * (100 + percent) <= total.to_numpy() * (100 - percent))
+
+    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+        for end in "ab":
+            pairs = pairs.join(sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
+        return pairs
+
+    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    close = with_both(pairs, "n", "sketch").where(near).where(maybe("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b")))
+    close = save(close.select("a", "b"), "close-pairs")
+    return with_both(close, "members").where(alike("members_a", "members_b")).select("a", "b")
 
 
 def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -129,10 +153,11 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
         own = [set_of(t, width) for t in texts]
         return pd.DataFrame({"n": [s.size for s in own], "node": [set_id(s) for s in own]}, dtype="int64")
 
-    @F.pandas_udf("node long, n long, members binary")
+    @F.pandas_udf("node long, n long, sketch binary, members binary")
     def packed(texts: pd.Series) -> pd.DataFrame:
         own = [set_of(t, width) for t in texts]
-        return pd.DataFrame({"node": [set_id(s) for s in own], "n": [s.size for s in own], "members": [s.tobytes() for s in own]})
+        return pd.DataFrame({"node": [set_id(s) for s in own], "n": [s.size for s in own],
+                             "sketch": [sketch(s).tobytes() for s in own], "members": [s.tobytes() for s in own]})
 
     whole = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = save(whole.select("key", profile("text").alias("p")).select("key", "p.*"), "shingle-sets")
