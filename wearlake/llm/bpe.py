@@ -11,6 +11,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from wearlake.llm.staging import text_batches
+
 #: How the rank files' authors split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = 1 << 62
@@ -196,7 +198,7 @@ class Codec:
 def _mapped(df: DataFrame, source: str, added: list[StructField], ranks: dict[bytes, int], one) -> DataFrame:
     """Adds columns computed from the values of `source`, one Arrow batch after another."""
     names = [f.name for f in added]
-    kept = df.select(*[c for c in df.columns if c not in names])
+    kept = text_batches(df).select(*[c for c in df.columns if c not in names])
     table = kept.sparkSession.sparkContext.broadcast(Codec(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

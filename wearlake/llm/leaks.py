@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearlake.llm.staging import save
+from wearlake.llm.staging import save, text_batches
 from wearlake.llm.words import word_hashes
 
 #: Benchmark items searched for in one pass; larger benchmarks take several.
@@ -212,7 +212,7 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", key: str
             index = Index(np.unique(np.concatenate([h for _, h, _ in rows])), [n for n, _, _ in rows], [], [])
             index.items = [(np.searchsorted(index.terms, h) + 1).tolist() for _, h, _ in rows]
             index.answers = [set(index.code(a).tolist()) if a else None for _, _, a in rows]
-            found.append(_search(df.select(F.col(key).alias("key"), F.col(text).alias("text")), index, kind, seed))
+            found.append(_search(text_batches(df).select(F.col(key).alias("key"), F.col(text).alias("text")), index, kind, seed))
     return reduce(DataFrame.unionByName, found) if found else df.sparkSession.createDataFrame([], kind)
 
 

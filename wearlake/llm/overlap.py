@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearlake.llm.graph import components
-from wearlake.llm.staging import save
+from wearlake.llm.staging import save, text_batches
 from wearlake.llm.words import mix, shingles, word_hashes
 
 WIDTH, PERCENT = 5, 80
@@ -153,13 +153,15 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
         own = [set_of(t, width) for t in texts]
         return pd.DataFrame({"n": [s.size for s in own], "node": [set_id(s) for s in own]}, dtype="int64")
 
-    @F.pandas_udf("node long, n long, sketch binary, members binary")
-    def packed(texts: pd.Series) -> pd.DataFrame:
-        own = [set_of(t, width) for t in texts]
-        return pd.DataFrame({"node": [set_id(s) for s in own], "n": [s.size for s in own],
-                             "sketch": [sketch(s).tobytes() for s in own], "members": [s.tobytes() for s in own]})
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = [set_of(t.as_py(), width) for t in batch.column("text")]
+            rows = [(n.as_py(), s.size, sketch(s).tobytes(), s.tobytes()) for n, s in zip(batch.column("wanted"), own)
+                    if s.size and set_id(s) == n.as_py()]
+            if rows:
+                yield pa.RecordBatch.from_pydict(dict(zip(("node", "n", "sketch", "members"), map(list, zip(*rows)))))
 
-    whole = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    whole = text_batches(df).select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = save(whole.select("key", profile("text").alias("p")).select("key", "p.*"), "shingle-sets")
 
     one_signature = Window.partitionBy("signature")
@@ -172,7 +174,7 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     wanted = shared.select("node").distinct()
     source = rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
     sets = (whole.join(source.select(F.col("key").alias("from"), F.col("node").alias("wanted")), F.col("key").eqNullSafe(F.col("from")))
-            .select("wanted", packed("text").alias("p")).where("p.node = wanted").select("p.*").dropDuplicates(["node"]))
+            .select("wanted", "text").mapInArrow(packed, "node long, n long, sketch binary, members binary").dropDuplicates(["node"]))
     sets = save(sets, "compared-sets")
     links = save(_linked(first, sets, percent), "links")
 

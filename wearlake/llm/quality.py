@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearlake.llm.staging import text_batches
 from wearlake.llm.words import word_hashes
 
 #: Byte classes: lower, upper, digit, space, line end, full stop, comma, quote or mark,
@@ -97,4 +98,4 @@ def score(df: DataFrame, vote: Vote, text: str = "text") -> DataFrame:
     rows score alike; other columns play no part; an empty table gives no rows."""
     table = df.sparkSession.sparkContext.broadcast(vote)
     judge = F.pandas_udf(lambda s: pd.Series(table.value.score(s.tolist())), "double")
-    return df.withColumn("score", judge(F.col(text)))
+    return text_batches(df).withColumn("score", judge(F.col(text)))

@@ -14,3 +14,9 @@ def save(df: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def text_batches(df: DataFrame) -> DataFrame:
+    """df, with Arrow batches for Python kept small enough for long texts and packed sets."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df

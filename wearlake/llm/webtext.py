@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearlake.llm.staging import text_batches
+
 TOKEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(script|style|template|noscript|textarea|iframe|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
     r"|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>)", re.S | re.I)
@@ -127,4 +129,4 @@ def extract(df: DataFrame, html: str = "html") -> DataFrame:
     empty and text-free pages have an empty text. Pages stand alone, so repeated rows and other
     columns change nothing; an empty table gives no rows."""
     read = F.pandas_udf(lambda s: pd.Series([main_text(p) for p in s], dtype=object), "string")
-    return df.withColumn("text", read(F.col(html)))
+    return text_batches(df).withColumn("text", read(F.col(html)))
