@@ -54,7 +54,8 @@ def nearest(queries: DataFrame, corpus: DataFrame, k: int, key: str = "vec_id",
         probes = (open_.select("asked", F.explode(_segments("asked")).alias("s"))
                   .select("asked", "s.segment", "s.value", F.explode(F.lit(masks)).alias("mask"))
                   .select("asked", "segment", F.col("value").bitwiseXOR(F.col("mask")).alias("value")))
-        met = probes.join(index, ["segment", "value"]).select(
+        # The planner takes the probes for as small as the codes they come from and would broadcast them.
+        met = probes.hint("merge").join(index, ["segment", "value"]).select(
             "asked", "code", "first", "n", F.bit_count(F.col("asked").bitwiseXOR(F.col("code"))).alias("distance"))
         if found is not None:
             met = met.unionByName(found.join(open_, "asked", "left_semi"))

@@ -10,6 +10,11 @@ from wearlake.llm.staging import save
 WIDTH = 3
 
 
+def _with(value: Column, use) -> Column:
+    """use(value), with the value computed once however often `use` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _windows(lines: Column, width: int) -> Column:
     """(at, a, b) for each run of `width` lines that isn't blank; a and b are a 128-bit hash."""
     def one(i: Column) -> Column:
@@ -32,7 +37,7 @@ def drop_repeated_windows(df: DataFrame, text: str = "text", key: str = "doc_id"
     kept = [c for c in df.columns if c != "lines_removed"]
     whole = df.select(F.struct(*kept).alias("row"), F.col(text).alias("text"),
                       F.struct(F.col(key).alias("key"), F.xxhash64(F.col(text)).alias("t")).alias("id"))
-    runs = save(whole.select("id", F.explode(_windows(F.split("text", "\n"), width)).alias("w"))
+    runs = save(whole.select("id", F.explode(_with(F.split("text", "\n"), lambda lines: _windows(lines, width))).alias("w"))
                 .select("id", "w.at", "w.a", "w.b"), "line-windows")
 
     here = F.struct("id", "at")
@@ -50,15 +55,16 @@ def drop_repeated_windows(df: DataFrame, text: str = "text", key: str = "doc_id"
                .groupBy("id", "island").agg(F.min("start").alias("start"), F.max("stop").alias("stop")))
     covered = islands.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("gone"))
 
-    lines, gone = F.split("text", "\n"), F.col("gone")
+    gone = F.col("gone")
 
-    def between(i: Column) -> Column:
-        start = F.when(i == 0, 0).otherwise(F.get(gone, i - 1)["stop"])
-        stop = F.when(i == F.size(gone), F.size(lines)).otherwise(F.get(gone, i)["start"])
-        return F.slice(lines, start + 1, stop - start)
+    def rest(lines: Column) -> Column:
+        def between(i: Column) -> Column:
+            start = F.when(i == 0, 0).otherwise(F.get(gone, i - 1)["stop"])
+            stop = F.when(i == F.size(gone), F.size(lines)).otherwise(F.get(gone, i)["start"])
+            return F.slice(lines, start + 1, stop - start)
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), between)), "\n")
 
-    rest = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), between)), "\n")
     count = F.aggregate(gone, F.lit(0), lambda n, r: n + r["stop"] - r["start"])
-    out = {c: F.col("row")[c] for c in kept} | {text: F.when(gone.isNull(), F.col("text")).otherwise(rest)}
+    out = {c: F.col("row")[c] for c in kept} | {text: F.when(gone.isNull(), F.col("text")).otherwise(_with(F.split("text", "\n"), rest))}
     return whole.join(covered, "id", "left").select(
         *[v.alias(c) for c, v in out.items()], F.coalesce(count, F.lit(0)).alias("lines_removed"))
