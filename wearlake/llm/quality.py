@@ -74,19 +74,32 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", key: str
 
     The sample is the rows of least key hash, so it doesn't depend on partitioning. Rows without
     a label are left out. Without any labelled row there is nothing to vote, which is an error."""
-    counts = F.pandas_udf(lambda s: pd.Series([style(t).tobytes() for t in s]), "binary")
+    def present(texts: pd.Series) -> pd.DataFrame:
+        """Only the terms that occur: the driver holds the whole sample."""
+        every = [style(t) for t in texts]
+        terms = [np.flatnonzero(x) for x in every]
+        return pd.DataFrame({"terms": [t.astype("<i4").tobytes() for t in terms],
+                             "counts": [x[t].astype("<f4").tobytes() for x, t in zip(every, terms)]})
+
+    counts = F.pandas_udf(present, "terms binary, counts binary")
     chosen = (labelled.where(F.col(label).isNotNull()).orderBy(F.xxhash64(key), F.xxhash64(text), label).limit(sample))
     rows = chosen.select(counts(text).alias("x"), F.col(label).alias("y")).toPandas()  # bounded by `sample`
     if rows.empty:
         raise ValueError("no labelled rows to learn from")
-    x = np.sqrt(np.stack([np.frombuffer(b, np.float32) for b in rows["x"]]))
-    weight = np.log((1 + len(x)) / (1 + np.count_nonzero(x, axis=0))).astype(np.float32) + 1
-    x = unit(x * weight)
-    used = np.flatnonzero(x.any(axis=0))
-    _, main = np.linalg.eigh(x[:, used].T @ x[:, used])
-    axes = np.zeros((x.shape[1], min(latent, used.size)), np.float32)
-    axes[used] = main[:, -axes.shape[1]:] if axes.shape[1] else 0
-    vote = Vote(weight, axes, unit(x @ axes), rows["y"].to_numpy(float), neighbours)
+    terms = [np.frombuffer(r["terms"], "<i4") for r in rows["x"]]
+    used = np.unique(np.concatenate(terms))
+    x = np.zeros((len(rows), max(used.size, 1)), np.float32)
+    for row, own, r in zip(x, terms, rows["x"]):
+        row[np.searchsorted(used, own)] = np.sqrt(np.frombuffer(r["counts"], "<f4"))
+    seen = np.zeros(SHAPES + 1)
+    seen[used] = np.count_nonzero(x, axis=0)[:used.size]
+    weight = (np.log((1 + len(x)) / (1 + seen)) + 1).astype(np.float32)
+    x = unit(x[:, :used.size] * weight[used])
+    _, main = np.linalg.eigh(x.T @ x)
+    space = main[:, -latent:].astype(np.float32)
+    axes = np.zeros((SHAPES + 1, space.shape[1]), np.float32)
+    axes[used] = space
+    vote = Vote(weight, axes, unit(x @ space), rows["y"].to_numpy(float), neighbours)
     return vote
 
 
