@@ -2,17 +2,21 @@
 
 import datetime as dt
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from helpers import EDGE_ROWS, write_raw_folder
 from wearlake.functions.time import Window, as_utc
 from wearlake.operators.staging import stage
 from wearlake.plans import refresh as rf
 from wearlake.plans.jobs import warehouse
+from wearlake.plans.layout import Warehouse
 from wearlake.plans.replay import ordered_runs, replay_runs
-from wearlake.sources.tables import read_raw, read_runs
+from wearlake.sources import schemas
+from wearlake.sources.tables import read_parquet, read_raw, read_runs
 
 
 def partition_files(path):
@@ -284,3 +288,20 @@ def test_group_restaging_joins_on_keys(spark, sf001):
         plan = raw.join(keys, rf._same_group(raw, keys), how)._jdf.queryExecution() \
             .executedPlan().toString()
         assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_daily_runs_ingest_each_response_once(spark, sf001):
+    responses = read_parquet(spark, f"{sf001}/dataset_responses.parquet", schemas.DATASET_RESPONSES)
+    wh = Warehouse(tempfile.mkdtemp(prefix="wearlake-daily-"))
+    last = responses.selectExpr("date_format(max(fetched_at) + interval 1 day, 'yyyy-MM-dd') d").first().d
+    for day in ("2026-02-10", "2026-03-10", last, last):
+        rf.daily_run(spark, wh, responses, "2026-02-09", day)
+    points = responses.selectExpr("explode(point) p").count()
+    assert wh.read_raw(spark).count() == points
+
+
+def test_sweep_of_chosen_metrics_leaves_others(spark):
+    folder = write_raw_folder(spark, EDGE_ROWS)
+    wh = Warehouse(tempfile.mkdtemp(prefix="wearlake-sweep-"), (f"{folder}/fitness_raw.parquet",))
+    rf.sweep(spark, wh, "2026-03-04", 3, data_types=["sleep", "heart_rate"])
+    assert {r.data_type for r in wh.read_staged(spark).select("data_type").distinct().collect()} == {"sleep", "heart_rate"}

@@ -6,15 +6,17 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from helpers import EDGE_ROWS, raw_frame
 from wearlake.functions.time import Window
 from wearlake.operators import reports
 from wearlake.operators.ingest import ingest
 from wearlake.operators.staging import stage
 from wearlake.plans.layout import Warehouse
 from wearlake.session import scratch_dir
+from wearlake.sources import schemas
 from wearlake.sources.tables import read_raw, read_responses
 from wearlake.streaming import ingest_stream as ing
-from wearlake.streaming.refresh_stream import raw_stream, start_refresh_stream
+from wearlake.streaming.refresh_stream import raw_stream, refresh_batch, start_refresh_stream
 
 W = Window.of("2026-01-05", "2026-04-13")
 
@@ -104,3 +106,15 @@ def test_late_arrivals_are_emitted_once(spark, odd):
     run()
     run()
     assert_same_rows(spark.read.parquet(sink).collect(), ing.late_rows(raw).collect(), "late")
+
+
+def test_stream_without_raw_log_equals_staging_all(spark, tmp_path):
+    """New rows, a late correction and a replayed batch, in an order unlike that of extraction."""
+    late, early = EDGE_ROWS[1:2] + EDGE_ROWS[7:8], EDGE_ROWS
+    wh = Warehouse(str(tmp_path / "warehouse"))
+    handle = refresh_batch(wh)
+    for rows in (late, early, early):
+        handle(raw_frame(spark, rows), 0)
+    columns = schemas.columns(schemas.STAGED)
+    expected = stage(raw_frame(spark, EDGE_ROWS)).select(*columns)
+    assert sorted(map(str, wh.read_staged(spark).collect())) == sorted(map(str, expected.collect()))

@@ -1,6 +1,6 @@
-"""Command line for scheduled runs, e.g. with spark-submit:
+"""Command line for scheduled runs:
 
-    spark-submit -m wearlake refresh --root s3a://bucket/health --raw s3a://bucket/raw \\
+    python -m wearlake refresh --root s3a://bucket/health --raw s3a://bucket/raw \\
         --start 2026-03-01 --end 2026-03-29
     python -m wearlake sweep --root ... --raw ... --as-of 2026-03-29 --days 3
     python -m wearlake full-refresh --root ... --raw ... --start ... --end ...
@@ -45,6 +45,7 @@ def parser() -> argparse.ArgumentParser:
     c = common("sweep")
     c.add_argument("--as-of", required=True)
     c.add_argument("--days", type=int, default=3)
+    c.add_argument("--metric", action="append", help="sweep only these metrics")
     c = common("full-refresh")
     c.add_argument("--start", required=True)
     c.add_argument("--end", required=True)
@@ -55,7 +56,8 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--responses", required=True, help="Parquet landed dataset responses")
     c.add_argument("--day", required=True)
     c.add_argument("--run-time", required=True)
-    c.add_argument("--since", help="only responses fetched at or after this time")
+    c.add_argument("--since", help="take responses fetched from this time on, also those ingested before")
+    c.add_argument("--metric", action="append", help="ingest and refresh only these metrics")
     c = common("stream")
     c.add_argument("--raw-folder", required=True, help="folder where raw Parquet files land")
     c.add_argument("--checkpoint", required=True)
@@ -70,14 +72,14 @@ def main(argv=None) -> int:
     if args.command == "refresh":
         rf.refresh(spark, wh, Window.of(args.start, args.end), data_types=args.metric)
     elif args.command == "sweep":
-        rf.sweep(spark, wh, args.as_of, args.days)
+        rf.sweep(spark, wh, args.as_of, args.days, data_types=args.metric)
     elif args.command == "full-refresh":
         rf.full_refresh(spark, wh, Window.of(args.start, args.end))
     elif args.command == "replay":
         replay_runs(spark, wh, read_parquet(spark, args.runs, schemas.REFRESH_RUNS), args.batch_size)
     elif args.command == "daily-run":
         responses = read_parquet(spark, args.responses, schemas.DATASET_RESPONSES)
-        rf.daily_run(spark, wh, responses, args.day, args.run_time, args.since)
+        rf.daily_run(spark, wh, responses, args.day, args.run_time, args.since, args.metric)
     elif args.command == "stream":
         from wearlake.streaming.refresh_stream import raw_stream, start_refresh_stream
         q = start_refresh_stream(spark, wh, raw_stream(spark, args.raw_folder), args.checkpoint,

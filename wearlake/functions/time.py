@@ -21,10 +21,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _floor_div(value: Column, by: int) -> Column:
+    """Whole division that rounds down, also below zero (times before 1970)."""
+    return F.call_function("div", value - F.pmod(value, F.lit(by)), F.lit(by))
+
+
 def utc_date(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp."""
-    return F.date_from_unix_date(
-        F.call_function("div", F.unix_micros(_col(ts)), F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(_floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))
 
 
 def utc_midnight(day: Column | str) -> Column:
@@ -41,7 +45,7 @@ def nanos_to_timestamp(nanos: Column | str) -> Column:
     """Epoch nanoseconds as decimal text to a timestamp, rounded to the nearest
     microsecond with halves up. Unparseable text gives NULL."""
     n = _col(nanos).try_cast("long")
-    return F.timestamp_micros(F.call_function("div", n + F.lit(500), F.lit(1000)))
+    return F.timestamp_micros(_floor_div(n + F.lit(500), 1000))
 
 
 def timestamp_to_nanos(ts: Column | str) -> Column:
@@ -110,13 +114,6 @@ class Window(NamedTuple):
             return self
         return Window.of(d[0], d[-1] + dt.timedelta(days=1))
 
-    def whole_weeks(self) -> "Window":
-        """The window widened to whole Monday weeks."""
-        w = self.weeks()
-        if not w:
-            return self
-        return Window.of(w[0], w[-1] + dt.timedelta(days=7))
-
 
 def iso_day_start(text: Column | str) -> Column:
     """An ISO day ("2026-03-01") as the timestamp of its UTC midnight."""

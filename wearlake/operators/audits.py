@@ -70,12 +70,10 @@ def correction_audit(raw: DataFrame) -> DataFrame:
     """Per subject and metric: measurements, re-extracted ones, changed values and
     ambiguous ties at the latest extraction time.
 
-    Repeated copies are removed first by a grouping that aggregates partially
-    on the map side, so a measurement loaded many times shuffles one row per
-    distinct version; the distinct versions are then clustered by measurement
-    once and both aggregations run on that partitioning."""
-    versions = (raw.select(*KEY, "extracted_at", "end_time", "value").distinct()
-                .repartition(*KEY))
+    Rows are clustered by measurement once; removing repeated copies and both
+    aggregations run on that partitioning."""
+    versions = (raw.select(*KEY, "extracted_at", "end_time", "value").repartition(*KEY)
+                .distinct())
     per_version = (versions.groupBy(*KEY, "extracted_at")
                    .agg(F.count(F.lit(1)).alias("variants"),
                         F.min("value").alias("lo"), F.max("value").alias("hi"),
@@ -154,11 +152,13 @@ def late_data_impact(raw: DataFrame) -> DataFrame:
     return out.withColumn("changed", ~same)
 
 
-def daily_active_subjects(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct people per UTC day and metric (HyperLogLog++, partial
-    sketches merged after the shuffle)."""
+def daily_active_subjects(raw: DataFrame) -> DataFrame:
+    """Distinct people per UTC day and metric.
+
+    Counted exactly: a sketch can miss one person in a small group, which is a
+    large error there, and one row per person, day and metric is little to shuffle."""
     return (raw.groupBy(utc_date("start_time").alias("date"), "data_type")
-            .agg(F.approx_count_distinct("subject_id", rsd).alias("subjects")))
+            .agg(F.count_distinct("subject_id").alias("subjects")))
 
 def heart_rate_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of each person-day's heart-rate samples."""
@@ -199,12 +199,16 @@ def reconcile_landed(landed: DataFrame, raw: DataFrame) -> DataFrame:
 
 def sync_freshness(raw: DataFrame) -> DataFrame:
     """Per person and metric: latest measurement start, latest extraction and
-    the hours between them (a source that stopped syncing shows a growing gap
-    once later extractions bring nothing new)."""
-    gap = (F.unix_micros(F.max("extracted_at")) - F.unix_micros(F.max("start_time"))) \
-        / F.lit(3_600_000_000.0)
-    return (raw.groupBy("subject_id", "data_type")
-            .agg(F.max("start_time").alias("last_start_time"),
-                 F.max("extracted_at").alias("last_extracted_at"),
-                 gap.alias("hours_behind"),
-                 F.count(F.lit(1)).alias("rows")))
+    the hours from that start to the latest extraction in the whole log.
+
+    A source that stopped syncing brings no rows, so its own latest extraction
+    stands still; measured against the log's, its gap grows."""
+    newest = raw.agg(F.max("extracted_at").alias("newest"))
+    gap = (F.unix_micros("newest") - F.unix_micros("last_start_time")) / F.lit(3_600_000_000.0)
+    latest = (raw.groupBy("subject_id", "data_type")
+              .agg(F.max("start_time").alias("last_start_time"),
+                   F.max("extracted_at").alias("last_extracted_at"),
+                   F.count(F.lit(1)).alias("rows")))
+    return latest.join(F.broadcast(newest)).select(
+        "subject_id", "data_type", "last_start_time", "last_extracted_at",
+        gap.alias("hours_behind"), "rows")

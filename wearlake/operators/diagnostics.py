@@ -48,7 +48,7 @@ def last_point(responses: DataFrame) -> DataFrame:
 
 
 def _count(arr: Column, pred) -> Column:
-    return F.coalesce(F.size(F.filter(arr, pred)), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(F.filter(arr, pred)), F.lit(0)).cast("long")
 
 
 def response_anomalies(responses: DataFrame) -> DataFrame:
@@ -119,7 +119,7 @@ def source_diagnostics(catalogs: DataFrame, responses: DataFrame, as_of: dt.date
     matching = F.filter(F.col("l.dataSource"), lambda ds: type_matches(ds, term))
     ids = F.filter(F.array_distinct(F.transform(matching, lambda ds: ds.getField("dataStreamId"))),
                    lambda x: x.isNotNull())
-    streams = latest.select("subject_id", F.size(ids).cast("long").alias("matching_streams"))
+    streams = latest.select("subject_id", F.array_size(ids).cast("long").alias("matching_streams"))
 
     window = Window.trailing(as_of, days)
     recent = responses.where((F.col("data_type") == F.lit(term)) & window.contains("fetched_at"))
@@ -164,7 +164,7 @@ def validate_requests(runs: DataFrame) -> DataFrame:
         return F.coalesce(x.isin(*known), F.lit(False))
 
     empty = F.col("window_end") <= F.col("window_start")
-    unknown = F.coalesce(F.size(F.filter("data_types", lambda x: ~is_known(x))), F.lit(0))
+    unknown = F.coalesce(F.array_size(F.filter("data_types", lambda x: ~is_known(x))), F.lit(0))
     none_known = F.col("data_types").isNotNull() & ~F.exists("data_types", is_known)
     span = (F.unix_micros("window_end") - F.unix_micros("window_start")) / F.lit(float(MICROS_PER_DAY))
     return runs.select("run_id", empty.alias("empty_window"),

@@ -303,6 +303,38 @@ def deduplicated_daily_steps(staged: DataFrame) -> DataFrame:
                  F.sum(F.col("value") * F.col("share")).alias("deduplicated_steps")))
 
 
+#: Lowest heart rate, in beats a minute, of each zone.
+HEART_RATE_ZONES = {"low": 0, "normal": 60, "light": 100, "moderate": 120, "vigorous": 140, "peak": 160}
+SAMPLE_HOLDS = dt.timedelta(minutes=5)
+
+
+def heart_rate_zones(staged: DataFrame, zones: dict[str, int] = HEART_RATE_ZONES,
+                     holds: dt.timedelta = SAMPLE_HOLDS) -> DataFrame:
+    """Minutes per heart-rate zone, person and UTC day.
+
+    A sample holds until the person's next one, but for `holds` at most, and
+    counts on the day it starts. Samples are ordered within a day; the last one
+    of a day takes its end from the person's next day with samples, so a person
+    with a continuous monitor is never ordered in one task. Missing, zero and
+    negative values are no samples."""
+    value = F.col("value")
+    samples = (staged.where((F.col("data_type") == F.lit(HEART_RATE)) & (value > 0) & ~F.isnan("value"))
+               .select("subject_id", utc_date("start_time").alias("date"),
+                       F.unix_micros("start_time").alias("at"), "value"))
+    following = (samples.groupBy("subject_id", "date").agg(F.min("at").alias("first"))
+                 .select("subject_id", "date", F.lead("first").over(
+                     W.partitionBy("subject_id").orderBy("date")).alias("next_day")))
+    after = F.coalesce(F.lead("at").over(W.partitionBy("subject_id", "date").orderBy("at")), F.col("next_day"))
+    longest = int(holds.total_seconds() * 1_000_000)
+    held = F.least(F.coalesce(after - F.col("at"), F.lit(longest)), F.lit(longest))
+    zone = F.coalesce(*[F.when(value >= low, F.lit(name))
+                        for name, low in sorted(zones.items(), key=lambda z: -z[1])])
+    return (samples.join(following, ["subject_id", "date"])
+            .select("subject_id", "date", zone.alias("zone"), held.alias("held"))
+            .groupBy("subject_id", "date", "zone")
+            .agg((F.sum("held") / F.lit(60_000_000.0)).alias("minutes")))
+
+
 SESSION_GAP = dt.timedelta(minutes=60)
 
 SESSION_SCHEMA = T.StructType([
@@ -316,13 +348,12 @@ SESSION_SCHEMA = T.StructType([
 ])
 
 
-def _split_nights(pdf: pd.DataFrame) -> pd.DataFrame:
+def _split_nights(pdf: pd.DataFrame, gap: int) -> pd.DataFrame:
     """Exact session rule inside one night: a segment starts a session when it
-    begins more than the gap after the latest end of the current session."""
+    begins more than `gap` microseconds after the latest end of the current session."""
     pdf = pdf.sort_values("s", kind="stable")
     starts = pdf["s"].to_numpy(dtype=np.int64)
     ends = pdf["e"].to_numpy(dtype=np.int64)
-    gap = int(SESSION_GAP.total_seconds() * 1_000_000)
     session = np.zeros(len(pdf), dtype=np.int64)
     latest = ends[0]
     for i in range(1, len(pdf)):
@@ -413,7 +444,7 @@ def session_details(staged: DataFrame, gap: dt.timedelta = SESSION_GAP) -> DataF
               .select("subject_id", "night", "s", "e", hours.alias("hours"), asleep.alias("asleep"),
                       F.coalesce(F.col("is_awake"), F.lit(False)).cast("long").alias("awake"))
               .groupBy("subject_id", "night")
-              .applyInPandas(lambda pdf: _split_nights(pdf.drop(columns=["night"])), SESSION_SCHEMA))
+              .applyInPandas(lambda pdf: _split_nights(pdf.drop(columns=["night"]), gap_us), SESSION_SCHEMA))
     return simple.unionByName(tricky)
 
 

@@ -380,7 +380,7 @@ def late_data_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_active_subjects_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate number of people with data per UTC day and metric."""
+    """Number of people with data per UTC day and metric."""
     configure(spark)
     return audits.daily_active_subjects(read_raw(spark, data_dir))
 
@@ -437,6 +437,11 @@ def resting_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.resting_heart_rate(_staged_all(spark, data_dir))
 
 
+def heart_rate_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes per heart-rate zone by person and day."""
+    return insights.heart_rate_zones(_staged_all(spark, data_dir))
+
+
 def stage_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours per sleep stage by person and day, one column per stage."""
     return insights.stage_timeline(reports.sleep_stage_hours(_staged_all(spark, data_dir)))
@@ -486,7 +491,7 @@ def weekly_goal_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest measurement, latest extraction and the hours between them per person and metric."""
+    """Latest measurement and extraction per person and metric, and the hours it is behind the log."""
     configure(spark)
     return audits.sync_freshness(read_raw(spark, data_dir))
 

@@ -59,6 +59,10 @@ class Warehouse:
     def runs(self) -> str:
         return self.path("applied_runs")
 
+    @property
+    def ingested(self) -> str:
+        return self.path("ingested_responses")
+
     @property
     def quarantine(self) -> str:
         return self.path("quarantine")

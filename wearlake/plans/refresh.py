@@ -21,6 +21,7 @@ from wearlake.operators import checks, reports
 from wearlake.operators.ingest import ingest
 from wearlake.operators.staging import stage
 from wearlake.plans.layout import RAW_PART, STAGED_PART, Warehouse, staged_partition
+from wearlake.sources.tables import path_exists
 from wearlake.sources import schemas, sinks
 
 STAGED_CLUSTER = ("data_type", "subject_id", "start_time")
@@ -173,13 +174,17 @@ def _same_group(left: DataFrame, right: DataFrame):
 
 
 def restage_groups(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date],
-                   touched: DataFrame) -> None:
+                   touched: DataFrame, arrived: DataFrame | None = None) -> None:
     """Restage only the (subject_id, start_date) groups in `touched`, all within
     `days`, from every raw row; other people's staged rows of those days stay.
 
     A person's staged rows of a day depend only on that person's raw rows of
     that day, so on a current staged table this equals restage_days while
-    shuffling only the touched groups. The day partitions are still rewritten."""
+    shuffling only the touched groups. The day partitions are still rewritten.
+
+    With `arrived`, the raw log is not read: a staged row still holds its value,
+    end and extraction time, so the staged rows staged again together with the
+    newly arrived raw rows give the same table."""
     days = sorted(set(days))
     if not days:
         return
@@ -187,7 +192,12 @@ def restage_groups(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date],
     cond = None
     for w in day_windows(days):
         cond = w.contains("start_time") if cond is None else (cond | w.contains("start_time"))
-    raw = staged_partition(wh.read_raw(spark, days).where(cond))
+    if arrived is None:
+        source = wh.read_raw(spark, days)
+    else:
+        names = schemas.columns(schemas.RAW)
+        source = wh.read_staged(spark, days).select(*names).unionByName(arrived.select(*names))
+    raw = staged_partition(source.where(cond))
     picked = raw.join(keys, _same_group(raw, keys), "left_semi").drop(STAGED_PART)
     fresh = staged_partition(stage(picked))
     sinks.replace_partitions(
@@ -210,11 +220,12 @@ def refresh(spark: SparkSession, wh: Warehouse, window: Window,
 
 
 def sweep(spark: SparkSession, wh: Warehouse, as_of, days: int = 3,
-          run_label: str = "sweep") -> Window:
+          run_label: str = "sweep", data_types: Sequence[str] | None = None) -> Window:
     """Late-data sweep: refresh the trailing `days` days before `as_of`, so late
-    and corrected measurements replace what earlier runs staged."""
+    and corrected measurements replace what earlier runs staged; only those of
+    the listed metrics when given."""
     window = Window.trailing(as_of, days)
-    refresh(spark, wh, window, run_label=run_label)
+    refresh(spark, wh, window, data_types, run_label=run_label)
     return window
 
 
@@ -247,12 +258,30 @@ def ingest_responses(spark: SparkSession, wh: Warehouse, responses: DataFrame,
 
 
 def daily_run(spark: SparkSession, wh: Warehouse, responses: DataFrame, day,
-              run_time, since=None) -> Window:
-    """Scheduled run: ingest newly landed responses, then refresh the given day."""
-    ingest_responses(spark, wh, responses, run_time, since, until=run_time)
+              run_time, since=None, data_types: Sequence[str] | None = None) -> Window:
+    """Scheduled run: ingest newly landed responses, then refresh the given day,
+    both for the listed metrics only when given.
+
+    Unless `since` says otherwise, responses that earlier runs ingested are left
+    out: the warehouse keeps, per metric, the time up to which they were taken."""
+    until = as_utc(run_time)
+    if data_types is not None:
+        responses = responses.where(F.col("data_type").isin(list(data_types)))
+    if since is None and path_exists(spark, wh.ingested):
+        taken = spark.read.parquet(wh.ingested).groupBy("metric").agg(F.max("until").alias("taken"))
+        every = taken.where("metric = '*'").select(F.col("taken").alias("all_taken"))
+        responses = (responses.join(taken, F.col("data_type") == F.col("metric"), "left")
+                     .join(every, how="left")
+                     .where(F.coalesce(F.col("fetched_at") >= F.greatest("taken", "all_taken"), F.lit(True)))
+                     .drop("metric", "taken", "all_taken"))
+    ingest_responses(spark, wh, responses, until, since, until=until)
+    marks = [(m, until) for m in (["*"] if data_types is None else data_types)]
+    if marks:
+        (spark.createDataFrame(marks, "metric string, until timestamp").coalesce(1)
+         .write.mode("append").parquet(wh.ingested))
     d = as_utc(day)
     window = Window.of(d, d + dt.timedelta(days=1))
-    refresh(spark, wh, window, run_label=f"daily {window.start.date().isoformat()}")
+    refresh(spark, wh, window, data_types, run_label=f"daily {window.start.date().isoformat()}")
     return window
 
 
@@ -260,16 +289,13 @@ def quarantine(spark: SparkSession, wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Set aside raw rows that break the staged table's checks.
 
     Rows with a reason are appended to the warehouse's quarantine table (by UTC
-    start day); returns the count of quarantined rows per reason. Staging then
+    start day); returns this run's count of quarantined rows per reason. Staging then
     reads `valid_rows` of the raw log."""
     flagged = checks.with_quarantine_reason(raw)
     bad = flagged.where(F.col("quarantine_reason").isNotNull())
     sinks.append(bad.withColumn(RAW_PART, utc_date("start_time")), wh.quarantine, RAW_PART,
                  ("quarantine_reason", "data_type"))
-    stored = sinks.read_layer(spark, wh.quarantine,
-                              schemas.with_field(schemas.RAW, "quarantine_reason",
-                                                 schemas.T.StringType()), RAW_PART)
-    return stored.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows"))
+    return bad.groupBy("quarantine_reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:

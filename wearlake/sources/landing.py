@@ -44,4 +44,4 @@ def read_sources(spark: SparkSession, root: str) -> DataFrame:
     return df.select(
         "subject_id",
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.inline_outer("dataSource"))
+        F.inline("dataSource"))

@@ -145,21 +145,3 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, schema:
     _empty_partitions(spark, path, schema, part_col, emptied)
     spark.catalog.refreshByPath(path)
     return emptied
-
-
-def merge_by_key(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert: a key in the updates takes the update's row, other target rows stay."""
-    kept = target.join(updates.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(updates.select(*target.columns))
-
-
-def delete_insert(target: DataFrame, updates: DataFrame, group: Sequence[Column]) -> DataFrame:
-    """Drop every target row of a group present in the updates, then add the updates.
-
-    `group` are expressions, over either frame, naming a row's group (for example
-    subject and UTC day)."""
-    names = [f"_group{i}" for i in range(len(group))]
-    exprs = [g.alias(n) for g, n in zip(group, names)]
-    groups = updates.select(*exprs).distinct()
-    kept = target.select("*", *exprs).join(groups, names, "left_anti").drop(*names)
-    return kept.unionByName(updates.select(*target.columns))

@@ -2,12 +2,12 @@
 
 Latest-wins cannot run as streaming state: the greatest extracted_at per key
 may arrive in any batch, and a watermark would drop the late rows a backfill
-accepts. Each micro-batch therefore only tells which people and UTC days
-changed; those (person, day) groups are restaged from the whole raw log, the
-other people's staged rows of those days are kept, and the days and weeks of
-the reports are recomputed. Replaying a batch after a failure restages the same
-groups to the same result, and the checkpoint records which files were
-processed.
+accepts. Each micro-batch is therefore staged together with the staged rows of
+its people and UTC days, which gives what staging every raw row would, without
+reading the raw log; the other people's staged rows of those days are kept, and
+the days and weeks of the reports are recomputed. Replaying a batch after a
+failure gives the same result, and the checkpoint records which files were
+processed. Raw rows loaded outside the stream need a refresh of their days.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def refresh_batch(wh: Warehouse, limit: Window | None = None,
             return
         touched = (batch.select("subject_id", utc_date("start_time").alias(STAGED_PART))
                    .where(F.col(STAGED_PART).isin(days)))
-        rf.restage_groups(spark, wh, days, touched)
+        rf.restage_groups(spark, wh, days, touched, batch)
         rf.refresh_report_days(spark, wh, days, report_tables)
     return handle
 
