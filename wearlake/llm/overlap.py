@@ -179,7 +179,8 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     links = save(_linked(first, sets, percent), "links")
 
     roots = components(links)
-    rooted = save(shared.join(roots, "node", "left").select("signature", "node", "need", F.coalesce("root", "node").alias("root")), "rooted")
+    # The least set of a bucket has been compared with all others there.
+    rooted = save(shared.where("node <> least").join(roots, "node", "left").select("signature", "node", "need", F.coalesce("root", "node").alias("root")), "rooted")
     apart = (rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
              .where("low < high").select("signature", "size"))
     apart = save(rooted.join(apart, "signature"), "apart")
