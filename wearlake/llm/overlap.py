@@ -21,8 +21,6 @@ while BANDS[-1] < 1 << 40:
     BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 3 // 2))
 #: Up to this set size, one-deletion neighbourhoods of few segments cost less than many segments.
 SMALL = 64
-#: Buckets of at most this many different sets are compared pair by pair.
-BUCKET = 64
 
 
 def set_of(text: str | None, width: int) -> np.ndarray:
@@ -142,8 +140,8 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     Two rows link when their sets' Jaccard similarity is at least `percent` / 100; component_id is
     the least key reachable by links. Rows are matched by shared signatures and then verified on
     whole sets. In a bucket of one signature, all sets are first compared with the least; only
-    sets that are still apart after that are compared with each other. In large such buckets a
-    set stays only if it has as many of those signatures as a link needs.
+    sets that are still apart after that are compared with each other, and each set leaves out
+    as many of its largest buckets as a link can spare.
 
     NULL texts and texts without words have an empty set, link with nothing and are their own
     component. Equal sets are one node, however many rows have them. Rows with a NULL key take
@@ -183,11 +181,10 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     rooted = save(shared.where("node <> least").join(roots, "node", "left").select("signature", "node", "need", F.coalesce("root", "node").alias("root")), "rooted")
     apart = (rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
              .where("low < high").select("signature", "size"))
-    apart = save(rooted.join(apart, "signature"), "apart")
-    crowded = apart.where(F.col("size") > BUCKET)
-    often = crowded.groupBy("node").agg(F.count("*").alias("times"))
-    kept = apart.where(F.col("size") <= BUCKET).unionByName(crowded.join(often, "node").where("times >= need").drop("times"))
-    kept = save(kept.select("signature", "node", "root"), "apart")
+    # Of the `need` signatures that linked sets share, the rarest is not among either set's need - 1 commonest.
+    commonest = Window.partitionBy("node").orderBy(F.desc("size"), "signature")
+    kept = save(rooted.join(apart, "signature").withColumn("place", F.row_number().over(commonest))
+                .where("place >= need").select("signature", "node", "root"), "apart")
     other = kept.select("signature", F.col("node").alias("b"), F.col("root").alias("other"))
     second = (kept.withColumnRenamed("node", "a").join(other, "signature").where("a < b and root <> other").select("a", "b").distinct()
               .join(first, ["a", "b"], "left_anti"))
