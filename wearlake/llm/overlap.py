@@ -21,6 +21,8 @@ while BANDS[-1] < 1 << 40:
     BANDS.append(max(BANDS[-1] + 1, BANDS[-1] * 3 // 2))
 #: Up to this set size, one-deletion neighbourhoods of few segments cost less than many segments.
 SMALL = 64
+#: 64-bit words of the short sketch that travels with every signature of a set.
+SHORT = 16
 
 
 def set_of(text: str | None, width: int) -> np.ndarray:
@@ -33,9 +35,9 @@ def set_id(own: np.ndarray) -> int:
     return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
 
 
-def sketch(own: np.ndarray) -> np.ndarray:
-    """Parity of the number of shingles in each of about as many cells as there are shingles."""
-    cells = max(64, 1 << int(own.size).bit_length())
+def sketch(own: np.ndarray, cells: int | None = None) -> np.ndarray:
+    """Parity of the number of shingles in each cell; by default about as many cells as shingles."""
+    cells = cells or max(64, 1 << int(own.size).bit_length())
     return np.packbits((np.bincount((mix(own) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1).astype(np.uint8))
 
 
@@ -154,10 +156,10 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = [set_of(t.as_py(), width) for t in batch.column("text")]
-            rows = [(n.as_py(), s.size, sketch(s).tobytes(), s.tobytes()) for n, s in zip(batch.column("wanted"), own)
-                    if s.size and set_id(s) == n.as_py()]
+            rows = [(n.as_py(), s.size, sketch(s, 64 * SHORT).view(np.int64), sketch(s).tobytes(), s.tobytes())
+                    for n, s in zip(batch.column("wanted"), own) if s.size and set_id(s) == n.as_py()]
             if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(("node", "n", "sketch", "members"), map(list, zip(*rows)))))
+                yield pa.RecordBatch.from_pydict(dict(zip(("node", "n", "short", "sketch", "members"), map(list, zip(*rows)))))
 
     whole = text_batches(df).select(F.col(key).alias("key"), F.col(text).alias("text"))
     rows = save(whole.select("key", profile("text").alias("p")).select("key", "p.*"), "shingle-sets")
@@ -172,7 +174,7 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     wanted = shared.select("node").distinct()
     source = rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
     sets = (whole.join(source.select(F.col("key").alias("from"), F.col("node").alias("wanted")), F.col("key").eqNullSafe(F.col("from")))
-            .select("wanted", "text").mapInArrow(packed, "node long, n long, sketch binary, members binary").dropDuplicates(["node"]))
+            .select("wanted", "text").mapInArrow(packed, "node long, n long, short array<long>, sketch binary, members binary").dropDuplicates(["node"]))
     sets = save(sets, "compared-sets")
     links = save(_linked(first, sets, percent), "links")
 
@@ -183,11 +185,13 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
              .where("low < high").select("signature", "size"))
     # Of the `need` signatures that linked sets share, the rarest is not among either set's need - 1 commonest.
     commonest = Window.partitionBy("node").orderBy(F.desc("size"), "signature")
-    kept = save(rooted.join(apart, "signature").withColumn("place", F.row_number().over(commonest))
-                .where("place >= need").select("signature", "node", "root"), "apart")
-    other = kept.select("signature", F.col("node").alias("b"), F.col("root").alias("other"))
-    second = (kept.withColumnRenamed("node", "a").join(other, "signature").where("a < b and root <> other").select("a", "b").distinct()
-              .join(first, ["a", "b"], "left_anti"))
+    kept = save(rooted.join(apart, "signature").withColumn("place", F.row_number().over(commonest)).where("place >= need")
+                .join(sets.select("node", "n", "short"), "node").select("signature", "node", "root", "n", "short"), "apart")
+    # Most pairs of a bucket differ so much that the short sketches settle it before any pair is shuffled.
+    differ = sum(F.bit_count(F.col("x.short")[i].bitwiseXOR(F.col("y.short")[i])) for i in range(SHORT))
+    second = (kept.alias("x").join(kept.alias("y"), "signature").where("x.node < y.node and x.root <> y.root")
+              .where(differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
+              .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
     links = save(links.unionByName(_linked(second, sets, percent)), "links")
 
     joined = rows.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
