@@ -12,6 +12,7 @@ from wearlake.operators import reports
 from wearlake.operators.ingest import ingest
 from wearlake.operators.staging import stage
 from wearlake.plans.layout import Warehouse
+from wearlake.plans.refresh import ingest_responses
 from wearlake.session import scratch_dir
 from wearlake.sources import schemas
 from wearlake.sources.tables import read_raw, read_responses
@@ -67,27 +68,34 @@ def test_refresh_stream_equals_batch_across_restarts(spark, odd):
                      reports.weekly_metrics(stage(raw, W)).collect(), "weekly")
 
 
-def test_ingest_stream_is_exactly_once(spark, odd):
+def test_streams_and_batch_loads_fill_one_raw_log(spark, odd):
     responses = read_responses(spark, odd)
     work = tempfile.mkdtemp(prefix="wearlake-ingest-")
-    parts = land_in_parts(responses, 3, os.path.join(work, "parts"))
-    landing = os.path.join(work, "landing")
-    sink, checkpoint = os.path.join(work, "raw"), os.path.join(work, "checkpoint")
+    parts = land_in_parts(responses, 5, os.path.join(work, "parts"))
+    landing, checkpoint = os.path.join(work, "landing"), os.path.join(work, "checkpoint")
+    wh = Warehouse(os.path.join(work, "warehouse"))
+
+    def load(part):
+        ingest_responses(spark, wh, spark.read.schema(responses.schema).parquet(part), "2026-04-20")
 
     def run():
-        rows = ing.ingest_stream(ing.response_stream(spark, landing, max_files_per_trigger=1))
-        ing.start_file_sink(rows, sink, checkpoint, "start_date").awaitTermination()
+        ing.start_ingest_stream(wh, ing.response_stream(spark, landing, max_files_per_trigger=1), checkpoint).awaitTermination()
 
-    move_into(parts[:1], landing)
+    load(parts[0])
+    move_into(parts[1:3], landing)
     run()
-    move_into(parts[1:], landing)
+    load(parts[3])
+    move_into(parts[4:], landing)
     run()
+    last = max(int(name.split("=")[1]) for _, names, _ in os.walk(wh.streamed) for name in names if name.startswith("batch="))
+    for name in (str(last), f".{last}.crc"):  # as if the stream had stopped before recording its last batch
+        os.remove(os.path.join(checkpoint, "commits", name))
     run()
-    got = spark.read.parquet(sink)
+    got = wh.read_raw(spark)
     expected = ingest(responses, F.lit(None).cast("timestamp"))
     cols = ["subject_id", "data_type", "value", "start_time", "end_time"]
     assert_same_rows(got.select(*cols).collect(), expected.select(*cols).collect(), "ingest")
-    assert got.select("extracted_at").distinct().count() <= 3
+    assert got.select("extracted_at").distinct().count() <= 4
 
 
 def test_late_arrivals_are_emitted_once(spark, odd):

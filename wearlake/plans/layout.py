@@ -3,7 +3,7 @@
 A warehouse is one root folder with a table per layer. The raw log may also
 have read-only locations outside the root (for example the landed log a team
 already has); they are read together with the root's own raw table, to which
-new loads are appended.
+new loads are appended, and with the batches that streams have ingested.
 """
 
 from __future__ import annotations
@@ -35,6 +35,11 @@ class Warehouse:
     def raw(self) -> str:
         return self.path("raw")
 
+    @property
+    def streamed(self) -> str:
+        """Raw rows ingested by streams: a folder for each stream and batch."""
+        return self.path("raw_streamed")
+
     @property
     def staged(self) -> str:
         return self.path("staged")
@@ -68,9 +73,9 @@ class Warehouse:
         return self.path("quarantine")
 
     def read_raw(self, spark: SparkSession, days: Iterable[dt.date] | None = None) -> DataFrame:
-        """The raw log: the read-only sources plus the appended table.
+        """The raw log: the read-only sources, the appended table and streamed batches.
 
-        `days` prunes start_date partitions of the appended table and of any
+        `days` prunes start_date partitions of the root's own tables and of any
         source laid out the same way; an unpartitioned source is filtered by the
         caller's start_time predicate, which reaches the Parquet row-group
         statistics."""
@@ -81,8 +86,9 @@ class Warehouse:
                 frames.append(read_layer(spark, p, schemas.RAW, RAW_PART, days).select(*cols))
             else:
                 frames.append(read_parquet(spark, p, schemas.RAW).select(*cols))
-        if path_exists(spark, self.raw):
-            frames.append(read_layer(spark, self.raw, schemas.RAW, RAW_PART, days).select(*cols))
+        for p in (self.raw, self.streamed):
+            if path_exists(spark, p):
+                frames.append(read_layer(spark, p, schemas.RAW, RAW_PART, days).select(*cols))
         if not frames:
             return spark.createDataFrame([], schemas.RAW)
         out = frames[0]

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearlake.functions.time import Window
 from wearlake.plans.jobs import warehouse
-from wearlake.plans.layout import RAW_PART
+from wearlake.plans.layout import Warehouse
 from wearlake.session import configure, scratch_dir
-from wearlake.sources import schemas
 from wearlake.streaming import ingest_stream as ing
 from wearlake.streaming.refresh_stream import raw_stream, start_refresh_stream
 
@@ -43,11 +42,10 @@ def stream_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landed responses continuously into a raw table, exactly once."""
     configure(spark)
-    root = scratch_dir(spark, "stream-ingest")
-    rows = ing.ingest_stream(ing.response_stream(spark, data_dir, "dataset_responses.parquet"))
-    q = ing.start_file_sink(rows, f"{root}/raw", f"{root}/_checkpoint", RAW_PART)
-    q.awaitTermination()
-    return ing.read_sink(spark, f"{root}/raw", schemas.RAW)
+    wh = Warehouse(scratch_dir(spark, "stream-ingest"))
+    responses = ing.response_stream(spark, data_dir, "dataset_responses.parquet")
+    ing.start_ingest_stream(wh, responses, f"{wh.root}/_checkpoint").awaitTermination()
+    return wh.read_raw(spark)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, sweep_days: int = 3) -> DataFrame:
