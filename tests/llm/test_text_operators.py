@@ -98,6 +98,15 @@ def test_leaks_verbatim_and_paraphrased(spark):
     assert leaks.find_leaks(rows, bench.limit(0)).count() == 0
 
 
+def test_leaks_copied_many_times(spark):
+    rng = random.Random(6)
+    items = [words(rng, 20) for _ in range(5)]
+    texts = [" ".join(words(rng, 20) + items[0] + words(rng, 20))] * 60 + [" ".join(words(rng, 9 + i) + items[1]) for i in range(60)]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = leaks.find_leaks(docs(spark, enumerate(texts)), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i // 60) for i in range(120)]
+
+
 def test_shards_match_the_mixture(spark):
     rows = docs(spark, [(i, "t") for i in range(301)]).withColumn("source", F.when(F.col("doc_id") % 3 > 0, "hot"))
     got = sharding.interleave(rows, 4).collect()

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearlake.llm.staging import save, text_batches
-from wearlake.llm.words import word_hashes
+from wearlake.llm.words import mix, word_hashes
 
 #: Benchmark items searched for in one pass; larger benchmarks take several.
 ITEMS = 224
 #: Words in a passage of the term matrix, and in half of a search window.
 PASSAGE, HALF = 32, 16
 LATENT, SPARE = 240, 16
-#: Terms in more than this share of the passages say nothing about a match.
-COMMON = 0.0005
+#: Passages or windows handled at once, which bounds memory for texts of any length.
+STRETCH = 4096
 CANDIDATE, LEAK, LEAK_WITH_ANSWER = 0.2, 0.6, 0.5
 
 
@@ -38,6 +38,23 @@ def common_subsequence(item: list[int], words: list[int]) -> int:
     return len(item) - state.bit_count()
 
 
+def run_sums(space: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of space[rows] over each run of rows; a run ends where the next starts."""
+    size = np.diff(np.append(starts, rows.size))
+    if size.max(initial=0) > 2 * PASSAGE:  # long runs are summed piece by piece
+        pieces = -(-size // PASSAGE)
+        first = np.cumsum(pieces) - pieces
+        cuts = np.repeat(starts, pieces) + (np.arange(pieces.sum()) - np.repeat(first, pieces)) * PASSAGE
+        return run_sums(run_sums(space, rows, cuts), np.arange(cuts.size), first)
+    out = np.zeros((starts.size, space.shape[1]), np.float32)
+    for at in range(0, starts.size, 256):
+        part, own, start = out[at:at + 256], size[at:at + 256], starts[at:at + 256]
+        for k in range(own.max()):
+            longer = np.flatnonzero(own > k)
+            part[longer] += space[rows[start[longer] + k]]
+    return out
+
+
 @dataclass
 class Index:
     """A block of benchmark items and the latent space in which they are searched."""
@@ -47,11 +64,11 @@ class Index:
     items: list[list[int]]
     answers: list[set[int] | None]
     weight: np.ndarray | None = None  # by term; of other words at 0
-    axes: np.ndarray | None = None  # terms x latent dimensions
+    axes: np.ndarray | None = None  # terms x latent dimensions, weighted
     vectors: np.ndarray | None = None  # items x latent dimensions, by their whole length
+    holds: np.ndarray | None = None  # terms x items: whether the item has the term
 
-    def code(self, text: str | None) -> np.ndarray:
-        words = word_hashes(text)
+    def code(self, words: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.terms, words), self.terms.size - 1)
         return np.where(self.terms[at] == words, at + 1, 0).astype(np.uint32)
 
@@ -63,39 +80,72 @@ class Index:
         words = np.concatenate(texts)
         place = np.arange(words.size) - np.repeat(np.cumsum(size) - size, size)
         block = np.repeat(last - blocks, size) + place // HALF
-        weight = self.weight[words]
-        whole = np.bincount(block, weight**2, last[-1])
-        known = np.bincount(block, np.where(words > 0, weight**2, 0), last[-1])
+        whole = np.bincount(block, self.weight[words]**2, last[-1])
         owner = np.repeat(np.arange(len(texts)), blocks)
         follows = np.append(owner[1:] == owner[:-1], False)
         whole += np.where(follows, np.append(whole[1:], 0), 0)
-        known += np.where(follows, np.append(known[1:], 0), 0)
-        # A cosine can't exceed the share of the window's length that benchmark terms make up.
-        maybe = np.flatnonzero((known > 0) & (known >= CANDIDATE**2 * whole))
-        if not maybe.size:
-            return
-        used = np.zeros(last[-1] + 1, bool)
-        used[maybe] = used[maybe + 1] = True
-        row = np.cumsum(used) - 1
-        here = np.flatnonzero(used[block] & (words > 0) & (weight > 0))
-        latent = np.zeros((row[-1] + 1, self.axes.shape[1]), np.float32)
-        starts = np.flatnonzero(np.diff(block[here], prepend=-1))
-        latent[row[block[here[starts]]]] = np.add.reduceat(self.axes[words[here]] * weight[here, None], starts, axis=0)
-        window = latent[row[maybe]] + np.where(follows[maybe, None], latent[row[maybe + 1]], 0)
-        near = window @ self.vectors.T / np.sqrt(whole[maybe])[:, None]
+        told = np.flatnonzero(words)
+        terms, block = words[told], block[told]
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for w, i in np.argwhere(near >= CANDIDATE):
-            doc = owner[maybe[w]]
-            item, at = self.items[i], int(maybe[w] - (last - blocks)[doc]) * HALF
-            region = texts[doc][max(0, at - len(item) // 2):at + 2 * HALF + len(item)].tolist()
-            share = common_subsequence(item, region) / len(item)
-            answer = self.answers[i]
-            least = LEAK_WITH_ANSWER if answer and answer <= set(region) else LEAK
-            if share >= least and share > best.get((doc, i), (0, 0))[0]:
-                best[doc, i] = share, at
+        for lo in range(0, last[-1], STRETCH):
+            hi = min(lo + STRETCH, last[-1])
+            inside = slice(*np.searchsorted(block, [lo, hi + 1]))  # the last window reaches into block hi
+            starts = np.flatnonzero(np.diff(block[inside], prepend=-1))
+            latent = np.zeros((hi - lo + 1, self.axes.shape[1]), np.float32)
+            latent[block[inside][starts] - lo] = run_sums(self.axes, terms[inside], starts)
+            window = latent[:-1] + np.where(follows[lo:hi, None], latent[1:], 0)
+            near = window @ self.vectors.T / np.sqrt(np.maximum(whole[lo:hi], 1e-9))[:, None]
+            at, item = np.nonzero(near >= CANDIDATE)
+            doc = owner[lo + at]
+            at = (lo + at - (last - blocks)[doc]) * HALF
+            for doc, i, at in self._full_enough(words, np.cumsum(size) - size, size, doc, item, at):
+                item = self.items[i]
+                region = texts[doc][max(0, at - len(item) // 2):at + 2 * HALF + len(item)].tolist()
+                share = common_subsequence(item, region) / len(item)
+                answer = self.answers[i]
+                least = LEAK_WITH_ANSWER if answer and answer <= set(region) else LEAK
+                if share >= least and share > best.get((doc, i), (0, 0))[0]:
+                    best[doc, i] = share, at
         for (doc, i), (share, at) in best.items():
             yield names[doc], self.names[i], share, at
 
+    def _full_enough(self, words: np.ndarray, first: np.ndarray, size: np.ndarray, doc: np.ndarray, item: np.ndarray,
+                     at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The (document, item, place) around which enough words of the item stand, in whatever order."""
+        length = np.array([len(i) for i in self.items])
+        least = length * np.where([bool(a) for a in self.answers], LEAK_WITH_ANSWER, LEAK)
+        for k in range(0, doc.size, STRETCH):
+            d, i, a = doc[k:k + STRETCH], item[k:k + STRETCH], at[k:k + STRETCH]
+            start = np.maximum(0, a - length[i] // 2)
+            reach = np.minimum(size[d], a + 2 * HALF + length[i]) - start
+            ends = np.cumsum(reach)
+            place = np.arange(ends[-1]) + np.repeat(first[d] + start - ends + reach, reach)
+            there = np.add.reduceat(self.holds[words[place], np.repeat(i, reach)], ends - reach, dtype=np.int64)
+            full = there >= least[i] - 1e-9
+            yield from zip(d[full].tolist(), i[full].tolist(), a[full].tolist())
+
+
+def passage_starts(size: np.ndarray) -> np.ndarray:
+    """Where each passage starts in the joined words of texts of these sizes."""
+    place = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    return np.flatnonzero(place % PASSAGE == 0)
+
+
+def _distinct_passages(coded: DataFrame) -> DataFrame:
+    """The terms of each passage, once for all places where the same words stand."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [np.frombuffer(t, np.uint32) for t in batch.column("terms").to_pylist()]
+            words = np.concatenate([np.zeros(0, np.uint32), *texts])
+            starts = passage_starts(np.array([t.size for t in texts], np.int64))
+            marks = np.frombuffer(b"".join(batch.column("passages").to_pylist()), np.int64)
+            for at in range(0, starts.size, STRETCH):
+                ends = np.append(starts, words.size)[at:at + STRETCH + 1]
+                offsets = pa.py_buffer(((ends - ends[0]) * 4).astype(np.int32))
+                terms = pa.Array.from_buffers(pa.binary(), ends.size - 1, [None, offsets, pa.py_buffer(words[ends[0]:ends[-1]])])
+                yield pa.RecordBatch.from_arrays([pa.array(marks[at:at + STRETCH]), terms], ["passage", "terms"])
+    return coded.mapInArrow(cut, "passage long, terms binary").distinct()
+
 
 def _summed(rows: DataFrame) -> dict[int, np.ndarray]:
     """The sum of the vectors of each id, over rows of (id, vector); collects one row per id."""
@@ -120,9 +170,12 @@ def _gathered(coded: DataFrame, add) -> dict[int, np.ndarray]:
                 size = np.array([t.size for t in texts])
                 words = np.concatenate(texts)
                 if words.size:
-                    place = np.arange(words.size) - np.repeat(np.cumsum(size) - size, size)
-                    part = add(np.cumsum(place % PASSAGE == 0) - 1, words)
-                    held = part if held is None else held + part
+                    starts = passage_starts(size)
+                    passage = np.repeat(np.arange(starts.size), np.diff(np.append(starts, words.size)))
+                    for cut in range(0, starts.size, STRETCH):
+                        own = slice(starts[cut], starts[cut + STRETCH] if cut + STRETCH < starts.size else None)
+                        part = add(passage[own] - cut, words[own])
+                        held = part if held is None else held + part
         if held is not None:
             ids = np.flatnonzero(held.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([held[i].tobytes() for i in ids], pa.binary())], ["id", "v"])
@@ -139,12 +192,13 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
         return np.append(seen, passage[-1] + 1)[:, None]
 
     seen = np.zeros(count + 1)
-    for i, v in _gathered(coded, frequency).items():
+    for i, v in _gathered(_distinct_passages(coded), frequency).items():
         seen[i] = v[0]
     # The items count as passages too, so that every item has a place in the space.
     passages = seen[-1] + len(index.items)
     seen = seen[:-1] + np.bincount(np.concatenate([np.unique(i) for i in index.items]), minlength=count)
-    weight = np.where(seen > max(COMMON * passages, 2 * len(index.items)), 0, np.log(passages / np.maximum(seen, 1)) + 1)
+    # However common a term is, its weight stays above 0: an item that is copied often makes its own words common.
+    weight = np.log((1 + passages) / (1 + seen)) + 1
     weight[0] = np.log(passages) + 1
     index.weight = weight.astype(np.float32)
 
@@ -152,19 +206,17 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
     start *= np.where(np.arange(count) > 0, index.weight, 0)[:, None]
 
     def project(space: np.ndarray, passage: np.ndarray, words: np.ndarray):
-        told = np.flatnonzero((words > 0) & (index.weight[words] > 0))
+        told = np.flatnonzero(words)
         passage, words = passage[told], words[told]
-        starts = np.flatnonzero(np.diff(passage, prepend=-1))
-        sums = np.add.reduceat(space[words], starts, axis=0) if told.size else np.zeros((0, space.shape[1]), np.float32)
-        return sums, np.cumsum(np.diff(passage, prepend=-1) > 0) - 1, words
+        new = np.diff(passage, prepend=-1) > 0
+        return run_sums(space, words, np.flatnonzero(new)), np.cumsum(new) - 1, words
 
     def spread(passage: np.ndarray, words: np.ndarray) -> np.ndarray:
         out = np.zeros(start.shape)
         sums, row, words = project(start, passage, words)
-        if words.size:
-            order = np.argsort(words, kind="stable")
-            starts = np.flatnonzero(np.diff(words[order].astype(np.int64), prepend=-1))
-            out[words[order[starts]]] = np.add.reduceat(sums[row[order]], starts, axis=0)
+        order = np.argsort(words, kind="stable")
+        starts = np.flatnonzero(np.diff(words[order].astype(np.int64), prepend=-1))
+        out[words[order[starts]]] = run_sums(sums, row[order], starts)
         return out
 
     own = np.repeat(np.arange(len(index.items)), [len(i) for i in index.items]), np.concatenate(index.items)
@@ -183,9 +235,11 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
     for i, v in _gathered(coded, square).items():
         gram[i] += v
     _, turn = np.linalg.eigh(gram)
-    index.axes = np.ascontiguousarray(basis @ turn[:, -LATENT:]).astype(np.float32)
-    rows = [(index.axes[i] * index.weight[i, None]).sum(0) / max(np.linalg.norm(index.weight[i]), 1e-9) for i in index.items]
+    index.axes = np.ascontiguousarray(loaded @ turn[:, -LATENT:]).astype(np.float32)
+    rows = [index.axes[i].sum(0) / max(np.linalg.norm(index.weight[i]), 1e-9) for i in index.items]
     index.vectors = np.stack(rows).astype(np.float32)
+    index.holds = np.zeros((count, len(index.items)), bool)
+    index.holds[own[1], own[0]] = True
     return index
 
 
@@ -211,7 +265,7 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", key: str
         if rows:
             index = Index(np.unique(np.concatenate([h for _, h, _ in rows])), [n for n, _, _ in rows], [], [])
             index.items = [(np.searchsorted(index.terms, h) + 1).tolist() for _, h, _ in rows]
-            index.answers = [set(index.code(a).tolist()) if a else None for _, _, a in rows]
+            index.answers = [set(index.code(word_hashes(a)).tolist()) if a else None for _, _, a in rows]
             found.append(_search(text_batches(df).select(F.col(key).alias("key"), F.col(text).alias("text")), index, kind, seed))
     return reduce(DataFrame.unionByName, found) if found else df.sparkSession.createDataFrame([], kind)
 
@@ -221,10 +275,17 @@ def _search(df: DataFrame, index: Index, kind: str, seed: int) -> DataFrame:
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms = [first.value.code(t.as_py()).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(terms, pa.binary())], ["key", "terms"])
-
-    coded = save(df.mapInArrow(code, f"key {df.schema['key'].dataType.simpleString()}, terms binary"), "passage-terms")
+            terms, passages = [], []
+            for text in batch.column(1):
+                words = word_hashes(text.as_py())
+                place = (np.arange(words.size) % PASSAGE).astype(np.uint64)
+                starts = np.arange(0, words.size, PASSAGE)
+                passages.append(mix(np.add.reduceat(words * (2 * place + 1), starts)).tobytes() if words.size else b"")
+                terms.append(first.value.code(words).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(terms, pa.binary()), pa.array(passages, pa.binary())],
+                                             ["key", "terms", "passages"])
+
+    coded = save(df.mapInArrow(code, f"key {df.schema['key'].dataType.simpleString()}, terms binary, passages binary"), "passage-terms")
     ready = df.sparkSession.sparkContext.broadcast(_fit(index, coded, seed))
     names = [part.split()[0] for part in kind.split(", ")]
 
@@ -237,4 +298,4 @@ def _search(df: DataFrame, index: Index, kind: str, seed: int) -> DataFrame:
                 if hits:
                     yield pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*hits)))))
 
-    return coded.mapInArrow(run, kind)
+    return coded.select("key", "terms").mapInArrow(run, kind)
