@@ -107,6 +107,16 @@ def test_leaks_copied_many_times(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i // 60) for i in range(120)]
 
 
+def test_leaks_paraphrased_among_other_words(spark):
+    rng = random.Random(7)
+    items = [[f"item{i}word{k}" for k in range(5)] for i in range(5)]
+    texts = [" ".join([*words(rng, 40), *items[0][:2], "new", *items[0][3:4], "new", *words(rng, 40)])]
+    texts += [" ".join([*words(rng, 200), item[k], *words(rng, 200)]) for item in items for k in range(5) for _ in range(8)]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = leaks.find_leaks(docs(spark, enumerate(texts)), bench).collect()
+    assert [(r.doc_id, r.item_id, r.share) for r in found] == [(0, 0, 0.6)]
+
+
 def test_shards_match_the_mixture(spark):
     rows = docs(spark, [(i, "t") for i in range(301)]).withColumn("source", F.when(F.col("doc_id") % 3 > 0, "hot"))
     got = sharding.interleave(rows, 4).collect()

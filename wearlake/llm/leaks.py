@@ -63,7 +63,7 @@ class Index:
     names: list
     items: list[list[int]]
     answers: list[set[int] | None]
-    weight: np.ndarray | None = None  # by term; of other words at 0
+    weight: np.ndarray | None = None  # by term; 0 for other words
     axes: np.ndarray | None = None  # terms x latent dimensions, weighted
     vectors: np.ndarray | None = None  # items x latent dimensions, by their whole length
     holds: np.ndarray | None = None  # terms x items: whether the item has the term
@@ -199,11 +199,12 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
     seen = seen[:-1] + np.bincount(np.concatenate([np.unique(i) for i in index.items]), minlength=count)
     # However common a term is, its weight stays above 0: an item that is copied often makes its own words common.
     weight = np.log((1 + passages) / (1 + seen)) + 1
-    weight[0] = np.log(passages) + 1
+    # Words outside the benchmark don't lengthen a window, or paraphrases would be lost as the corpus grows.
+    weight[0] = 0
     index.weight = weight.astype(np.float32)
 
     start = np.random.default_rng(seed).standard_normal((count, LATENT + SPARE)).astype(np.float32)
-    start *= np.where(np.arange(count) > 0, index.weight, 0)[:, None]
+    start *= index.weight[:, None]
 
     def project(space: np.ndarray, passage: np.ndarray, words: np.ndarray):
         told = np.flatnonzero(words)
@@ -225,7 +226,7 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
     for i, v in _gathered(coded, spread).items():
         reach[i] += v
     basis, _ = np.linalg.qr(reach * index.weight[:, None])
-    loaded = (basis * np.where(np.arange(count) > 0, index.weight, 0)[:, None]).astype(np.float32)
+    loaded = (basis * index.weight[:, None]).astype(np.float32)
 
     def square(passage: np.ndarray, words: np.ndarray) -> np.ndarray:
         sums = project(loaded, passage, words)[0]
