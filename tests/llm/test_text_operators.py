@@ -40,6 +40,14 @@ def test_main_text_keeps_the_article_only():
     assert [webtext.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_without_an_article_element():
+    long = "A long, winding sentence. " * 20
+    page = f"<body><p>Top</p><div><h1>Title</h1><p>{long}</p><p>Short, too.</p></div></body>"
+    assert webtext.main_text(page) == f"Title\n{long.strip()}\nShort, too."
+    page = f"<div><section><p>{long}</p></section><section><p>Short, too.</p></section></div>"
+    assert webtext.main_text(page) == f"{long.strip()}\nShort, too."
+
+
 def test_quality_vote_on_held_out_texts(spark):
     rng = random.Random(1)
     good = [" ".join(words(rng, 40)).capitalize() + "." for _ in range(60)]

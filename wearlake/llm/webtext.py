@@ -21,6 +21,8 @@ HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|disp
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
+#: Elements of running text, which are only part of an article.
+TEXTUAL = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ul", "ol", "dl", "dt", "dd", "pre", "blockquote", "figure", "figcaption"}
 #: Elements and names of elements that never hold the article.
 OUTSIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head", "object", "canvas"}
 OUTSIDE_NAMES = {
@@ -38,13 +40,13 @@ THRESHOLD = 0.1
 
 
 def _blocks(page: str) -> list[tuple[str, tuple[int, ...], str]]:
-    """(tag path, ids of the open elements, text) of each block outside menus and the like."""
+    """(tag path, ids of the open containers, text) of each block outside menus and the like."""
     opened: list[tuple[str, str, int, bool]] = []  # tag, label, id, outside the article
     blocks, words, count, at = [], [], 0, 0
 
     def flush() -> None:
         if words and (text := " ".join("".join(words).split())):
-            blocks.append(("/".join(x[1] for x in opened if x[0] not in INLINE), tuple(x[2] for x in opened), text))
+            blocks.append(("/".join(x[1] for x in opened if x[0] not in INLINE), tuple(x[2] for x in opened if x[0] not in INLINE and x[0] not in TEXTUAL), text))
         words.clear()
 
     def say(raw: str) -> None:
@@ -92,8 +94,8 @@ def main_text(page: str | None) -> str:
 
     Each tag path has a mean text length and a mean number of punctuation marks; both are
     smoothed over neighbouring paths in page order and multiplied. Paths above a share of the
-    strongest are content. The innermost element that holds nearly all content, or the article
-    or main element around it, is the article, and all of its blocks stay."""
+    strongest are content. The innermost article or main element that holds nearly all content is
+    the article; without one, it is the innermost container of all content. All of its blocks stay."""
     blocks = _blocks(page or "")
     if not blocks:
         return ""
@@ -115,9 +117,10 @@ def main_text(page: str | None) -> str:
             held[element] += size[i]
     total = size[content].sum()
     strongest = max(content, key=lambda i: size[i])
-    around = [e for e in blocks[strongest][1] if held[e] >= 0.8 * total]
-    articles = [e for e in around if e < 0]
-    root = articles[-1] if articles else around[-1] if around else None
+    articles = [e for e in blocks[strongest][1] if e < 0 and held[e] >= 0.8 * total]
+    shared = set(blocks[strongest][1]).intersection(*(blocks[i][1] for i in content))
+    around = articles or [e for e in blocks[strongest][1] if e in shared]
+    root = around[-1] if around else None
     return "\n".join(t for _, inside, t in blocks if root is None or root in inside)
 
 
