@@ -182,6 +182,15 @@ def test_secrets_match_python_spans(spark):
         assert spans == ",".join(f"{k}:{a}:{b}" for a, k, b in sorted(base))
 
 
+def test_secrets_beside_endpoints(spark):
+    # Made-up credentials and addresses, none of which was ever in use.
+    code, address = "aB3" * 8, "https://api.example.com/" + "x" * 300
+    texts = [f"{address} {code}", f"{code} {address}", f"{address}{' ' * 201}{code}"]
+    got = {r.doc_id: r.s for r in secrets.find_secrets(docs(spark, enumerate(texts))).select("doc_id", secrets.listed(F.col("secrets")).alias("s")).collect()}
+    end = len(address)
+    assert got == {0: f"endpoint:0:{end},code:{end + 1}:{end + 25}", 1: f"code:0:24,endpoint:25:{end + 25}", 2: ""}
+
+
 def test_later_passages_go_and_the_first_stays(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\na\nb\nc\nd\ny"), (3, "r\nr\nr\nr\nr"), (4, "\n\n\n\n"), (5, "b\nc"), (6, None)]
     got = {r.doc_id: (r.text, r.lines_removed) for r in lines.drop_repeated_windows(docs(spark, rows)).collect()}

@@ -55,9 +55,10 @@ def find_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", reach:
     """Adds `secrets`: an array of (start, kind, stop), kinds numbered as in KINDS.
 
     Assignments, access ids and long hex runs are always reported. An account name, a mixed
-    code or an endpoint is weak: it is reported only if parts of a complementary role begin
-    within `reach` characters of it, found by an interval join on blocks of that length inside
-    each document. A code needs an identifier; an identifier or an endpoint needs a secret.
+    code or an endpoint is weak: it is reported only beside a part of a complementary role, with
+    at most `reach` characters between the end of one and the start of the other, found by an
+    interval join on blocks of that length inside each document. A code needs an identifier or an
+    endpoint; an identifier or an endpoint needs a secret.
     Weak parts inside a certain one are left out.
 
     A NULL or empty text has an empty array. Rows alike in key and text count as one document;
@@ -75,14 +76,13 @@ def find_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", reach:
     parts = (rows.withColumn("weak", weak).where(F.size("weak") > 0)
              .select("id", F.explode(F.concat("certain", F.filter("weak", lambda w: ~F.exists(
                  F.col("certain"), lambda c: (c["start"] < w["stop"]) & (w["start"] < c["stop"]))))).alias("p"))
-             .distinct().select("id", "p", F.get(names, F.col("p.kind")).alias("role"), F.col("p.start").alias("at")))
-    near = parts.select("id", F.col("role").alias("other"), F.col("at").alias("there"),
-                        F.explode(F.array(*[F.floor(F.col("at") / reach) + d for d in (-1, 0, 1)])).alias("block")
-                        ).distinct()
-    helps = (((F.col("role") == "secret") & (F.col("other") == "identifier"))
-             | ((F.col("role") != "secret") & (F.col("other") == "secret")))
-    linked = (parts.where(F.col("p.kind") >= len(ROLES)).withColumn("block", F.floor(F.col("at") / reach))
-              .join(near, ["id", "block"]).where(helps & (F.abs(F.col("at") - F.col("there")) <= reach))
+             .distinct().select("id", "p", (F.get(names, F.col("p.kind")) == "secret").alias("secret")))
+    earlier = parts.select("id", F.col("p").alias("before"), F.col("secret").alias("known"), F.explode(F.sequence(
+        F.floor(F.col("p.start") / reach), F.floor((F.col("p.stop") + reach) / reach))).alias("block"))
+    gap = F.col("p.start") - F.col("before.stop")
+    linked = (parts.withColumn("block", F.floor(F.col("p.start") / reach)).join(earlier, ["id", "block"])
+              .where((F.col("secret") != F.col("known")) & (F.col("p.start") >= F.col("before.start")) & (gap <= reach))
+              .select("id", F.explode(F.array("before", "p")).alias("p")).where(F.col("p.kind") >= len(ROLES))
               .groupBy("id").agg(F.collect_set("p").alias("linked")))
 
     every = F.array_sort(F.concat("certain", F.coalesce("linked", F.array().cast(f"array<{SPAN}>"))))
