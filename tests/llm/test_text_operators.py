@@ -85,6 +85,15 @@ def test_urls_rules_and_templates(spark):
     assert {(r.template, r.rejected) for r in judged} == {("/spam/*", True), ("/news/*", False), ("", False)}
 
 
+def test_url_sections_of_large_hosts_and_deep_paths(spark):
+    pages = [(f"http://h.org/{a}{b}/{i}", True if a + b in ("es", "fr") else None) for a in "abcdefg" for b in "oprstuvwxy" for i in range(20)]
+    deep = "http://d.org" + "/a" * 8
+    pages += [(f"{deep}/{kind}/{i}", None if i % 2 else kind == "spam") for kind in ("spam", "news") for i in range(80)]
+    pages += [("http://d.org" + "/b" * 300, None)]
+    judged = urls.judge_templates(spark.createDataFrame(pages, "url string, blocked boolean")).where("rejected").collect()
+    assert {r.template for r in judged} == {"/es/*", "/fr/*", "/a" * 8 + "/spam/*"}
+
+
 def test_bpe_round_trip_equals_reference_encoder(spark, ranks):
     rng = random.Random(3)
     texts = ["".join(rng.choice("ab 'sßé\n\t漢🙂12,.!") for _ in range(rng.randrange(80))) for _ in range(200)] + ["a" * 3000, "a  b ", "\n  x"]

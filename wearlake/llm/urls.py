@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from wearlake.llm.staging import save
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 6
-SHARE = 0.02
 PRIOR_WEIGHT = 5.0
 LEAST_PURITY = 0.8
 #: Standard errors within which the shares of two branches count as alike.
@@ -32,30 +30,30 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.coalesce(F.lit(None).cast("string"), *[F.when(fits(r), F.lit(r)) for r in ordered])
 
 
-def _templates(shapes: DataFrame, depth: int, share: float) -> DataFrame:
-    """Adds `template` to rows of (host, segments, n): the path with variable segments as *.
+def _templates(shapes: DataFrame) -> DataFrame:
+    """Adds `template` to rows of (host, segments, paths): the path with variable segments as *.
 
-    Walks the tree level by level. A segment stays if it holds at least `share` of the URLs that
-    reach its parent, and more than one; segments below `depth` become one **."""
-    deepest = shapes.agg(F.max(F.size("segments"))).first()[0] or 0
-    at = shapes.withColumn("template", F.lit(""))
-    for level in range(min(depth, deepest)):
+    Walks the tree level by level. A segment stays if several different paths lead through it,
+    however large the host is. The walk ends where no two paths share a branch any more, so a
+    few very long paths don't prolong it."""
+    at, level = shapes.withColumn("template", F.lit("")), 0
+    branch = ["host", "template"]
+    while not (at.where(F.size("segments") > level).groupBy(branch).agg(F.sum("paths").alias("here"))
+               .where("here > 1").isEmpty()):
         at = at.withColumn("segment", F.get("segments", F.lit(level)))
-        counts = at.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("n").alias("here"))
-        parents = counts.groupBy("host", "template").agg(F.sum("here").alias("all"))
-        common = (counts.join(parents, ["host", "template"]).where((F.col("here") >= share * F.col("all")) & (F.col("here") > 1))
-                  .select("host", "template", "segment", F.lit(True).alias("common")))
+        common = (at.where("segment is not null").groupBy(*branch, "segment").agg(F.sum("paths").alias("here"))
+                  .where("here > 1").select(*branch, "segment", F.lit(True).alias("common")))
         step = F.concat("template", F.lit("/"), F.when(F.col("common"), F.col("segment")).otherwise("*"))
-        at = save(at.join(common, ["host", "template", "segment"], "left").select(
+        at = save(at.join(common, [*branch, "segment"], "left").select(
             *shapes.columns, F.when(F.col("segment").isNull(), F.col("template")).otherwise(step).alias("template")),
             "url-templates")
-    deeper = F.when(F.size("segments") > depth, "/**").otherwise("")
-    return at.withColumn("template", F.concat("template", deeper))
+        level += 1
+    left = F.greatest(F.size("segments") - level, F.lit(0))
+    return at.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), left)))
 
 
-def judge_templates(df: DataFrame, url: str = "url", blocked: str = "blocked", depth: int = DEPTH,
-                    share: float = SHARE, prior_weight: float = PRIOR_WEIGHT,
-                    least_purity: float = LEAST_PURITY) -> DataFrame:
+def judge_templates(df: DataFrame, url: str = "url", blocked: str = "blocked",
+                    prior_weight: float = PRIOR_WEIGHT, least_purity: float = LEAST_PURITY) -> DataFrame:
     """Adds `host`, `path`, `template`, `purity` and `rejected` from URLs of which some are labelled.
 
     `blocked` is a boolean column, NULL for unlabelled URLs. Each host's paths form a tree of
@@ -75,8 +73,8 @@ def judge_templates(df: DataFrame, url: str = "url", blocked: str = "blocked", d
     pages = (df.select(F.struct(*kept).alias("row"), host.alias("host"), path.alias("path"),
                        F.col(blocked).cast("int").alias("label")).withColumn("segments", segments))
     shapes = pages.groupBy("host", "segments").agg(
-        F.count("*").alias("n"), F.count("label").alias("seen"), F.coalesce(F.sum("label"), F.lit(0)).alias("bad"))
-    shapes = _templates(save(shapes, "url-shapes"), depth, share).withColumn("length", F.size("segments"))
+        F.count_distinct("path").alias("paths"), F.count("label").alias("seen"), F.coalesce(F.sum("label"), F.lit(0)).alias("bad"))
+    shapes = _templates(save(shapes, "url-shapes")).withColumn("length", F.size("segments"))
 
     branches = shapes.groupBy("host", "length", "template").agg(F.sum("seen").alias("n"), F.sum("bad").alias("k"))
     beside = branches.groupBy("host", "length").agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
