@@ -300,6 +300,15 @@ def test_daily_runs_ingest_each_response_once(spark, sf001):
     assert wh.read_raw(spark).count() == points
 
 
+def test_daily_run_takes_responses_that_land_late(spark, sf001):
+    responses = read_parquet(spark, f"{sf001}/dataset_responses.parquet", schemas.DATASET_RESPONSES)
+    wh = Warehouse(tempfile.mkdtemp(prefix="wearlake-late-"))
+    last = responses.selectExpr("date_format(max(fetched_at) + interval 1 day, 'yyyy-MM-dd') d").first().d
+    for landed in (responses.where("response_id % 3 > 0"), responses):
+        rf.daily_run(spark, wh, landed, "2026-02-09", last)
+    assert wh.read_raw(spark).count() == responses.selectExpr("explode(point) p").count()
+
+
 def test_sweep_of_chosen_metrics_leaves_others(spark):
     folder = write_raw_folder(spark, EDGE_ROWS)
     wh = Warehouse(tempfile.mkdtemp(prefix="wearlake-sweep-"), (f"{folder}/fitness_raw.parquet",))

@@ -66,7 +66,7 @@ class Warehouse:
 
     @property
     def ingested(self) -> str:
-        return self.path("ingested_responses")
+        return self.path("ingested_response_keys")
 
     @property
     def quarantine(self) -> str:

@@ -25,6 +25,8 @@ from wearlake.sources.tables import path_exists
 from wearlake.sources import schemas, sinks
 
 STAGED_CLUSTER = ("data_type", "subject_id", "start_time")
+#: Columns that tell responses apart, also those without an id.
+RESPONSE_KEY = ("response_id", "subject_id", "data_type", "data_source_id", "dataset_id", "fetched_at")
 
 
 def restage(spark: SparkSession, wh: Warehouse, window: Window,
@@ -263,22 +265,19 @@ def daily_run(spark: SparkSession, wh: Warehouse, responses: DataFrame, day,
     both for the listed metrics only when given.
 
     Unless `since` says otherwise, responses that earlier runs ingested are left
-    out: the warehouse keeps, per metric, the time up to which they were taken."""
+    out: the warehouse keeps the identity of each, so one that lands late is still taken."""
     until = as_utc(run_time)
+    responses = responses.where(F.col("fetched_at") < F.lit(until))
     if data_types is not None:
         responses = responses.where(F.col("data_type").isin(list(data_types)))
-    if since is None and path_exists(spark, wh.ingested):
-        taken = spark.read.parquet(wh.ingested).groupBy("metric").agg(F.max("until").alias("taken"))
-        every = taken.where("metric = '*'").select(F.col("taken").alias("all_taken"))
-        responses = (responses.join(taken, F.col("data_type") == F.col("metric"), "left")
-                     .join(every, how="left")
-                     .where(F.coalesce(F.col("fetched_at") >= F.greatest("taken", "all_taken"), F.lit(True)))
-                     .drop("metric", "taken", "all_taken"))
-    ingest_responses(spark, wh, responses, until, since, until=until)
-    marks = [(m, until) for m in (["*"] if data_types is None else data_types)]
-    if marks:
-        (spark.createDataFrame(marks, "metric string, until timestamp").coalesce(1)
-         .write.mode("append").parquet(wh.ingested))
+    if since is not None:
+        responses = responses.where(F.col("fetched_at") >= F.lit(as_utc(since)))
+    elif path_exists(spark, wh.ingested):
+        taken = spark.read.parquet(wh.ingested)
+        same = [responses[c].eqNullSafe(taken[c]) for c in RESPONSE_KEY]
+        responses = responses.join(taken, same, "left_anti")
+    ingest_responses(spark, wh, responses, until)
+    responses.select(*RESPONSE_KEY).write.mode("append").parquet(wh.ingested)
     d = as_utc(day)
     window = Window.of(d, d + dt.timedelta(days=1))
     refresh(spark, wh, window, data_types, run_label=f"daily {window.start.date().isoformat()}")
