@@ -31,8 +31,10 @@ def keep_one(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Ids may be NULL or repeated, so each row gets a key of its own, written down to stay the same.
+    rows = save(docs.select("text", F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
+    found = leaks.find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="key")
+    return rows.join(found.select("key").distinct(), "key", "left_anti").select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

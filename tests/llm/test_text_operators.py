@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from wearlake.llm import bpe, graph, hamming, leaks, lines, overlap, quality, secrets, sharding, urls, webtext
 
 DOCS = "doc_id long, text string, source string, row string"
@@ -134,6 +135,14 @@ def test_leaks_paraphrased_among_other_words(spark):
     assert [(r.doc_id, r.item_id, r.share) for r in found] == [(0, 0, 0.6)]
 
 
+def test_leaking_documents_without_an_id_go(spark, tmp_path):
+    rng = random.Random(8)
+    item, other = (" ".join(words(rng, 30)) for _ in range(2))
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_leaks(spark, docs(spark, [(None, item), (None, other), (1, item), (1, other)]), str(tmp_path))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, other), (1, other)]
+
+
 def test_shards_match_the_mixture(spark):
     rows = docs(spark, [(i, "t") for i in range(301)]).withColumn("source", F.when(F.col("doc_id") % 3 > 0, "hot"))
     got = sharding.interleave(rows, 4).collect()
