@@ -21,6 +21,8 @@ PASSAGE, HALF = 32, 16
 LATENT, SPARE = 240, 16
 #: Passages or windows handled at once, which bounds memory for texts of any length.
 STRETCH = 4096
+#: Rows of a partial sum that travel together.
+ROWS = 16
 CANDIDATE, LEAK, LEAK_WITH_ANSWER = 0.2, 0.6, 0.5
 
 
@@ -100,10 +102,10 @@ class Index:
             at = (lo + at - (last - blocks)[doc]) * HALF
             for doc, i, at in self._full_enough(words, np.cumsum(size) - size, size, doc, item, at):
                 item = self.items[i]
-                region = texts[doc][max(0, at - len(item) // 2):at + 2 * HALF + len(item)].tolist()
-                share = common_subsequence(item, region) / len(item)
+                region = texts[doc][max(0, at - len(item) // 2):at + 2 * HALF + len(item)]
+                share = common_subsequence(item, region[self.holds[region, i]].tolist()) / len(item)
                 answer = self.answers[i]
-                least = LEAK_WITH_ANSWER if answer and answer <= set(region) else LEAK
+                least = LEAK_WITH_ANSWER if answer and answer <= set(region.tolist()) else LEAK
                 if share >= least and share > best.get((doc, i), (0, 0))[0]:
                     best[doc, i] = share, at
         for (doc, i), (share, at) in best.items():
@@ -160,8 +162,8 @@ def _summed(rows: DataFrame) -> dict[int, np.ndarray]:
     return {r.id: np.frombuffer(bytes(r.v), np.float64) for r in sums}
 
 
-def _gathered(coded: DataFrame, add) -> dict[int, np.ndarray]:
-    """Sums over all passages. add(passage, words) returns ids and their vectors for some passages."""
+def _gathered(coded: DataFrame, add) -> Iterator[tuple[slice, np.ndarray]]:
+    """Sums over all passages, some rows at a time. add(passage, words) returns the array for some passages."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -177,9 +179,10 @@ def _gathered(coded: DataFrame, add) -> dict[int, np.ndarray]:
                         part = add(passage[own] - cut, words[own])
                         held = part if held is None else held + part
         if held is not None:
-            ids = np.flatnonzero(held.any(axis=1))
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array([held[i].tobytes() for i in ids], pa.binary())], ["id", "v"])
-    return _summed(coded.select("terms").mapInArrow(run, "id long, v binary"))
+            ids = [i for i in range(0, len(held), ROWS) if held[i:i + ROWS].any()]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([held[i:i + ROWS].tobytes() for i in ids], pa.binary())], ["id", "v"])
+    for i, v in _summed(coded.select("terms").mapInArrow(run, "id long, v binary")).items():
+        yield slice(i, i + ROWS), v
 
 
 def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
@@ -192,8 +195,8 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
         return np.append(seen, passage[-1] + 1)[:, None]
 
     seen = np.zeros(count + 1)
-    for i, v in _gathered(_distinct_passages(coded), frequency).items():
-        seen[i] = v[0]
+    for rows, v in _gathered(_distinct_passages(coded), frequency):
+        seen[rows] = v
     # The items count as passages too, so that every item has a place in the space.
     passages = seen[-1] + len(index.items)
     seen = seen[:-1] + np.bincount(np.concatenate([np.unique(i) for i in index.items]), minlength=count)
@@ -223,8 +226,8 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
     own = np.repeat(np.arange(len(index.items)), [len(i) for i in index.items]), np.concatenate(index.items)
     heavy = max(1.0, passages / len(index.items))
     reach = heavy * spread(*own)
-    for i, v in _gathered(coded, spread).items():
-        reach[i] += v
+    for rows, v in _gathered(coded, spread):
+        reach[rows] += v.reshape(-1, reach.shape[1])
     basis, _ = np.linalg.qr(reach * index.weight[:, None])
     loaded = (basis * index.weight[:, None]).astype(np.float32)
 
@@ -233,8 +236,8 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
         return (sums.T @ sums).astype(float)
 
     gram = heavy * square(*own)
-    for i, v in _gathered(coded, square).items():
-        gram[i] += v
+    for rows, v in _gathered(coded, square):
+        gram[rows] += v.reshape(-1, gram.shape[1])
     _, turn = np.linalg.eigh(gram)
     index.axes = np.ascontiguousarray(loaded @ turn[:, -LATENT:]).astype(np.float32)
     rows = [index.axes[i].sum(0) / max(np.linalg.norm(index.weight[i]), 1e-9) for i in index.items]
