@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlake.llm import bpe, hamming, leaks, lines, overlap, quality, secrets, sharding, urls, webtext
+from wearlake.llm import bpe, hamming, leaks, lines, overlap, quality, resampling, secrets, sharding, urls, webtext
 
 SHARDS = 8
 KEEP_QUALITY = 0.3
@@ -112,3 +112,9 @@ def find_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it was found."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return leaks.find_leaks(docs, _table(spark, data_dir, "benchmark"))
+
+
+def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts; a quarter of those long enough is drawn by it."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return resampling.resample(docs, _table(spark, data_dir, "benchmark"), percent=25)
