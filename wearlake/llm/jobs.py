@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlake.llm import bpe, hamming, leaks, lines, overlap, quality, resampling, secrets, sharding, urls, webtext
+from wearlake.llm import bpe, hamming, leaks, lines, overlap, quality, resampling, scoring, secrets, sharding, urls, webtext
 
 SHARDS = 8
 KEEP_QUALITY = 0.3
@@ -118,3 +118,10 @@ def resample_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its likeness to the benchmark texts; a quarter of those long enough is drawn by it."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return resampling.resample(docs, _table(spark, data_dir, "benchmark"), percent=25)
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model learnt from nine tenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"), (~held_out).alias("train"))
+    return scoring.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
