@@ -14,17 +14,19 @@ from wearlake.operators.staging import stage
 from wearlake.plans import refresh as rf
 from wearlake.plans.jobs import warehouse
 from wearlake.plans.layout import Warehouse
-from wearlake.plans.replay import ordered_runs, replay_runs
+from wearlake.plans.replay import Run, coverage, ordered_runs, replay_runs, with_known_by
 from wearlake.sources import schemas
 from wearlake.sources.tables import read_parquet, read_raw, read_runs
+from wearlake.sources.versions import current
 
 
-def partition_files(path):
+def partition_files(spark, path):
+    """Files in use for each day."""
     out = {}
-    for part in sorted(os.listdir(path)):
-        if part.startswith("start_date="):
-            d = os.path.join(path, part)
-            out[part] = sorted((f, os.path.getmtime(os.path.join(d, f))) for f in os.listdir(d))
+    for day, slots in current(spark, path).items():
+        for slot in slots:
+            d = os.path.join(path.removeprefix("file:"), f"slot={slot}", f"start_date={day}")
+            out.setdefault(f"start_date={day}", []).extend(sorted((slot, f, os.path.getmtime(os.path.join(d, f))) for f in os.listdir(d)))
     return out
 
 
@@ -49,18 +51,18 @@ def test_emptied_partition_is_dropped(spark, sf001):
     wh = warehouse(spark, sf001, "emptied")
     w = Window.of("2026-03-01", "2026-03-03")
     rf.restage(spark, wh, w)
-    assert "start_date=2026-03-01" in partition_files(wh.staged)
+    assert "start_date=2026-03-01" in partition_files(spark, wh.staged)
     rf.restage(spark, wh, w, as_of=as_utc("2000-01-01"))
-    assert partition_files(wh.staged) == {}
+    assert partition_files(spark, wh.staged) == {}
     assert wh.read_staged(spark).count() == 0
 
 
 def test_sub_day_refresh_rewrites_only_its_partition(spark, sf001):
     wh = warehouse(spark, sf001, "subday")
     rf.restage(spark, wh, Window.of("2026-02-09", "2026-02-12"), as_of=as_utc("2026-02-13T12:00:00"))
-    before = partition_files(wh.staged)
+    before = partition_files(spark, wh.staged)
     rf.restage(spark, wh, Window.of("2026-02-10T08:15:00", "2026-02-10T10:00:00"))
-    after = partition_files(wh.staged)
+    after = partition_files(spark, wh.staged)
     for part in ("start_date=2026-02-09", "start_date=2026-02-11"):
         assert after[part] == before[part]
     staged = wh.read_staged(spark)
@@ -129,26 +131,21 @@ def test_replay_matches_run_by_run_application(spark, request, scale):
     assert replayed(spark, wh) == expected
 
 
-def test_replay_joins_by_shuffle_beyond_the_broadcast_bound(spark, sf001):
-    wh = warehouse(spark, sf001, "replay-shuffle")
-    replay_runs(spark, wh, read_runs(spark, sf001), batch_size=40, broadcast_rows=0)
-    assert replayed(spark, wh) == brute_force_replay(spark, sf001)
-
-
-def test_replay_coverage_days_equal_window_days(spark):
-    from wearlake.plans.replay import Run, _coverage, coverage_rows
+def test_ranges_hold_the_last_covering_run(spark):
     t = dt.datetime.fromisoformat
-    windows = [("2026-03-01T10:00:00", "2026-03-03T00:00:00"),
-               ("2026-03-01T00:00:00", "2026-03-01T00:00:00"),
-               ("2026-03-02T00:00:00", "2026-03-01T00:00:00"),
-               ("2026-03-01T23:59:59", "2026-03-02T00:00:00.000001"),
-               ("2025-12-31T00:00:00", "2026-01-02T00:00:00")]
-    batch = [Run(i, i, t("2026-03-05T00:00:00"), t(a), t(b), False, ["steps", "sleep"])
-             for i, (a, b) in enumerate(windows)]
-    got = sorted((r.seq, r.data_type, r.day) for r in _coverage(spark, batch).collect())
-    expected = sorted((r.seq, m, d) for r in batch for m in r.metrics for d in r.window.days())
-    assert got == expected
-    assert coverage_rows(batch) == len(expected)
+    windows = [("2026-03-01T10:00:00", "2026-03-03T00:00:00", "steps sleep"), ("2026-03-01T00:00:00", "2026-03-01T00:00:00", "steps"),
+               ("2026-03-02T00:00:00", "2026-03-01T00:00:00", "steps"), ("2026-03-01T23:59:59", "2026-03-02T00:00:00.000001", "steps"),
+               ("2025-12-31T00:00:00", "2026-01-02T00:00:00", "sleep"), ("2026-02-28T00:00:00", "2026-03-05T00:00:00", ""),
+               ("2026-03-02T06:00:00", "2026-03-02T09:00:00", "steps sleep"), ("2026-03-02T09:00:00", "2026-03-02T10:00:00", "sleep")]
+    runs = [Run(i, i, t("2026-03-05T00:00:00") + dt.timedelta(hours=i), t(a), t(b), False, m.split()) for i, (a, b, m) in enumerate(windows)]
+    cover = coverage(spark, runs)
+    edges = sorted({e + dt.timedelta(microseconds=d) for r in runs for e in r.window for d in (-1, 0, 1)})
+    rows = spark.createDataFrame([(1, m, None, e, None, e) for m in ("steps", "sleep", "other") for e in edges], schemas.RAW)
+    got = {(r.data_type, r.start_time.replace(tzinfo=dt.timezone.utc)): r.known_by for r in with_known_by(rows, cover).collect()}
+    assert len(got) == 3 * len(edges) == with_known_by(rows, cover).count()
+    for (metric, at), known in got.items():
+        last = [r.requested_at.replace(tzinfo=None) for r in runs if metric in r.metrics and r.window.start <= at < r.window.end][-1:]
+        assert known == (last[0] if last else None)
 
 
 def test_replay_resumes_after_a_stop(spark, sf001):
@@ -189,7 +186,7 @@ def test_replacing_into_a_table_without_partitions(spark, sf001):
                                 sinks.layer_schema(schemas.DAILY, "date"))
     assert sinks.replace_partitions(spark, path, row, schemas.DAILY, "date", days, None) == days[:1]
     assert sinks.replace_partitions(spark, path, empty, schemas.DAILY, "date", days, None) == days
-    assert sinks.read_layer(spark, path, schemas.DAILY, "date").count() == 0
+    assert sinks.read_current(spark, path, schemas.DAILY, "date").count() == 0
 
 
 def test_appended_late_extraction_is_swept_in(spark):
@@ -246,7 +243,8 @@ def test_imported_raw_log_refreshes_like_the_original(spark, odd):
     rf.restage(spark, wh, w)
     assert_same_rows(wh.read_staged(spark).collect(), stage(read_raw(spark, odd), w).collect(), "imported")
     plan = wh.read_raw(spark, w.days())._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [start_date#" in plan and "IN (2026-02-10,2026-02-11,2026-02-12)" in plan
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "start_date#" in filters and "IN (2026-02-10,2026-02-11,2026-02-12)" in filters
 
 
 def test_restaging_touched_groups_equals_restaging_whole_days(spark, odd):

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -31,6 +31,18 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(_floor_div(F.unix_micros(_col(ts)), MICROS_PER_DAY).cast("int"))
 
 
+def zone_names(spark: SparkSession) -> list[str]:
+    """Names such as Europe/Berlin from the time zone database that Spark converts with."""
+    names = spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()
+    # SystemV names are not in the public database; some Java versions add them.
+    return sorted(n for n in names if "/" in n and not n.startswith("SystemV/"))
+
+
+def local_date(ts: Column | str, zone: Column) -> Column:
+    """Calendar day of a timestamp in a named zone, daylight saving included."""
+    return utc_date(F.from_utc_timestamp(_col(ts), zone))
+
+
 def utc_midnight(day: Column | str) -> Column:
     """Midnight UTC at the start of a date, as a timestamp."""
     return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(MICROS_PER_DAY))

@@ -14,7 +14,7 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -143,34 +143,68 @@ def sleep_total_reconcile(daily: DataFrame, stage_hours: DataFrame) -> DataFrame
                     agree.alias("matches")))
 
 
-HOUR_MICROS = 3_600_000_000
+#: Spans up to this length meet one or two buckets of it; each next width is GROWTH times as long.
+SPAN_MICROS = 2 * 3_600_000_000
+GROWTH = 16
+WIDTHS = 8
+
+
+def spans_at(points: DataFrame, spans: DataFrame) -> DataFrame:
+    """Pairs each point with the spans of the same person that hold it, start <= at < end.
+
+    Points have subject_id and `at`, spans subject_id, `span_start` and `span_end`; both keep their other
+    columns. The range join is an equi-join on person and time bucket. A span goes to the one or two
+    buckets it meets among those at least as wide as itself, so one with a wrong end centuries ahead costs
+    no more than any other. Points look in one bucket for each width in use, which is counted first."""
+    at = F.unix_micros("at")
+    start, last = F.unix_micros("span_start"), F.unix_micros("span_end") - 1
+    longer = [(last - start >= F.lit(SPAN_MICROS * GROWTH ** k)).cast("int") for k in range(WIDTHS - 1)]
+    sized = spans.where(F.col("span_end") > F.col("span_start")).withColumn("width", sum(longer, F.lit(0)))
+    used = [r.width for r in sized.select("width").distinct().collect()]  # WIDTHS at most
+
+    def bucket(time: Column, width: int) -> Column:
+        return F.call_function("div", time, F.lit(SPAN_MICROS * GROWTH ** width))
+
+    met = F.coalesce(*[F.when(F.col("width") == w, F.sequence(bucket(start, w), bucket(last, w))) for w in range(WIDTHS)])
+    places = F.array(*[F.struct(F.lit(w).alias("width"), bucket(at, w).alias("bucket")) for w in used or [0]])
+    looking = points.select("*", F.inline(places))
+    held = looking.join(sized.withColumn("bucket", F.explode(met)), ["subject_id", "width", "bucket"])
+    return held.where((F.col("span_start") <= F.col("at")) & (F.col("at") < F.col("span_end"))).drop("width", "bucket")
 
 
 def heart_rate_by_stage(staged: DataFrame) -> DataFrame:
     """Heart-rate samples per sleep stage: count and mean bpm.
 
-    A sample belongs to every segment with start <= t < end. The range join is
-    made an equi-join on (subject, hour): each segment is expanded to the UTC
-    hours it covers, so segments crossing midnight match, a person's samples
-    spread over many join keys, and no sample is compared with segments of
-    other hours."""
-    hour = lambda c: F.call_function("div", F.unix_micros(c), F.lit(HOUR_MICROS))
-    segments = (staged.where((F.col("data_type") == F.lit(SLEEP)) & F.col("end_time").isNotNull()
-                             & (F.col("end_time") > F.col("start_time")))
-                .select("subject_id", "sleep_stage",
-                        F.col("start_time").alias("seg_start"), F.col("end_time").alias("seg_end"))
-                .withColumn("hour", F.explode(F.sequence(
-                    hour(F.col("seg_start")),
-                    hour(F.col("seg_end") - F.expr("INTERVAL 1 MICROSECOND"))))))
+    A sample belongs to every segment with start <= t < end."""
+    segments = (staged.where(F.col("data_type") == F.lit(SLEEP))
+                .select("subject_id", "sleep_stage", F.col("start_time").alias("span_start"), F.col("end_time").alias("span_end")))
     samples = (staged.where(F.col("data_type") == F.lit(HEART_RATE))
-               .select("subject_id", F.col("start_time").alias("t"), "value",
-                       hour(F.col("start_time")).alias("hour")))
-    matched = samples.join(segments, ["subject_id", "hour"]).where(
-        (F.col("seg_start") <= F.col("t")) & (F.col("t") < F.col("seg_end")))
-    return (matched.groupBy("subject_id", "sleep_stage")
+               .select("subject_id", F.col("start_time").alias("at"), "value"))
+    return (spans_at(samples, segments).groupBy("subject_id", "sleep_stage")
             .agg(F.count(F.lit(1)).alias("sample_count"), F.avg("value").alias("mean_bpm")))
 
 
+def nightly_recovery(staged: DataFrame, nights: DataFrame) -> DataFrame:
+    """Each night's sleep beside the heart rate during it and the steps of the 24 hours before.
+
+    `nights` are sleep sessions. They start more than an hour apart and do not overlap, so a
+    sample lies in one night and a step row before a few dozen at most."""
+    night = nights.select("subject_id", F.col("session_start").alias("night_start"), F.col("session_end").alias("night_end"),
+                          "asleep_hours")
+    samples = (staged.where((F.col("data_type") == F.lit(HEART_RATE)) & (F.col("value") > 0))
+               .select("subject_id", F.col("start_time").alias("at"), "value"))
+    during = night.select("subject_id", "night_start", F.col("night_start").alias("span_start"), F.col("night_end").alias("span_end"))
+    heart = (spans_at(samples, during).groupBy("subject_id", "night_start")
+             .agg(F.min("value").alias("lowest_bpm"), F.avg("value").alias("mean_bpm")))
+    steps = (staged.where(F.col("data_type") == F.lit(STEPS))
+             .select("subject_id", F.col("start_time").alias("at"), "value"))
+    day_before = night.select("subject_id", "night_start", (F.col("night_start") - F.expr("INTERVAL 24 HOURS")).alias("span_start"),
+                              F.col("night_start").alias("span_end"))
+    walked = spans_at(steps, day_before).groupBy("subject_id", "night_start").agg(F.sum("value").alias("steps_before"))
+    return (night.join(heart, ["subject_id", "night_start"], "left").join(walked, ["subject_id", "night_start"], "left")
+            .select("subject_id", "night_start", "night_end", "asleep_hours", "lowest_bpm", "mean_bpm", "steps_before"))
+
+
 def _day_offsets(per_day: DataFrame, value: str, combine) -> DataFrame:
     """Per person and day, `combine` of `value` over the person's earlier days.
 

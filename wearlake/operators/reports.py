@@ -12,29 +12,30 @@ staged rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearlake.functions.measures import SLEEP, metric_value
-from wearlake.functions.time import utc_date, week_start
+from wearlake.functions.time import local_date, utc_date, week_start, zone_names
 
 
-def day_partials(staged: DataFrame) -> DataFrame:
-    """Per subject, UTC day and metric: value sum and count, hour sum and row count."""
+def day_partials(staged: DataFrame, date: Column | None = None) -> DataFrame:
+    """Per subject, day (UTC unless `date` says otherwise) and metric: value sum and count, hour sum and row count."""
     return (staged
-            .groupBy("subject_id", utc_date("start_time").alias("date"), "data_type")
+            .groupBy("subject_id", (utc_date("start_time") if date is None else date).alias("date"), "data_type")
             .agg(F.sum("value").alias("value_sum"),
                  F.count("value").alias("value_count"),
                  F.sum("duration_hours").alias("hours_sum"),
                  F.count(F.lit(1)).alias("rows")))
 
 
-def daily_from_partials(partials: DataFrame) -> DataFrame:
+def _day_value() -> Column:
     mean = F.try_divide(F.col("value_sum"), F.col("value_count").cast("double"))
-    return partials.select(
-        "subject_id", "date", "data_type",
-        metric_value("data_type", mean, F.col("value_sum"), F.col("hours_sum"))
-        .alias("metric_value"))
+    return metric_value("data_type", mean, F.col("value_sum"), F.col("hours_sum"))
+
+
+def daily_from_partials(partials: DataFrame) -> DataFrame:
+    return partials.select("subject_id", "date", "data_type", _day_value().alias("metric_value"))
 
 
 def weekly_from_partials(partials: DataFrame) -> DataFrame:
@@ -56,6 +57,34 @@ def daily_metrics(staged: DataFrame) -> DataFrame:
     return daily_from_partials(day_partials(staged))
 
 
+def local_daily_metrics(staged: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Daily report by each person's own calendar day.
+
+    The zone is the person's `time_zone` if the time zone database has exactly that name, with a
+    slash in it; all others count as UTC: missing and misspelt ones, abbreviations, offsets and
+    people who are not listed."""
+    known = F.col("time_zone").isin(zone_names(staged.sparkSession))
+    zones = subjects.where(known).select("subject_id", "time_zone")
+    rows = staged.join(zones, "subject_id", "left")
+    return daily_from_partials(day_partials(rows, local_date("start_time", F.coalesce("time_zone", F.lit("UTC")))))
+
+
+def period_metrics(day_sums: DataFrame) -> DataFrame:
+    """Monthly and yearly report from the sums per person, day and metric.
+
+    Per period: days with data, the metric over all of them (heart rate the mean of all samples,
+    sleep hours a day, else the total), and its least and greatest value of a single day."""
+    rows = day_sums.withColumn("day_value", _day_value())
+    starts = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("date", p).alias("period_start")) for p in ("month", "year")]))
+    sums = (rows.withColumn("p", starts).groupBy("subject_id", "data_type", "p.period", "p.period_start")
+            .agg(F.count(F.lit(1)).alias("days"), F.min("day_value").alias("lowest_day"), F.max("day_value").alias("highest_day"),
+                 *[F.sum(c).alias(c) for c in ("value_sum", "value_count", "hours_sum")]))
+    mean = F.try_divide(F.col("value_sum"), F.col("value_count").cast("double"))
+    value = metric_value("data_type", mean, F.col("value_sum"), F.col("hours_sum") / F.col("days"))
+    return sums.select("subject_id", "data_type", "period", "period_start", "days", value.alias("metric_value"),
+                       "lowest_day", "highest_day")
+
+
 def weekly_metrics(staged: DataFrame) -> DataFrame:
     """Weekly report: subject_id, week_start, data_type, metric_value."""
     return weekly_from_partials(day_partials(staged))

@@ -18,18 +18,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearlake.functions.measures import HEART_RATE, SLEEP
+from wearlake.functions.measures import HEART_RATE, SLEEP, STEPS
 from wearlake.functions.time import Window, as_utc
 from wearlake.operators import audits, checks, diagnostics, insights, reports
 from wearlake.operators.ingest import ingest
-from wearlake.operators.staging import KEY, stage
+from wearlake.operators.staging import KEY, in_window, stage
+from wearlake.plans import maintenance, replay
 from wearlake.plans import refresh as rf
 from wearlake.plans.layout import STAGED_PART, Warehouse, staged_partition
-from wearlake.plans.replay import replay_runs
 from wearlake.session import configure, scratch_dir
 from wearlake.sources import schemas, sinks
 from wearlake.sources.tables import (read_catalogs, read_raw, read_responses, read_runs,
-                                     read_subjects, table_path)
+                                     read_subjects, read_table, table_path)
+from wearlake.sources.versions import current
 
 US = dt.timedelta(microseconds=1)
 
@@ -143,9 +144,13 @@ def midweek_refresh(spark: SparkSession, data_dir: str,
 
 def day_by_day_backfill(spark: SparkSession, data_dir: str, first=as_utc("2026-02-04"),
                         days: int = 7) -> DataFrame:
-    """Refresh consecutive days one at a time; returns the final weekly report."""
-    wh = warehouse(spark, data_dir, "day-by-day")
+    """Refresh consecutive days one at a time; returns the final weekly report.
+
+    The days' raw rows are laid out by day first, so that each refresh reads only its own."""
+    configure(spark)
+    wh = Warehouse(scratch_dir(spark, "day-by-day"))
     start = as_utc(first)
+    rf.import_raw(spark, wh, in_window(read_raw(spark, data_dir), Window(start, start + dt.timedelta(days=days))))
     for i in range(days):
         day = Window.of(start + dt.timedelta(days=i), start + dt.timedelta(days=i + 1))
         rf.refresh(spark, wh, day, run_label=f"day {day.start.date().isoformat()}")
@@ -178,7 +183,7 @@ def metric_subset_refresh(spark: SparkSession, data_dir: str,
 def replay_refresh_runs(spark: SparkSession, data_dir: str, batch_size: int = 40) -> DataFrame:
     """Apply the logged refresh runs in order to an empty staged table."""
     wh = warehouse(spark, data_dir, "replay")
-    replay_runs(spark, wh, read_runs(spark, data_dir), batch_size)
+    replay.replay_runs(spark, wh, read_runs(spark, data_dir), batch_size)
     return wh.read_staged(spark)
 
 
@@ -188,38 +193,63 @@ def staged_as_of(spark: SparkSession, data_dir: str, as_of=as_utc("2026-02-20"))
     return stage(read_raw(spark, data_dir), as_of=as_of)
 
 
+def _stage_before(spark: SparkSession, wh: Warehouse, split) -> tuple[DataFrame, list[dt.date]]:
+    """Stage the rows extracted before `split`; returns the later raw rows and the days they start on."""
+    raw = wh.read_raw(spark)
+    split = F.lit(as_utc(split))
+    sinks.replace_all(staged_partition(stage(raw.where(F.col("extracted_at") < split))), wh.staged, STAGED_PART, rf.STAGED_CLUSTER)
+    later = staged_partition(raw.where(F.col("extracted_at") >= split))
+    return later, [r[0] for r in later.select(STAGED_PART).distinct().collect()]
+
+
+def _merge(spark: SparkSession, wh: Warehouse, later: DataFrame, days: Sequence[dt.date], keys: Sequence[str]) -> DataFrame:
+    """Stage later rows in place of the staged rows that share their keys."""
+    sinks.replace_partitions(
+        spark, wh.staged, staged_partition(stage(later)), schemas.STAGED, STAGED_PART, days, keep=None,
+        cluster_by=rf.STAGED_CLUSTER, existing=lambda old: old.join(later.select(*keys), list(keys), "left_anti"))
+    return wh.read_staged(spark)
+
+
 def upsert_staged(spark: SparkSession, data_dir: str, split=as_utc("2026-03-01")) -> DataFrame:
     """Stage rows extracted before `split`, then merge later rows in by key,
     rewriting only the day partitions that hold updated keys."""
     wh = warehouse(spark, data_dir, "upsert")
-    raw = read_raw(spark, data_dir)
-    split = as_utc(split)
-    target = stage(raw.where(F.col("extracted_at") < F.lit(split)))
-    sinks.replace_all(staged_partition(target), wh.staged, STAGED_PART, rf.STAGED_CLUSTER)
-    updates = staged_partition(stage(raw.where(F.col("extracted_at") >= F.lit(split))))
-    days = [r[0] for r in updates.select(STAGED_PART).distinct().collect()]
-    sinks.replace_partitions(
-        spark, wh.staged, updates, schemas.STAGED, STAGED_PART, days, keep=None,
-        cluster_by=rf.STAGED_CLUSTER,
-        existing=lambda old: old.join(updates.select(*KEY), list(KEY), "left_anti"))
-    return wh.read_staged(spark)
+    return _merge(spark, wh, *_stage_before(spark, wh, split), KEY)
 
 
 def delete_insert_days(spark: SparkSession, data_dir: str, split=as_utc("2026-03-01")) -> DataFrame:
     """Replace whole person-days of the staged table with the updates' rows."""
     wh = warehouse(spark, data_dir, "delete-insert")
-    raw = read_raw(spark, data_dir)
-    split = as_utc(split)
-    target = stage(raw.where(F.col("extracted_at") < F.lit(split)))
-    sinks.replace_all(staged_partition(target), wh.staged, STAGED_PART, rf.STAGED_CLUSTER)
-    updates = staged_partition(stage(raw.where(F.col("extracted_at") >= F.lit(split))))
-    days = [r[0] for r in updates.select(STAGED_PART).distinct().collect()]
-    groups = updates.select("subject_id", STAGED_PART).distinct()
-    sinks.replace_partitions(
-        spark, wh.staged, updates, schemas.STAGED, STAGED_PART, days, keep=None,
-        cluster_by=rf.STAGED_CLUSTER,
-        existing=lambda old: old.join(groups, ["subject_id", STAGED_PART], "left_anti"))
-    return wh.read_staged(spark)
+    return _merge(spark, wh, *_stage_before(spark, wh, split), ("subject_id", STAGED_PART))
+
+
+def backfill_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days and metrics that the logged refresh runs left missing or outdated in the staged table."""
+    configure(spark)
+    return replay.backfill_worklist(spark, read_raw(spark, data_dir), read_runs(spark, data_dir))
+
+
+# --- upkeep -------------------------------------------------------------------------------
+
+def compact_raw_log(spark: SparkSession, data_dir: str, settled=as_utc("2026-03-15")) -> DataFrame:
+    """The raw log after dropping repeats and the versions superseded by the moment `settled`."""
+    configure(spark)
+    wh = Warehouse(scratch_dir(spark, "compact"))
+    rf.import_raw(spark, wh, read_raw(spark, data_dir))
+    maintenance.compact_raw_log(spark, wh, settled)
+    return wh.read_raw(spark)
+
+
+def erase_people(spark: SparkSession, data_dir: str,
+                 people: Sequence[int] = (4100000000007, 4100000001003)) -> DataFrame:
+    """Erase people from the landed tables, the raw log, staging and reports; rows removed and left per table."""
+    configure(spark)
+    wh = Warehouse(scratch_dir(spark, "erase"))
+    rf.import_raw(spark, wh, read_raw(spark, data_dir))
+    for name in ("dataset_responses", "source_catalogs", "subjects"):
+        sinks.replace_all(read_table(spark, data_dir, name), wh.path(name), None)
+    rf.full_refresh(spark, wh, None)
+    return maintenance.erase_people(spark, wh, people)
 
 
 # --- checks -------------------------------------------------------------------------------
@@ -278,6 +308,21 @@ def ingest_responses(spark: SparkSession, data_dir: str,
     return wh.read_raw(spark)
 
 
+#: Run times and the metrics each run covers.
+METRIC_RUNS = (("2026-03-10T07:00:00", (STEPS, HEART_RATE, SLEEP)),
+               ("2026-03-11T07:00:00", (HEART_RATE, SLEEP)), ("2026-03-12T07:00:00", (HEART_RATE, SLEEP)))
+
+
+def incremental_metric_runs(spark: SparkSession, data_dir: str,
+                            runs: Sequence[tuple[str, Sequence[str]]] = METRIC_RUNS, days: int = 14) -> DataFrame:
+    """Consecutive scheduled runs on empty tables, each for its own metrics; returns the final staged table."""
+    configure(spark)
+    wh = Warehouse(scratch_dir(spark, "metric-runs"))
+    for run_time, metrics in runs:
+        rf.sweeping_run(spark, wh, read_responses(spark, data_dir), run_time, metrics, days)
+    return wh.read_staged(spark)
+
+
 def response_vs_raw_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed points against the raw log per person, metric and day."""
     configure(spark)
@@ -469,6 +514,27 @@ def heart_rate_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.heart_rate_by_stage(_staged_all(spark, data_dir))
 
 
+def nightly_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's hours asleep beside the heart rate during it and the steps of the day before."""
+    staged = _staged_all(spark, data_dir)
+    nights = scratch_dir(spark, "nights")
+    insights.sleep_sessions(staged).write.parquet(nights)
+    return insights.nightly_recovery(staged, spark.read.parquet(nights))
+
+
+def local_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report by each person's own calendar day instead of the UTC day."""
+    return reports.local_daily_metrics(_staged_all(spark, data_dir), read_subjects(spark, data_dir))
+
+
+def long_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly and yearly report per person and metric, added up from stored sums per day."""
+    wh = warehouse(spark, data_dir, "long-term")
+    sinks.replace_all(staged_partition(_staged_all(spark, data_dir)), wh.staged, STAGED_PART, rf.STAGED_CLUSTER)
+    rf.refresh_long_term(spark, wh, [dt.date.fromisoformat(d) for d in current(spark, wh.staged)])
+    return wh.read_long_term(spark)
+
+
 def overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping step intervals per person and day, which the reports add up twice."""
     return insights.overlap_audit(_staged_all(spark, data_dir))

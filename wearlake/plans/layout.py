@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wearlake.functions.time import utc_date
 from wearlake.sources import schemas
-from wearlake.sources.sinks import read_layer
+from wearlake.sources.sinks import read_current, read_layer
 from wearlake.sources.tables import read_parquet, path_exists
 
 RAW_PART = "start_date"
@@ -56,6 +56,20 @@ class Warehouse:
     def sleep_stages(self) -> str:
         return self.path("sleep_stages")
 
+    @property
+    def day_sums(self) -> str:
+        """Sums per person, day and metric, from which longer periods are reported."""
+        return self.path("day_sums")
+
+    @property
+    def long_term(self) -> str:
+        """Monthly and yearly report."""
+        return self.path("long_term")
+
+    @property
+    def maintenance(self) -> str:
+        return self.path("maintenance_log")
+
     @property
     def checks(self) -> str:
         return self.path("checks")
@@ -86,9 +100,10 @@ class Warehouse:
                 frames.append(read_layer(spark, p, schemas.RAW, RAW_PART, days).select(*cols))
             else:
                 frames.append(read_parquet(spark, p, schemas.RAW).select(*cols))
-        for p in (self.raw, self.streamed):
-            if path_exists(spark, p):
-                frames.append(read_layer(spark, p, schemas.RAW, RAW_PART, days).select(*cols))
+        if path_exists(spark, self.raw):
+            frames.append(read_current(spark, self.raw, schemas.RAW, RAW_PART, days).select(*cols))
+        if path_exists(spark, self.streamed):
+            frames.append(read_layer(spark, self.streamed, schemas.RAW, RAW_PART, days).select(*cols))
         if not frames:
             return spark.createDataFrame([], schemas.RAW)
         out = frames[0]
@@ -97,21 +112,25 @@ class Warehouse:
         return out
 
     def read_staged(self, spark: SparkSession, days: Iterable[dt.date] | None = None) -> DataFrame:
-        return read_layer(spark, self.staged, schemas.STAGED, STAGED_PART, days) \
+        return read_current(spark, self.staged, schemas.STAGED, STAGED_PART, days) \
             .select(*schemas.columns(schemas.STAGED))
 
     def read_daily(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.daily, schemas.DAILY, "date") \
+        return read_current(spark, self.daily, schemas.DAILY, "date") \
             .select(*schemas.columns(schemas.DAILY))
 
     def read_weekly(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.weekly, schemas.WEEKLY, "week_start") \
+        return read_current(spark, self.weekly, schemas.WEEKLY, "week_start") \
             .select(*schemas.columns(schemas.WEEKLY))
 
     def read_sleep_stages(self, spark: SparkSession) -> DataFrame:
-        return read_layer(spark, self.sleep_stages, schemas.SLEEP_STAGES, "date") \
+        return read_current(spark, self.sleep_stages, schemas.SLEEP_STAGES, "date") \
             .select(*schemas.columns(schemas.SLEEP_STAGES))
 
+    def read_long_term(self, spark: SparkSession) -> DataFrame:
+        return read_current(spark, self.long_term, schemas.LONG_TERM, "period_start") \
+            .select(*schemas.columns(schemas.LONG_TERM))
+
     def read_checks(self, spark: SparkSession) -> DataFrame:
         if not path_exists(spark, self.checks):
             return spark.createDataFrame([], CHECK_LOG)

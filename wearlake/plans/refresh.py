@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearlake.functions.time import Window, as_utc, utc_date
@@ -21,7 +22,6 @@ from wearlake.operators import checks, reports
 from wearlake.operators.ingest import ingest
 from wearlake.operators.staging import stage
 from wearlake.plans.layout import RAW_PART, STAGED_PART, Warehouse, staged_partition
-from wearlake.sources.tables import path_exists
 from wearlake.sources import schemas, sinks
 
 STAGED_CLUSTER = ("data_type", "subject_id", "start_time")
@@ -56,17 +56,11 @@ def refresh_reports(spark: SparkSession, wh: Warehouse, window: Window,
     refresh_report_days(spark, wh, window.days(), tables)
 
 
-def _run_together(tasks) -> None:
-    """Run independent Spark jobs from concurrent threads so their stages share
-    the executors; the first failure is raised."""
-    tasks = list(tasks)
-    if len(tasks) <= 1:
-        for t in tasks:
-            t()
-        return
-    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
-        for future in [pool.submit(t) for t in tasks]:
-            future.result()
+def _write_together(spark: SparkSession, tasks) -> None:
+    """Write independent tables from concurrent threads so their stages share the executors, then
+    make all of them current in one step; the first failure is raised and changes nothing."""
+    with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
+        sinks.commit(spark, *[future.result() for future in [pool.submit(t) for t in tasks]])
 
 
 def refresh_report_days(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date],
@@ -81,32 +75,49 @@ def refresh_report_days(spark: SparkSession, wh: Warehouse, days: Sequence[dt.da
     staged_days = wh.read_staged(spark, days)
     tasks = []
     if "daily" in tables:
-        tasks.append(lambda: sinks.replace_partitions(
+        tasks.append(lambda: sinks.write_partitions(
             spark, wh.daily, reports.daily_metrics(staged_days), schemas.DAILY, "date", days,
             None, ("data_type", "subject_id")))
     if "sleep_stages" in tables:
-        tasks.append(lambda: sinks.replace_partitions(
+        tasks.append(lambda: sinks.write_partitions(
             spark, wh.sleep_stages, reports.sleep_stage_hours(staged_days), schemas.SLEEP_STAGES,
             "date", days, None, ("subject_id",)))
     if "weekly" in tables:
         weeks = sorted({d - dt.timedelta(days=d.weekday()) for d in days})
         week_days = [w + dt.timedelta(days=i) for w in weeks for i in range(7)]
         weekly = reports.weekly_metrics(wh.read_staged(spark, week_days))
-        tasks.append(lambda: sinks.replace_partitions(
+        tasks.append(lambda: sinks.write_partitions(
             spark, wh.weekly, weekly, schemas.WEEKLY, "week_start", weeks, None,
             ("data_type", "subject_id")))
-    _run_together(tasks)
+    _write_together(spark, tasks)
+
+
+def refresh_long_term(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date]) -> None:
+    """Bring the monthly and yearly report up to date with the given days of staging.
+
+    Only those days' measurements are read. Their sums are stored, and the months and years
+    touched are added up from stored sums."""
+    days = sorted(set(days))
+    if not days:
+        return
+    fresh = reports.day_partials(wh.read_staged(spark, days))
+    sinks.replace_partitions(spark, wh.day_sums, fresh, schemas.DAY_SUMS, "date", days, None, ("data_type", "subject_id"))
+    starts = sorted({d.replace(day=1) for d in days} | {d.replace(month=1, day=1) for d in days})
+    in_year = reduce(Column.__or__, [F.col("date").between(dt.date(y, 1, 1), dt.date(y, 12, 31)) for y in sorted({d.year for d in days})])
+    sums = sinks.read_current(spark, wh.day_sums, schemas.DAY_SUMS, "date").where(in_year)
+    touched = reports.period_metrics(sums).where(F.col("period_start").isin(starts))
+    sinks.replace_partitions(spark, wh.long_term, touched, schemas.LONG_TERM, "period_start", starts, None, ("data_type", "subject_id"))
 
 
 def rebuild_reports(spark: SparkSession, wh: Warehouse) -> None:
     """Rewrite every report from the whole staged table."""
     staged = wh.read_staged(spark)
-    _run_together([
-        lambda: sinks.replace_all(reports.daily_metrics(staged), wh.daily, "date",
+    _write_together(spark, [
+        lambda: sinks.write_all(reports.daily_metrics(staged), wh.daily, "date",
                                   ("data_type", "subject_id")),
-        lambda: sinks.replace_all(reports.sleep_stage_hours(staged), wh.sleep_stages, "date",
+        lambda: sinks.write_all(reports.sleep_stage_hours(staged), wh.sleep_stages, "date",
                                   ("subject_id",)),
-        lambda: sinks.replace_all(reports.weekly_metrics(staged), wh.weekly, "week_start",
+        lambda: sinks.write_all(reports.weekly_metrics(staged), wh.weekly, "week_start",
                                   ("data_type", "subject_id")),
     ])
 
@@ -243,47 +254,56 @@ def full_refresh(spark: SparkSession, wh: Warehouse, window: Window | None,
     record_checks(spark, wh, run_label, None, None)
 
 
-def ingest_responses(spark: SparkSession, wh: Warehouse, responses: DataFrame,
-                     run_time, since=None, until=None) -> DataFrame:
-    """Append the responses fetched in [since, until) (unbounded sides when None)
-    to the raw log, tagged with the run time, and return the appended rows' plan."""
-    run_time = as_utc(run_time)
-    picked = responses
-    if until is not None:
-        picked = picked.where(F.col("fetched_at") < F.lit(as_utc(until)))
-    if since is not None:
-        picked = picked.where(F.col("fetched_at") >= F.lit(as_utc(since)))
-    rows = ingest(picked, run_time)
-    sinks.append(rows.withColumn(RAW_PART, utc_date("start_time")), wh.raw, RAW_PART,
-                 ("data_type", "subject_id"))
-    return rows
+def _write_ingested(wh: Warehouse, responses: DataFrame, run_time) -> sinks.Write:
+    rows = ingest(responses, as_utc(run_time))
+    return sinks.write_more(rows.withColumn(RAW_PART, utc_date("start_time")), wh.raw, RAW_PART, ("data_type", "subject_id"))
 
 
-def daily_run(spark: SparkSession, wh: Warehouse, responses: DataFrame, day,
-              run_time, since=None, data_types: Sequence[str] | None = None) -> Window:
-    """Scheduled run: ingest newly landed responses, then refresh the given day,
-    both for the listed metrics only when given.
+def ingest_responses(spark: SparkSession, wh: Warehouse, responses: DataFrame, run_time) -> None:
+    """Append the points of the responses to the raw log, tagged with the run time."""
+    sinks.commit(spark, _write_ingested(wh, responses, run_time))
 
-    Unless `since` says otherwise, responses that earlier runs ingested are left
-    out: the warehouse keeps the identity of each, so one that lands late is still taken."""
-    until = as_utc(run_time)
-    responses = responses.where(F.col("fetched_at") < F.lit(until))
+
+def ingest_new(spark: SparkSession, wh: Warehouse, responses: DataFrame, run_time,
+               data_types: Sequence[str] | None = None, since=None) -> None:
+    """Ingest the responses fetched before the run time, of the listed metrics only when given.
+
+    Unless `since` says otherwise, responses that earlier runs ingested are left out: the warehouse
+    keeps the identity of each, so one that lands late is still taken. Rows and identities take
+    effect in one step, so a run that stops and is repeated loads nothing twice."""
+    responses = responses.where(F.col("fetched_at") < F.lit(as_utc(run_time)))
     if data_types is not None:
         responses = responses.where(F.col("data_type").isin(list(data_types)))
+    identity = schemas.T.StructType([responses.schema[c] for c in RESPONSE_KEY])
     if since is not None:
         responses = responses.where(F.col("fetched_at") >= F.lit(as_utc(since)))
-    elif path_exists(spark, wh.ingested):
-        taken = spark.read.parquet(wh.ingested)
+    else:
+        taken = sinks.read_current(spark, wh.ingested, identity, None)
         same = [responses[c].eqNullSafe(taken[c]) for c in RESPONSE_KEY]
         responses = responses.join(taken, same, "left_anti")
-    ingest_responses(spark, wh, responses, until)
-    responses.select(*RESPONSE_KEY).write.mode("append").parquet(wh.ingested)
+    sinks.commit(spark, _write_ingested(wh, responses, run_time),
+                 sinks.write_more(responses.select(*RESPONSE_KEY), wh.ingested, None))
+
+
+def daily_run(spark: SparkSession, wh: Warehouse, responses: DataFrame, day,
+              run_time, since=None, data_types: Sequence[str] | None = None) -> Window:
+    """Scheduled run: ingest newly landed responses, then refresh the given day,
+    both for the listed metrics only when given."""
+    ingest_new(spark, wh, responses, run_time, data_types, since)
     d = as_utc(day)
     window = Window.of(d, d + dt.timedelta(days=1))
     refresh(spark, wh, window, data_types, run_label=f"daily {window.start.date().isoformat()}")
     return window
 
 
+def sweeping_run(spark: SparkSession, wh: Warehouse, responses: DataFrame, run_time,
+                 data_types: Sequence[str] | None = None, days: int = 14) -> Window:
+    """Scheduled run for metrics that arrive late: ingest newly landed responses, then refresh
+    the `days` days before the day of the run. Metrics that are not listed stay as they are."""
+    ingest_new(spark, wh, responses, run_time, data_types)
+    return sweep(spark, wh, as_utc(run_time).date(), days, f"run {as_utc(run_time).isoformat()}", data_types)
+
+
 def quarantine(spark: SparkSession, wh: Warehouse, raw: DataFrame) -> DataFrame:
     """Set aside raw rows that break the staged table's checks.
 

@@ -97,6 +97,28 @@ WEEKLY = T.StructType([
     T.StructField("metric_value", T.DoubleType()),
 ])
 
+# Sums from which every report of whole days is made.
+DAY_SUMS = T.StructType([
+    T.StructField("subject_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("data_type", T.StringType()),
+    T.StructField("value_sum", T.DoubleType()),
+    T.StructField("value_count", T.LongType()),
+    T.StructField("hours_sum", T.DoubleType()),
+    T.StructField("rows", T.LongType()),
+])
+
+LONG_TERM = T.StructType([
+    T.StructField("subject_id", T.LongType()),
+    T.StructField("data_type", T.StringType()),
+    T.StructField("period", T.StringType()),
+    T.StructField("period_start", T.DateType()),
+    T.StructField("days", T.LongType()),
+    T.StructField("metric_value", T.DoubleType()),
+    T.StructField("lowest_day", T.DoubleType()),
+    T.StructField("highest_day", T.DoubleType()),
+])
+
 SLEEP_STAGES = T.StructType([
     T.StructField("subject_id", T.LongType()),
     T.StructField("date", T.DateType()),

@@ -48,7 +48,7 @@ def start_ingest_stream(wh: Warehouse, responses: DataFrame, checkpoint: str,
     folder = f"{wh.streamed}/stream={hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}"
 
     def write(batch: DataFrame, number: int) -> None:
-        sinks.replace_all(batch, f"{folder}/batch={number}", RAW_PART, ("data_type", "subject_id"))
+        sinks.write_folder(batch, f"{folder}/batch={number}", RAW_PART, ("data_type", "subject_id"))
 
     writer = (ingest_stream(responses).writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint))
