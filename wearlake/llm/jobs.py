@@ -27,9 +27,13 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_quality(spark: SparkSession, data_dir: str) -> quality.Vote:
-    """A quality vote learnt from labelled documents, without those held out for testing."""
-    labels = _table(spark, data_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
-    return quality.fit(_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """A quality vote learnt from labelled documents, without those held out for testing.
+
+    The sample is chosen by id before any text is read."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~held_out() & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
+    chosen = labels.join(docs, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "label").limit(quality.SAMPLE)
+    return quality.fit(docs.join(F.broadcast(chosen), "doc_id"))
 
 
 def held_out() -> Column:
