@@ -42,7 +42,9 @@ class Monotone:
         unary[high + np.arange(values.size)] = 1
         self.high = mapped(np.packbits(unary, bitorder="little").view(np.uint64))
         self.ones = mapped(np.concatenate(([0], np.cumsum(np.bitwise_count(self.high), dtype=np.int64))))
-        bits = (values[:, None] >> np.arange(self.width, dtype=np.uint64) & np.uint64(1)).astype(np.uint8).ravel()
+        bits = np.zeros(values.size * self.width, np.uint8)
+        for bit in range(self.width):
+            bits[bit::self.width] = values >> np.uint64(bit) & np.uint64(1)
         self.low = mapped(np.packbits(np.pad(bits, (0, 128 - bits.size % 64)), bitorder="little").view(np.uint64))
 
     def _low(self, at: np.ndarray) -> np.ndarray:
