@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearlake.llm.graph import components
-from wearlake.llm.staging import save, text_batches
+from wearlake.llm.staging import save, text_batches, tidy
 from wearlake.llm.words import mix, shingles, word_hashes
 
 WIDTH, PERCENT = 5, 80
@@ -135,6 +135,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_both(close, "members").where(alike("members_a", "members_b")).select("a", "b")
 
 
+@tidy
 def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id) for every row.
 
@@ -162,7 +163,8 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
                 yield pa.RecordBatch.from_pydict(dict(zip(("node", "n", "short", "sketch", "members"), map(list, zip(*rows)))))
 
     whole = text_batches(df).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    rows = save(whole.select("key", profile("text").alias("p")).select("key", "p.*"), "shingle-sets")
+    written = F.xxhash64("text")  # with it, rows without a key don't all meet each other
+    rows = save(whole.select("key", written.alias("written"), profile("text").alias("p")).select("key", "written", "p.*"), "shingle-sets")
 
     one_signature = Window.partitionBy("signature")
     shared = (_signed(whole.select("text"), width, percent)
@@ -172,8 +174,8 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     first = save(shared.where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
 
     wanted = shared.select("node").distinct()
-    source = rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key"))
-    sets = (whole.join(source.select(F.col("key").alias("from"), F.col("node").alias("wanted")), F.col("key").eqNullSafe(F.col("from")))
+    source = rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.min(F.struct("key", "written")).alias("from"))
+    sets = (whole.join(source.select("from", F.col("node").alias("wanted")), F.col("key").eqNullSafe(F.col("from.key")) & (written == F.col("from.written")))
             .select("wanted", "text").mapInArrow(packed, "node long, n long, short array<long>, sketch binary, members binary").dropDuplicates(["node"]))
     sets = save(sets, "compared-sets")
     links = save(_linked(first, sets, percent), "links")
