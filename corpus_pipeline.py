@@ -31,10 +31,11 @@ def keep_one(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    # Ids may be NULL or repeated, so each row gets a key of its own, written down to stay the same.
-    rows = save(docs.select("text", F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("key")), "keyed-documents")
-    found = leaks.find_leaks(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="key")
-    return rows.join(found.select("key").distinct(), "key", "left_anti").select("row.*")
+    # Texts go by their digest, so ids may be NULL or repeated, and copies are judged alike.
+    digest = F.sha2("text", 256)
+    found = leaks.find_leaks(docs.select("text", digest.alias("key")), spark.read.parquet(f"{data_dir}/benchmark.parquet"), key="key")
+    leaking = save(found.select(F.col("key").alias("leaking")).distinct(), "leaking-texts")
+    return docs.join(leaking, digest == leaking["leaking"], "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
