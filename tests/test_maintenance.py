@@ -154,3 +154,54 @@ def test_local_days_follow_the_zone_database(spark):
             day = t.astimezone(ZoneInfo(zone if i < 5 else "UTC")).date()
             want[i, day] = want.get((i, day), 0) + 1
     assert got == want
+
+
+@pytest.mark.parametrize("step", ["fill", "swap"])
+def test_backing_out_a_load_that_stops_changes_nothing(spark, monkeypatch, stops, step):
+    def row(metric, value, start, extracted):
+        return 1, metric, value, f"2026-03-{start}", f"2026-03-{start}", f"2026-03-{extracted}"
+
+    good = [row("steps", 10, "02 08:00:00", "03 06:00:00"), row("steps", 5, "02 09:00:00", "03 06:00:00"),
+            row("steps", 7, "04 08:00:00", "11 06:00:00"), row("heart_rate", 60, "04 08:00:00", "05 06:00:00")]
+    faulty = [row("steps", 99, "02 08:00:00", "10 06:00:00"), row("steps", 98, "04 08:00:00", "10 06:00:00"),
+              row("heart_rate", 97, "06 08:00:00", "10 06:00:00")]
+    wh, clean = Warehouse(scratch_dir(spark, "load")), Warehouse(scratch_dir(spark, "clean"))
+    for target, kept in ((wh, good + faulty), (clean, good)):
+        rf.import_raw(spark, target, raw_frame(spark, kept))
+        rf.full_refresh(spark, target, None)
+
+    def stored(of):
+        return [rows(df) for df in (of.read_raw(spark), of.read_staged(spark), of.read_daily(spark), of.read_weekly(spark), of.read_sleep_stages(spark))]
+
+    before = stored(wh)
+    load = Window.of("2026-03-10", "2026-03-11")
+    stops(step)
+    with pytest.raises(Stopped):
+        maintenance.back_out_load(spark, wh, load)
+    monkeypatch.undo()
+    assert stored(wh) == before
+    day = dt.date(2026, 3, 2)
+    assert rows(maintenance.back_out_load(spark, wh, load)) == [
+        (1, day, "steps", 0, 1, 104.0, 15.0), (1, dt.date(2026, 3, 6), "heart_rate", 1, 0, 97.0, None)]
+    assert stored(wh) == stored(clean)
+    assert maintenance.back_out_load(spark, wh, load).count() == 0
+    assert stored(wh) == stored(clean)
+
+
+def test_faulty_rows_of_read_only_sources_are_refused(spark, sf001):
+    wh = Warehouse(scratch_dir(spark, "load"), (f"{sf001}/fitness_raw.parquet",))
+    with pytest.raises(ValueError):
+        maintenance.back_out_load(spark, wh, Window.of("2026-03-10", "2026-03-11"))
+
+
+def test_erasure_reaches_tables_that_only_some_warehouses_have(spark):
+    wh = Warehouse(scratch_dir(spark, "erase-more"))
+    day = "2026-03-02 08:00:00"
+    rf.import_raw(spark, wh, raw_frame(spark, [(p, "steps", v, day, day, f"2026-03-{e}") for p in (1, 2) for v, e in ((5, "03"), (6, "10"))]))
+    rf.quarantine(spark, wh, raw_frame(spark, [(p, "steps", -1, day, day, day) for p in (1, 2)]))
+    rf.full_refresh(spark, wh, None)
+    maintenance.back_out_load(spark, wh, Window.of("2026-03-10", "2026-03-11"))
+    rf.refresh_long_term(spark, wh, [dt.date(2026, 3, 2)])
+    left = {r.table_name: (r.rows_removed, r.rows_left) for r in maintenance.erase_people(spark, wh, [1]).collect()}
+    assert {t: left[t] for t in ("day_sums", "long_term", "quarantine", "backed_out")} == {
+        "day_sums": (1, 1), "long_term": (2, 2), "quarantine": (1, 1), "backed_out": (1, 1)}

@@ -70,6 +70,18 @@ def range_id(start_ns: Column, end_ns: Column) -> Column:
     return F.concat(start_ns.cast("string"), F.lit("-"), end_ns.cast("string"))
 
 
+def range_bounds(dataset_id: Column | str) -> tuple[Column, Column]:
+    """Start and end (excluded) of a dataset range id, in epoch nanoseconds; NULL if it is malformed."""
+    def part(i: int) -> Column:
+        return F.regexp_extract(_col(dataset_id), r"^(-?\d+)-(-?\d+)$", i).try_cast("long")
+    return part(1), part(2)
+
+
+def day_number(nanos: Column) -> Column:
+    """Days from 1970 to the UTC day that holds a moment in epoch nanoseconds."""
+    return _floor_div(nanos, MICROS_PER_DAY * 1000)
+
+
 def as_utc(value: dt.datetime | dt.date | str) -> dt.datetime:
     """A Python datetime in UTC. Naive values and ISO strings are read as UTC;
     a bare date means its midnight."""

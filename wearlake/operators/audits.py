@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from wearlake.functions.measures import HEART_RATE, SLEEP, STEPS, duration_hours, metric_value
 from wearlake.functions.time import Window, utc_date, utc_midnight
-from wearlake.operators.staging import KEY
+from wearlake.operators.reports import day_partials, day_value
+from wearlake.operators.staging import KEY, latest_per_key
 
 SWEEP_LENGTHS = (1, 2, 3, 7, 14)
 
@@ -212,3 +213,22 @@ def sync_freshness(raw: DataFrame) -> DataFrame:
     return latest.join(F.broadcast(newest)).select(
         "subject_id", "data_type", "last_start_time", "last_extracted_at",
         gap.alias("hours_behind"), "rows")
+
+
+def daily_report_history(raw: DataFrame) -> DataFrame:
+    """Every figure the daily report ever had, with the time from which and until which it was known.
+
+    A person's day and metric gets a figure with each extraction that brought rows of it. Versions
+    of measurements are first added up by the two extractions that brought and replaced them, so
+    only these few sums per day, not the measurements, are repeated for the figures they are part of."""
+    cell = ("subject_id", "date", "data_type")
+    versions = latest_per_key(raw.repartition(*KEY), (*KEY, "extracted_at"))
+    replaced = F.lead("extracted_at").over(W.partitionBy(*KEY).orderBy("extracted_at"))
+    sums = day_partials(versions.withColumn("replaced_at", replaced)
+                        .withColumn("duration_hours", duration_hours("start_time", "end_time")), by=("extracted_at", "replaced_at"))
+    moments = F.collect_set("extracted_at").over(W.partitionBy(*cell))
+    valid = F.filter("moments", lambda m: (m >= F.col("extracted_at")) & (F.col("replaced_at").isNull() | (m < F.col("replaced_at"))))
+    figures = (sums.withColumn("moments", moments).withColumn("known_from", F.explode(valid)).groupBy(*cell, "known_from")
+               .agg(*[F.sum(c).alias(c) for c in ("value_sum", "value_count", "hours_sum", "rows")]))
+    until = F.lead("known_from").over(W.partitionBy(*cell).orderBy("known_from"))
+    return figures.select(*cell, "known_from", until.alias("known_until"), F.col("rows").alias("measurements"), day_value().alias("metric_value"))

@@ -9,10 +9,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from wearlake.functions.measures import DEFAULT_METRICS, HEART_RATE
-from wearlake.functions.time import MICROS_PER_DAY, Window, range_id, timestamp_to_nanos
+from wearlake.functions.measures import DEFAULT_METRICS, HEART_RATE, SLEEP
+from wearlake.functions.time import (MICROS_PER_DAY, Window, as_utc, day_number, range_bounds, range_id,
+                                     timestamp_to_nanos, utc_midnight)
+
+#: Days after which a metric's data of a day has reached the source; others are there at once.
+SYNC_DAYS = {HEART_RATE: 3, SLEEP: 3}
+#: Start of the ids of merged streams, which hold what all of a person's devices measured.
+MERGED = "derived:"
 
 
 def point_total(point: Column | str = "point") -> Column:
@@ -171,3 +178,39 @@ def validate_requests(runs: DataFrame) -> DataFrame:
                        unknown.cast("int").alias("unknown_metrics"),
                        (empty | none_known).alias("refreshes_nothing"),
                        span.cast("double").alias("window_days"))
+
+
+def fetch_plan(subjects: DataFrame, responses: DataFrame, window: Window, as_of: dt.datetime) -> DataFrame:
+    """Ranges of whole days still to be requested per person and metric, as known at `as_of`.
+
+    A day is settled once a response that spans all of it was fetched after its end and after the
+    time that late devices take. Every other day of the window is in one range, with the
+    number of days never fetched and of those fetched too early. Points are not read."""
+    days = window.days()
+    first, last = ((d - dt.date(1970, 1, 1)).days for d in (days[0], days[-1]))
+    start, end = range_bounds("dataset_id")
+    fetched = (responses.where((F.col("fetched_at") < F.lit(as_utc(as_of))) & F.col("data_source_id").startswith(MERGED))
+               .select("subject_id", "data_type", "fetched_at", F.greatest(-day_number(-start), F.lit(first)).alias("low"),
+                       F.least(day_number(end) - 1, F.lit(last)).alias("high"), start.alias("start"), end.alias("end"))
+               .where("start is not null and end is not null and low <= high")
+               .withColumn("day", F.explode(F.sequence("low", "high")))
+               .groupBy("subject_id", "data_type", "day").agg(F.max("fetched_at").alias("fetched_at")))
+    needed = (subjects.select("subject_id").distinct()
+              .withColumn("data_type", F.explode(F.array(*[F.lit(m) for m in DEFAULT_METRICS])))
+              .withColumn("day", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long")))))
+    wait = F.coalesce(*[F.when(F.col("data_type") == m, F.lit(n)) for m, n in SYNC_DAYS.items()], F.lit(0))
+
+    def midnight(day: Column) -> Column:
+        return utc_midnight(F.date_from_unix_date(day.cast("int")))
+
+    open_days = (needed.join(fetched, ["subject_id", "data_type", "day"], "left")
+                 .where(F.col("fetched_at").isNull() | (F.col("fetched_at") < midnight(F.col("day") + 1 + wait))))
+    place = F.row_number().over(W.partitionBy("subject_id", "data_type").orderBy("day"))
+    runs = (open_days.withColumn("run", F.col("day") - place).groupBy("subject_id", "data_type", "run")
+            .agg(F.min("day").alias("low"), (F.max("day") + 1).alias("high"),
+                 F.count_if(F.col("fetched_at").isNull()).alias("never_fetched"), F.count("fetched_at").alias("fetched_early")))
+    low, high = F.col("low"), F.col("high")
+    return runs.select(
+        "subject_id", "data_type", F.date_from_unix_date(low.cast("int")).alias("start_date"),
+        F.date_from_unix_date(high.cast("int")).alias("end_date"), "never_fetched", "fetched_early",
+        range_id(timestamp_to_nanos(midnight(low)), timestamp_to_nanos(midnight(high))).alias("dataset_id"))

@@ -86,6 +86,27 @@ def resting_heart_rate(staged: DataFrame, days: int = 7) -> DataFrame:
     return resting.withColumn("trailing_7d_mean", F.avg("resting_bpm").over(trailing))
 
 
+def unusual_days(staged: DataFrame, days: int = 28, least: int = 7) -> DataFrame:
+    """Days on which resting heart rate, minutes asleep or in bed, or steps left the person's usual range.
+
+    The range spans the figures of the `days` dates before; it takes `least` of them to judge a day.
+    Dates without a figure are left out of the range, and a figure on its edge is usual."""
+    value = F.when(~F.isnan("value"), F.col("value"))
+    metric = F.col("data_type")
+    minutes = F.sum(F.timestamp_diff("MINUTE", F.col("start_time"), F.col("end_time"))).cast("double")
+    figure = (F.when(metric == HEART_RATE, F.min(F.when(value > 0, value))).when(metric == SLEEP, minutes)
+              .when(metric == STEPS, F.sum(value)))
+    daily = (staged.where(metric.isin(HEART_RATE, SLEEP, STEPS))
+             .groupBy("subject_id", utc_date("start_time").alias("date"), "data_type").agg(figure.alias("value"))
+             .where(F.col("value").isNotNull()))
+    before = W.partitionBy("subject_id", "data_type").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    judged = daily.select("*", F.min("value").over(before).alias("usual_low"), F.max("value").over(before).alias("usual_high"),
+                          F.count("value").over(before).alias("known"))
+    direction = F.when(F.col("value") < F.col("usual_low"), "low").when(F.col("value") > F.col("usual_high"), "high")
+    return (judged.where(F.col("known") >= least).drop("known").withColumn("direction", direction)
+            .where(F.col("direction").isNotNull()))
+
+
 def weekly_trend(weekly: DataFrame) -> DataFrame:
     """Each weekly value next to the same person's and metric's previous week."""
     order = W.partitionBy("subject_id", "data_type").orderBy("week_start")

@@ -12,6 +12,8 @@ staged rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,26 @@ from wearlake.functions.measures import SLEEP, metric_value
 from wearlake.functions.time import local_date, utc_date, week_start, zone_names
 
 
-def day_partials(staged: DataFrame, date: Column | None = None) -> DataFrame:
-    """Per subject, day (UTC unless `date` says otherwise) and metric: value sum and count, hour sum and row count."""
+def day_partials(staged: DataFrame, date: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Per subject, day (UTC unless `date` says otherwise) and metric: value sum and count, hour sum and row count.
+
+    `by` names further columns to keep apart."""
     return (staged
-            .groupBy("subject_id", (utc_date("start_time") if date is None else date).alias("date"), "data_type")
+            .groupBy("subject_id", (utc_date("start_time") if date is None else date).alias("date"), "data_type", *by)
             .agg(F.sum("value").alias("value_sum"),
                  F.count("value").alias("value_count"),
                  F.sum("duration_hours").alias("hours_sum"),
                  F.count(F.lit(1)).alias("rows")))
 
 
-def _day_value() -> Column:
+def day_value() -> Column:
+    """The daily report's figure from the sums of day_partials."""
     mean = F.try_divide(F.col("value_sum"), F.col("value_count").cast("double"))
     return metric_value("data_type", mean, F.col("value_sum"), F.col("hours_sum"))
 
 
 def daily_from_partials(partials: DataFrame) -> DataFrame:
-    return partials.select("subject_id", "date", "data_type", _day_value().alias("metric_value"))
+    return partials.select("subject_id", "date", "data_type", day_value().alias("metric_value"))
 
 
 def weekly_from_partials(partials: DataFrame) -> DataFrame:
@@ -74,7 +79,7 @@ def period_metrics(day_sums: DataFrame) -> DataFrame:
 
     Per period: days with data, the metric over all of them (heart rate the mean of all samples,
     sleep hours a day, else the total), and its least and greatest value of a single day."""
-    rows = day_sums.withColumn("day_value", _day_value())
+    rows = day_sums.withColumn("day_value", day_value())
     starts = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.trunc("date", p).alias("period_start")) for p in ("month", "year")]))
     sums = (rows.withColumn("p", starts).groupBy("subject_id", "data_type", "p.period", "p.period_start")
             .agg(F.count(F.lit(1)).alias("days"), F.min("day_value").alias("lowest_day"), F.max("day_value").alias("highest_day"),

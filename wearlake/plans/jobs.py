@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wearlake.functions.measures import HEART_RATE, SLEEP, STEPS
 from wearlake.functions.time import Window, as_utc
 from wearlake.operators import audits, checks, diagnostics, insights, reports
-from wearlake.operators.ingest import ingest
+from wearlake.operators.ingest import ingest, without_deleted
 from wearlake.operators.staging import KEY, in_window, stage
 from wearlake.plans import maintenance, replay
 from wearlake.plans import refresh as rf
@@ -252,6 +252,15 @@ def erase_people(spark: SparkSession, data_dir: str,
     return maintenance.erase_people(spark, wh, people)
 
 
+def back_out_load(spark: SparkSession, data_dir: str, extracted=Window.of("2026-03-10", "2026-03-11")) -> DataFrame:
+    """Withdraw one day's faulty extractions and correct staging and reports; the daily figures touched."""
+    configure(spark)
+    wh = Warehouse(scratch_dir(spark, "back-out"))
+    rf.import_raw(spark, wh, read_raw(spark, data_dir))
+    rf.full_refresh(spark, wh, None)
+    return maintenance.back_out_load(spark, wh, extracted)
+
+
 # --- checks -------------------------------------------------------------------------------
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -565,3 +574,28 @@ def sync_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 def sleep_session_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sleep session: time in bed, hours asleep, asleep share and wake-ups."""
     return insights.sleep_session_report(_staged_all(spark, data_dir))
+
+
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which resting heart rate, sleep or steps left the person's range of the four weeks before."""
+    return insights.unusual_days(_staged_all(spark, data_dir))
+
+
+def daily_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure the daily report ever had, and from when to when."""
+    configure(spark)
+    return audits.daily_report_history(read_raw(spark, data_dir))
+
+
+def fetch_plan(spark: SparkSession, data_dir: str, window=Window.of("2026-01-05", "2026-04-06"),
+               as_of=as_utc("2026-04-06")) -> DataFrame:
+    """Day ranges still to be requested per person and metric: never fetched, or fetched too early."""
+    configure(spark)
+    return diagnostics.fetch_plan(read_subjects(spark, data_dir), read_responses(spark, data_dir), window, as_of)
+
+
+def honour_source_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements rebuilt from the landed responses, without points since deleted at the source."""
+    configure(spark)
+    return without_deleted(read_responses(spark, data_dir)).select(
+        "subject_id", "data_type", "start_time", "end_time", "value", "extracted_at")

@@ -66,6 +66,11 @@ class Warehouse:
         """Monthly and yearly report."""
         return self.path("long_term")
 
+    @property
+    def backed_out(self) -> str:
+        """Daily figures that backing out extractions has touched, run by run."""
+        return self.path("backed_out")
+
     @property
     def maintenance(self) -> str:
         return self.path("maintenance_log")

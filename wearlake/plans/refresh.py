@@ -10,7 +10,7 @@ a partial period beside an old one. Repeating a refresh changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -56,23 +56,28 @@ def refresh_reports(spark: SparkSession, wh: Warehouse, window: Window,
     refresh_report_days(spark, wh, window.days(), tables)
 
 
-def _write_together(spark: SparkSession, tasks) -> None:
+def _write_together(spark: SparkSession, tasks, written: Sequence[sinks.Write] = ()) -> None:
     """Write independent tables from concurrent threads so their stages share the executors, then
-    make all of them current in one step; the first failure is raised and changes nothing."""
+    make all of them current in one step, with what is `written` already; the first failure is
+    raised and changes nothing."""
     with ThreadPoolExecutor(max_workers=max(1, len(tasks))) as pool:
-        sinks.commit(spark, *[future.result() for future in [pool.submit(t) for t in tasks]])
+        sinks.commit(spark, *written, *[future.result() for future in [pool.submit(t) for t in tasks]])
 
 
 def refresh_report_days(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date],
-                        tables: Sequence[str] = REPORTS) -> None:
+                        tables: Sequence[str] = REPORTS, written: Sequence[sinks.Write] = (),
+                        staged: Callable[[Sequence[dt.date]], DataFrame] | None = None) -> None:
     """Recompute the given days, and the whole weeks holding them, from staging.
 
     The three reports read the same staged partitions and write different
-    tables, so they are written as concurrent jobs."""
+    tables, so they are written as concurrent jobs. Writes that are to take effect together with
+    them are `written`; `staged` then reads the staged rows of some days as they will be."""
     days = sorted(set(days))
     if not days:
+        sinks.commit(spark, *written)
         return
-    staged_days = wh.read_staged(spark, days)
+    staged = staged or (lambda some: wh.read_staged(spark, some))
+    staged_days = staged(days)
     tasks = []
     if "daily" in tables:
         tasks.append(lambda: sinks.write_partitions(
@@ -85,11 +90,11 @@ def refresh_report_days(spark: SparkSession, wh: Warehouse, days: Sequence[dt.da
     if "weekly" in tables:
         weeks = sorted({d - dt.timedelta(days=d.weekday()) for d in days})
         week_days = [w + dt.timedelta(days=i) for w in weeks for i in range(7)]
-        weekly = reports.weekly_metrics(wh.read_staged(spark, week_days))
+        weekly = reports.weekly_metrics(staged(week_days))
         tasks.append(lambda: sinks.write_partitions(
             spark, wh.weekly, weekly, schemas.WEEKLY, "week_start", weeks, None,
             ("data_type", "subject_id")))
-    _write_together(spark, tasks)
+    _write_together(spark, tasks, written)
 
 
 def refresh_long_term(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date]) -> None:

@@ -54,6 +54,17 @@ SUBJECTS = T.StructType([
     T.StructField("birth_year", T.IntegerType()),
 ])
 
+BACKED_OUT = T.StructType([
+    T.StructField("subject_id", T.LongType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("data_type", T.StringType()),
+    T.StructField("removed", T.LongType()),
+    T.StructField("restored", T.LongType()),
+    T.StructField("old_value", T.DoubleType()),
+    T.StructField("new_value", T.DoubleType()),
+    T.StructField("run", T.StringType()),
+])
+
 REFRESH_RUNS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),

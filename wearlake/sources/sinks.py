@@ -169,6 +169,15 @@ def replace_partitions(spark: SparkSession, path: str, rows: DataFrame, schema:
     return [d for d in days if d.isoformat() not in write.dates]
 
 
+def read_written(spark: SparkSession, write: Write, schema: T.StructType, part_col: str) -> DataFrame:
+    """The rows of a write that has not been committed yet."""
+    stored = schemas.with_field(layer_schema(schema, part_col), SLOT, T.IntegerType())
+    if not write.dates:
+        return spark.createDataFrame([], layer_schema(schema, part_col))
+    rows = spark.read.schema(stored).parquet(write.path)
+    return rows.where(_held(part_col, sorted(write.dates)) & (F.col(SLOT) == write.slot)).drop(SLOT)
+
+
 def clear_unused(spark: SparkSession, path: str, schema: T.StructType, part_col: str | None) -> None:
     """Overwrite the slots that no date uses with nothing, so that replaced rows leave the disk.
 
