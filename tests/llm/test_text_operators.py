@@ -214,3 +214,24 @@ def test_later_passages_go_and_the_first_stays(spark):
     got = {r.doc_id: (r.text, r.lines_removed) for r in lines.drop_repeated_windows(docs(spark, rows)).collect()}
     assert got == {1: ("a\nb\nc\nd", 0), 2: ("x\ny", 4), 3: ("r\nr\nr", 2), 4: ("\n\n\n\n", 0), 5: ("b\nc", 0), 6: (None, 0)}
     assert lines.drop_repeated_windows(docs(spark, ODD)).count() == len(ODD)
+
+
+def test_every_passage_is_left_once(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (3, "b\nc\nd")]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_windows(docs(spark, rows)).collect()}
+    assert got == {1: "a\nb\nc", 2: "b\nc\nd", 3: ""}
+
+
+def test_repeated_lines_match_brute_force(spark):
+    rng = random.Random(9)
+    texts = [[rng.choice("abc") for _ in range(rng.randrange(12))] for _ in range(25)]
+    first, stays, goes = {}, set(), set()
+    places = [(tuple(t[i:i + 3]), d, i) for d, t in enumerate(texts) for i in range(len(t) - 2)]
+    for run, d, i in places:
+        first.setdefault(run, (d, i))
+    for run, d, i in places:
+        (stays if first[run] == (d, i) else goes).update((d, i + k) for k in range(3))
+    want = {d: "\n".join(x for i, x in enumerate(t) if (d, i) not in goes - stays) for d, t in enumerate(texts)}
+    got = lines.drop_repeated_windows(docs(spark, [(d, "\n".join(t)) for d, t in enumerate(texts)])).collect()
+    # Equal documents under different ids are told apart, so every one is compared.
+    assert {r.doc_id: r.text for r in got} == want

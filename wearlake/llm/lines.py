@@ -29,8 +29,9 @@ def drop_repeated_windows(df: DataFrame, text: str = "text", key: str = "doc_id"
                           width: int = WIDTH) -> DataFrame:
     """Removes every later occurrence of `width` consecutive lines and adds `lines_removed`.
 
-    Occurrences are ordered by key, then by line; the first stays whole. Runs that overlap are
-    merged, and the lines they cover go. Blank runs never count as repeats. A NULL text stays
+    Occurrences are ordered by key, then by line. The first stays whole, even where a later
+    occurrence of another run overlaps it, so each passage is left in the corpus once; all other
+    lines that repeated runs cover go. Blank runs never count as repeats. A NULL text stays
     NULL and a text of fewer lines stays as it is, both with 0 lines removed. Rows alike in key
     and text count as one document and are treated alike; NULL keys come first. An empty table
     gives no rows."""
@@ -43,16 +44,13 @@ def drop_repeated_windows(df: DataFrame, text: str = "text", key: str = "doc_id"
     here = F.struct("id", "at")
     repeated = (runs.groupBy("a", "b").agg(F.min(here).alias("first"), F.max(here).alias("last"))
                 .where("first != last"))
-    later = (runs.join(repeated, ["a", "b"]).where(here != F.col("first"))
-             .select("id", F.when(F.col("id") == F.col("first.id"), F.greatest("at", F.col("first.at") + width))
-                     .otherwise(F.col("at")).alias("start"), (F.col("at") + width).alias("stop"))
-             .where("start < stop").distinct())
-
-    in_order = Window.partitionBy("id").orderBy("start", "stop")
-    reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    islands = (later.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)).cast("int"))
-               .withColumn("island", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-               .groupBy("id", "island").agg(F.min("start").alias("start"), F.max("stop").alias("stop")))
+    # A line goes if a repeated run covers it, unless it belongs to the first occurrence of any.
+    later = (runs.join(repeated, ["a", "b"])
+             .select("id", F.explode(F.sequence("at", F.col("at") + width - 1)).alias("line"), (here == F.col("first")).alias("first"))
+             .groupBy("id", "line").agg(F.max("first").alias("stays")).where("not stays"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("line"))
+    islands = (later.withColumn("island", F.col("line") - place).groupBy("id", "island")
+               .agg(F.min("line").alias("start"), (F.max("line") + 1).alias("stop")))
     covered = islands.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("gone"))
 
     gone = F.col("gone")
