@@ -235,3 +235,14 @@ def test_repeated_lines_match_brute_force(spark):
     got = lines.drop_repeated_windows(docs(spark, [(d, "\n".join(t)) for d, t in enumerate(texts)])).collect()
     # Equal documents under different ids are told apart, so every one is compared.
     assert {r.doc_id: r.text for r in got} == want
+
+
+def test_leaks_of_short_and_very_long_items(spark):
+    rng = random.Random(10)
+    items = [words(rng, n) for n in (5, 40, 300, 1000, 2000, 5000)] + ["what is the capital of france".split()]
+    texts = [words(rng, 30) + item + words(rng, 45) for item in items]
+    texts.append("what stands there is a green house near the old mill and nobody knows the age of it".split())
+    texts += [f"what is the {w} of {v}".split() for w, v in zip(words(rng, 300), words(rng, 300))]
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = leaks.find_leaks(docs(spark, [(i, " ".join(t)) for i, t in enumerate(texts)]), bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(items))]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,10 @@ STRETCH = 4096
 #: Rows of a partial sum that travel together.
 ROWS = 16
 CANDIDATE, LEAK, LEAK_WITH_ANSWER = 0.2, 0.6, 0.5
+#: Words of an item that have one vector; longer items have several, or no window would be near them.
+PIECE = 256
+#: Least share of an item's weight in the words found: common words alone don't make a leak.
+TELLING = 0.4
 
 
 def common_subsequence(item: list[int], words: list[int]) -> int:
@@ -67,9 +71,14 @@ class Index:
     answers: list[set[int] | None]
     weight: np.ndarray | None = None  # by term; 0 for other words
     axes: np.ndarray | None = None  # terms x latent dimensions, weighted
-    vectors: np.ndarray | None = None  # items x latent dimensions, by their whole length
+    vectors: np.ndarray | None = None  # pieces of items x latent dimensions, by their whole length
+    owner: np.ndarray | None = None  # the item of each piece
     holds: np.ndarray | None = None  # terms x items: whether the item has the term
 
+    @cached_property
+    def length(self) -> np.ndarray:
+        return np.array([len(i) for i in self.items])
+
     def code(self, words: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.terms, words), self.terms.size - 1)
         return np.where(self.terms[at] == words, at + 1, 0).astype(np.uint32)
@@ -97,29 +106,56 @@ class Index:
             latent[block[inside][starts] - lo] = run_sums(self.axes, terms[inside], starts)
             window = latent[:-1] + np.where(follows[lo:hi, None], latent[1:], 0)
             near = window @ self.vectors.T / np.sqrt(np.maximum(whole[lo:hi], 1e-9))[:, None]
-            at, item = np.nonzero(near >= CANDIDATE)
-            doc = owner[lo + at]
+            at, piece = np.nonzero(near >= CANDIDATE)
+            doc, item = owner[lo + at], self.owner[piece]
             at = (lo + at - (last - blocks)[doc]) * HALF
+            # Of the many windows in a copy of a long item, one in each quarter of its length is enough.
+            once = np.unique(np.stack([doc, item, at // self._stride(item)]), axis=1, return_index=True)[1]
+            doc, item, at = doc[once], item[once], at[once]
             for doc, i, at in self._full_enough(words, np.cumsum(size) - size, size, doc, item, at):
                 item = self.items[i]
-                region = texts[doc][max(0, at - len(item) // 2):at + 2 * HALF + len(item)]
-                share = common_subsequence(item, region[self.holds[region, i]].tolist()) / len(item)
+                region = texts[doc][max(0, at - len(item) // 2):at + HALF + len(item) + int(self._stride(i))]
                 answer = self.answers[i]
                 least = LEAK_WITH_ANSWER if answer and answer <= set(region.tolist()) else LEAK
+                share = self._share(i, region, least)
                 if share >= least and share > best.get((doc, i), (0, 0))[0]:
                     best[doc, i] = share, at
         for (doc, i), (share, at) in best.items():
             yield names[doc], self.names[i], share, at
 
+    def _stride(self, item: np.ndarray | int) -> np.ndarray:
+        return np.maximum(HALF, self.length[item] // 4)
+
+    def _share(self, i: int, region: np.ndarray, least: float) -> float:
+        """Share of the item's words found in order; 0 if it is below `least` or holds only common words.
+
+        The words of a short item must also stand close together."""
+        item, there = self.items[i], np.flatnonzero(self.holds[region, i])
+        words = region[there]
+        share = common_subsequence(item, words.tolist()) / len(item)
+        if share < least:
+            return 0
+        spans = [words]
+        if len(item) <= 2 * HALF:
+            ends = np.searchsorted(there, there + len(item) + max(3, len(item) // 2))
+            spans = [words[k:end] for k, end in enumerate(ends.tolist()) if end - k >= least * len(item) - 1e-9]
+        whole, best = self.weight[np.unique(item)].sum(), 0
+        for span in spans:
+            if self.weight[np.unique(span)].sum() >= TELLING * whole:
+                best = max(best, common_subsequence(item, span.tolist()) / len(item))
+                if best == share:
+                    break
+        return best
+
     def _full_enough(self, words: np.ndarray, first: np.ndarray, size: np.ndarray, doc: np.ndarray, item: np.ndarray,
                      at: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The (document, item, place) around which enough words of the item stand, in whatever order."""
-        length = np.array([len(i) for i in self.items])
+        length = self.length
         least = length * np.where([bool(a) for a in self.answers], LEAK_WITH_ANSWER, LEAK)
         for k in range(0, doc.size, STRETCH):
             d, i, a = doc[k:k + STRETCH], item[k:k + STRETCH], at[k:k + STRETCH]
             start = np.maximum(0, a - length[i] // 2)
-            reach = np.minimum(size[d], a + 2 * HALF + length[i]) - start
+            reach = np.minimum(size[d], a + HALF + length[i] + self._stride(i)) - start
             ends = np.cumsum(reach)
             place = np.arange(ends[-1]) + np.repeat(first[d] + start - ends + reach, reach)
             there = np.add.reduceat(self.holds[words[place], np.repeat(i, reach)], ends - reach, dtype=np.int64)
@@ -223,8 +259,10 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
         out[words[order[starts]]] = run_sums(sums, row[order], starts)
         return out
 
-    own = np.repeat(np.arange(len(index.items)), [len(i) for i in index.items]), np.concatenate(index.items)
-    heavy = max(1.0, passages / len(index.items))
+    pieces = [(i, item[k:k + PIECE]) for i, item in enumerate(index.items) for k in range(0, len(item), PIECE)]
+    index.owner = np.array([i for i, _ in pieces])
+    own = np.repeat(np.arange(len(pieces)), [len(p) for _, p in pieces]), np.concatenate(index.items)
+    heavy = max(1.0, passages / len(pieces))
     reach = heavy * spread(*own)
     for rows, v in _gathered(coded, spread):
         reach[rows] += v.reshape(-1, reach.shape[1])
@@ -240,10 +278,10 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
         gram[rows] += v.reshape(-1, gram.shape[1])
     _, turn = np.linalg.eigh(gram)
     index.axes = np.ascontiguousarray(loaded @ turn[:, -LATENT:]).astype(np.float32)
-    rows = [index.axes[i].sum(0) / max(np.linalg.norm(index.weight[i]), 1e-9) for i in index.items]
+    rows = [index.axes[p].sum(0) / max(np.linalg.norm(index.weight[p]), 1e-9) for _, p in pieces]
     index.vectors = np.stack(rows).astype(np.float32)
     index.holds = np.zeros((count, len(index.items)), bool)
-    index.holds[own[1], own[0]] = True
+    index.holds[own[1], index.owner[own[0]]] = True
     return index
 
 
@@ -253,13 +291,15 @@ def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", key: str
 
     Passages are compared with the items in a latent space fitted on all passages and items. In
     windows that are near an item, the item's words must occur in order: `share` of them, 0.6 at
-    least, or 0.5 if the words of its answer are there too. `word` is where the window starts.
+    least, or 0.5 if the words of its answer are there too. Words that are common in the corpus
+    are not enough, and those of a short item must stand close together. `word` is where the window starts.
 
     NULL texts and texts without words hold nothing; an item without words is never found.
     Repeated rows and items are each reported. With an empty corpus or benchmark there are no
     rows. A benchmark of any size is searched block by block."""
     kind = f"{key} {df.schema[key].dataType.simpleString()}, {item} {benchmark.schema[item].dataType.simpleString()}, share double, word long"
-    blocks = -(-benchmark.count() // ITEMS)
+    pieces = F.ceil(F.greatest(F.size(F.split(text, r"\s+")), F.lit(1)) / PIECE)
+    blocks = -(-int(benchmark.agg(F.sum(pieces)).first()[0] or 0) // ITEMS)
     asked = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text"), (F.col(answer) if answer else F.lit(None)).alias("answer"))
     asked = asked.withColumn("block", F.pmod(F.xxhash64("text", "item"), F.lit(max(blocks, 1))))
     found = []
