@@ -28,6 +28,7 @@ CANDIDATE, LEAK, LEAK_WITH_ANSWER = 0.2, 0.6, 0.5
 PIECE = 256
 #: Least share of an item's weight in the words found: common words alone don't make a leak.
 TELLING = 0.4
+MOST = 65535
 
 
 def common_subsequence(item: list[int], words: list[int]) -> int:
@@ -73,12 +74,17 @@ class Index:
     axes: np.ndarray | None = None  # terms x latent dimensions, weighted
     vectors: np.ndarray | None = None  # pieces of items x latent dimensions, by their whole length
     owner: np.ndarray | None = None  # the item of each piece
-    holds: np.ndarray | None = None  # terms x items: whether the item has the term
+    counts: np.ndarray | None = None  # terms x items: how often the item has the term, MOST at most
 
     @cached_property
     def length(self) -> np.ndarray:
         return np.array([len(i) for i in self.items])
 
+    @cached_property
+    def whole(self) -> np.ndarray:
+        """The weight of each item's different words."""
+        return np.array([self.weight[np.unique(i)].sum() for i in self.items])
+
     def code(self, words: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.terms, words), self.terms.size - 1)
         return np.where(self.terms[at] == words, at + 1, 0).astype(np.uint32)
@@ -130,7 +136,7 @@ class Index:
         """Share of the item's words found in order; 0 if it is below `least` or holds only common words.
 
         The words of a short item must also stand close together."""
-        item, there = self.items[i], np.flatnonzero(self.holds[region, i])
+        item, there = self.items[i], np.flatnonzero(self.counts[region, i])
         words = region[there]
         share = common_subsequence(item, words.tolist()) / len(item)
         if share < least:
@@ -139,9 +145,9 @@ class Index:
         if len(item) <= 2 * HALF:
             ends = np.searchsorted(there, there + len(item) + max(3, len(item) // 2))
             spans = [words[k:end] for k, end in enumerate(ends.tolist()) if end - k >= least * len(item) - 1e-9]
-        whole, best = self.weight[np.unique(item)].sum(), 0
+        best = 0
         for span in spans:
-            if self.weight[np.unique(span)].sum() >= TELLING * whole:
+            if self.weight[np.unique(span)].sum() >= TELLING * self.whole[i]:
                 best = max(best, common_subsequence(item, span.tolist()) / len(item))
                 if best == share:
                     break
@@ -158,8 +164,13 @@ class Index:
             reach = np.minimum(size[d], a + HALF + length[i] + self._stride(i)) - start
             ends = np.cumsum(reach)
             place = np.arange(ends[-1]) + np.repeat(first[d] + start - ends + reach, reach)
-            there = np.add.reduceat(self.holds[words[place], np.repeat(i, reach)], ends - reach, dtype=np.int64)
-            full = there >= least[i] - 1e-9
+            there, owner = self.counts[words[place], np.repeat(i, reach)], np.repeat(np.arange(d.size), reach)
+            hit = np.flatnonzero((there > 0) & np.repeat(np.add.reduceat(there > 0, ends - reach, dtype=np.int64) >= least[i] - 1e-9, reach))
+            # A word counts no more often than the item has it.
+            pair, at_first, times = np.unique(owner[hit] * len(self.counts) + words[place[hit]], return_index=True, return_counts=True)
+            owner, term = np.divmod(pair, len(self.counts))
+            found = np.bincount(owner, np.minimum(times, there[hit[at_first]]), d.size)
+            full = (found >= np.minimum(least[i], MOST) - 1e-9) & (np.bincount(owner, self.weight[term], d.size) >= 0.999 * TELLING * self.whole[i])
             yield from zip(d[full].tolist(), i[full].tolist(), a[full].tolist())
 
 
@@ -280,8 +291,7 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
     index.axes = np.ascontiguousarray(loaded @ turn[:, -LATENT:]).astype(np.float32)
     rows = [index.axes[p].sum(0) / max(np.linalg.norm(index.weight[p]), 1e-9) for _, p in pieces]
     index.vectors = np.stack(rows).astype(np.float32)
-    index.holds = np.zeros((count, len(index.items)), bool)
-    index.holds[own[1], index.owner[own[0]]] = True
+    index.counts = np.stack([np.minimum(np.bincount(i, minlength=count), MOST).astype(np.uint16) for i in index.items], axis=1)
     return index
 
 
