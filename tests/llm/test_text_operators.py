@@ -179,6 +179,29 @@ def test_linking_odd_rows(spark):
     assert got == [(None, 1, 2), (0, 0, 0), (1, 0, 1), (2, 1, 2), (2, 1, 2), (4, 1, 4)]
 
 
+def test_similar_sets_share_the_signatures_they_need():
+    rng = np.random.default_rng(6)
+    for size in (1, 2, 9, 50, 64, 65, 90, 300, 1500, 6000):
+        own = np.unique(rng.integers(0, 1 << 63, size).astype(np.uint64))
+        for gone in {0, size // 9, size // 5}:
+            new = size // 9 if gone == size // 9 else 0
+            other = np.unique(np.concatenate([own[gone:], rng.integers(0, 1 << 63, new).astype(np.uint64)]))
+            assert 100 * (size - gone) >= 80 * (size + new)
+            (x, need_x), (y, need_y) = overlap.signatures(own, 80), overlap.signatures(other, 80)
+            both, i, j = np.intersect1d(x, y, return_indices=True)
+            assert both.size >= np.maximum(need_x[i], need_y[j]).min(), (size, gone)
+
+
+def test_one_of_each_group_stays_with_or_without_ids(spark):
+    rng = random.Random(7)
+    own, other = words(rng, 80), words(rng, 80)
+    near = [" ".join([*own, f"end{i}"]) for i in range(4)]
+    rows = [(None, near[0]), (None, near[1]), (7, near[2]), (9, near[3]), (None, " ".join(other)), (9, " ".join(other[:40])), (None, None), (3, "")]
+    got = {(r.doc_id, r.text) for r in overlap.keep_one(docs(spark, rows)).collect()}
+    assert got == {rows[2], *rows[4:]}
+    assert {r.text for r in overlap.keep_one(docs(spark, rows[:2])).collect()} < set(near[:2])
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(1, 12)] + [(20, 22), (22, 21)]
     got = {r.node: r.root for r in graph.components(spark.createDataFrame(edges, "a long, b long")).collect()}

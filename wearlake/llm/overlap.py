@@ -55,7 +55,8 @@ def signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     Linked sets in a band of sizes up to `top` differ in at most `errors` shingles. Shingles are
     hashed into segments. Small sets use errors // 2 + 1 segments: some segment differs by one
     shingle at most, and shows in the neighbourhoods left by deleting one. Larger sets use
-    errors + 1 + spare segments, of which spare + 1 must agree. Empty segments agree too often
+    errors + 1 + spare segments, of which spare + 1 must agree: far more than a few passages in
+    common bring about, so long texts that share only these are told apart. Empty segments agree too often
     to be of use and are left out, unless a set has more of them than `spare`; such sets list all
     segments once more among themselves."""
     n, out, needs = own.size, [], []
@@ -65,7 +66,7 @@ def signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
         top = BANDS[band + 1] - 1
         errors = (100 - percent) * top // percent
         small = top <= SMALL
-        spare = 0 if small else 2 + errors // 16
+        spare = 0 if small else 2 + errors // 3
         parts = errors // 2 + 1 if small else errors + 1 + spare
         salted = mix(own + np.uint64(band * 2 + 1))
         part = (salted >> np.uint64(33)) % np.uint64(parts)
@@ -93,13 +94,15 @@ def signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
 def _signed(texts: DataFrame, width: int, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["signature", "node", "need"]
+        signed: set[int] = set()  # of this task's texts: copies add nothing to the shuffle
         for batch in batches:
             held, size = [], 0
             for i, text in enumerate(batch.column(0)):
                 own = set_of(text.as_py(), width)
-                if own.size:
+                if own.size and (node := set_id(own)) not in signed:
+                    signed.add(node)
                     marks, need = signatures(own, percent)
-                    held.append((marks.view(np.int64), np.full(marks.size, set_id(own)), need))
+                    held.append((marks.view(np.int64), np.full(marks.size, node), need))
                     size += marks.size
                 if held and (size > 200_000 or i == batch.num_rows - 1):
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
@@ -186,7 +189,7 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     apart = (rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
              .where("low < high").select("signature", "size"))
     # Of the `need` signatures that linked sets share, the rarest is not among either set's need - 1 commonest.
-    commonest = Window.partitionBy("node").orderBy(F.desc("size"), "signature")
+    commonest = Window.partitionBy("node", "need").orderBy(F.desc("size"), "signature")
     kept = save(rooted.join(apart, "signature").withColumn("place", F.row_number().over(commonest)).where("place >= need")
                 .join(sets.select("node", "n", "short"), "node").select("signature", "node", "root", "n", "short"), "apart")
     # Most pairs of a bucket differ so much that the short sketches settle it before any pair is shuffled.
@@ -204,9 +207,13 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
 
 
 def keep_one(df: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
-    """One row of each group of near duplicates: that of the least key.
-
-    Rows that share a key stay together, except exact repeats. Rows without a key all stay."""
-    groups = link(df, text, key)
-    stay = groups.where(F.col(key).eqNullSafe(F.col("component_id")) | F.col(key).isNull()).select(F.col(key).alias("stays")).distinct()
-    return df.join(stay, F.col(key).eqNullSafe(F.col("stays")), "left_semi").dropDuplicates([key, text])
+    """One row of each group of near duplicates: that of the least key, NULL keys last.
+
+    A row is known by its key and text, so rows without a key are judged like all others, and
+    rows that share a key but not a text are judged apart. Exact repeats of key and text count as
+    one row. Texts without words are in no group and stay."""
+    written = F.xxhash64(text)
+    own = F.struct(F.col(key).isNull().alias("missing"), F.col(key).alias("key"), written.alias("written"))
+    groups = link(df.select(F.col(text).alias("text"), own.alias("own")), "text", "own")
+    stay = groups.where(F.col("own").eqNullSafe(F.col("component_id"))).select("own").distinct()
+    return df.join(stay, F.col(key).eqNullSafe(F.col("own.key")) & (written == F.col("own.written")), "left_semi").dropDuplicates([key, text])
