@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -49,6 +50,22 @@ def test_main_text_without_an_article_element():
     assert webtext.main_text(page) == f"{long.strip()}\nShort, too."
 
 
+def test_main_text_with_odd_attributes_and_names():
+    assert webtext.main_text("<p>It's <img alt=it's> kept</p><p>don't lose</p>") == "It's kept\ndon't lose"
+    assert webtext.main_text("<p title='a > b' class=x>One</p><p title=\"it's\">Two</p>") == "One\nTwo"
+    long, price = "A long, winding sentence. " * 9, "The share rose, by noon, to three crowns; then it fell, and fell again."
+    page = f"<article><p>{long}</p><div class='share-price'><p>{price}</p></div><div class='share'><a>Post</a> <a>Mail</a></div></article>"
+    assert webtext.main_text(page) == f"{long.strip()}\n{price}"
+    assert webtext.main_text(page, threshold=0.9) == long.strip()
+
+
+def test_main_text_of_long_broken_pages():
+    start = time.monotonic()
+    assert webtext.main_text("kept" + "<a " * 300_000) == "kept"
+    assert webtext.main_text("<div>x" * 20_000 + "</p>" * 20_000).count("x") == 20_000
+    assert time.monotonic() - start < 10
+
+
 def test_quality_vote_on_held_out_texts(spark):
     rng = random.Random(1)
     good = [" ".join(words(rng, 40)).capitalize() + "." for _ in range(60)]
