@@ -240,6 +240,15 @@ def test_secrets_match_python_spans(spark):
         assert spans == ",".join(f"{k}:{a}:{b}" for a, k, b in sorted(base))
 
 
+def test_very_many_secrets_in_one_text(spark):
+    # A made-up token, repeated.
+    many = 100_000
+    start = time.monotonic()
+    found = secrets.find_secrets(docs(spark, [(1, "é token=12345678\n" * many)])).select(F.size("secrets"), F.get("secrets", F.lit(many - 1))).first()
+    assert found[0] == many and tuple(found[1]) == (17 * many - 15, 0, 17 * many - 1)
+    assert time.monotonic() - start < 30
+
+
 def test_secrets_beside_endpoints(spark):
     # Made-up credentials and addresses, none of which was ever in use.
     code, address = "aB3" * 8, "https://api.example.com/" + "x" * 300

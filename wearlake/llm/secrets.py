@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ PARTS = {
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret"}
 KINDS = ("assign", "access", "hex", *PARTS)
 REACH = 200
+#: Matches whose spans are gathered in one list before lists are joined, which keeps texts with very many of them fast.
+RUN = 256
 
 SPAN = "struct<start:int,kind:int,stop:int>"
 
@@ -31,8 +35,8 @@ def _spans(text: Column, kind: str, pattern: str, least: int = 0) -> Column:
     match counts only if its group 1 has at least so many characters."""
     sign = KINDS.index(kind)
     fenced = F.split(F.regexp_replace(text, f"({pattern})", "\x01$1\x02" + ("$2\x02" if least else "")), "\x01")
-    step = F.struct(F.char_length(F.get(fenced, F.lit(0))).alias("at"),
-                    F.array().cast(f"array<{SPAN}>").alias("found"))
+    none = F.array().cast(f"array<{SPAN}>")
+    step = F.struct(F.lit(0).alias("at"), none.alias("found"))
 
     def add(seen: Column, piece: Column) -> Column:
         match = F.substring_index(piece, "\x02", 1)
@@ -47,8 +51,22 @@ def _spans(text: Column, kind: str, pattern: str, least: int = 0) -> Column:
             found = F.concat(seen["found"], found)
         return F.struct((stop + rest).alias("at"), found.alias("found"))
 
-    pieces = F.slice(fenced, 2, F.greatest(F.size(fenced) - 1, F.lit(0)))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, step, add)["found"]).otherwise(step["found"])
+    def runs(pieces: Column) -> Column:
+        last = F.greatest(F.floor((F.size(pieces) - 2) / RUN), F.lit(0)).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.aggregate(F.slice(pieces, i * RUN + 2, RUN), step, add))
+
+    def moved(runs: Column, before: Column) -> Column:
+        starts = F.aggregate(runs, F.array(before), lambda seen, run: F.concat(seen, F.array(F.element_at(seen, -1) + run["at"])))
+        return F.flatten(F.zip_with(runs, F.slice(starts, 1, F.size(runs)), lambda run, at: F.transform(run["found"], lambda m: F.struct(
+            (m["start"] + at).alias("start"), m["kind"].alias("kind"), (m["stop"] + at).alias("stop")))))
+
+    found = _once(fenced, lambda pieces: _once(runs(pieces), lambda r: moved(r, F.char_length(F.get(pieces, F.lit(0))))))
+    return F.when(text.rlike(pattern), found.cast(f"array<{SPAN}>")).otherwise(none)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def find_secrets(df: DataFrame, text: str = "text", key: str = "doc_id", reach: int = REACH) -> DataFrame:
