@@ -17,6 +17,7 @@ from wearlake.session import scratch_dir
 from wearlake.sources import schemas
 from wearlake.sources.tables import read_raw, read_responses
 from wearlake.streaming import ingest_stream as ing
+from wearlake.streaming import jobs
 from wearlake.streaming.refresh_stream import raw_stream, refresh_batch, start_refresh_stream
 
 W = Window.of("2026-01-05", "2026-04-13")
@@ -126,3 +127,17 @@ def test_stream_without_raw_log_equals_staging_all(spark, tmp_path):
     columns = schemas.columns(schemas.STAGED)
     expected = stage(raw_frame(spark, EDGE_ROWS)).select(*columns)
     assert sorted(map(str, wh.read_staged(spark).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_streams_read_tables_of_one_or_many_files(spark, odd, tmp_path):
+    raw, responses = read_raw(spark, odd), read_responses(spark, odd)
+    for parts in (1, 3):
+        folder = str(tmp_path / f"{parts}-files")
+        raw.repartition(parts).write.parquet(os.path.join(folder, "fitness_raw.parquet"))
+        responses.repartition(parts).write.parquet(os.path.join(folder, "dataset_responses.parquet"))
+        assert_same_rows(jobs.stream_late_arrivals(spark, folder).collect(), ing.late_rows(raw).collect(), "late")
+        assert jobs.stream_ingest_responses(spark, folder).count() == ingest(responses, F.current_timestamp()).count()
+    assert_same_rows(jobs.stream_late_arrivals(spark, odd).collect(), ing.late_rows(raw).collect(), "late, single file")
+    assert_same_rows(jobs.stream_daily_report(spark, folder).collect(), reports.daily_metrics(stage(raw)).collect(), "daily")
+    os.makedirs(tmp_path / "empty" / "fitness_raw.parquet")
+    assert jobs.stream_late_arrivals(spark, str(tmp_path / "empty")).count() == 0

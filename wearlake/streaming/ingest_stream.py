@@ -18,6 +18,7 @@ from wearlake.functions.time import utc_date, utc_midnight
 from wearlake.operators.ingest import ingest
 from wearlake.plans.layout import RAW_PART, Warehouse
 from wearlake.sources import schemas, sinks
+from wearlake.sources.tables import read_parquet
 
 SWEEP_DAYS = 3
 
@@ -75,10 +76,8 @@ def start_file_sink(rows: DataFrame, path: str, checkpoint: str, available_now:
 
 
 def read_sink(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Rows committed by a file sink (its metadata log filters out partial files)."""
-    df = spark.read.parquet(path)
-    cols = [f.name for f in schema.fields]
-    return df.select(*[F.col(c).cast(t.dataType) for c, t in zip(cols, schema.fields)])
+    """Rows committed by a file sink (its metadata log filters out partial files); none if nothing has landed yet."""
+    return read_parquet(spark, path, schema)
 
 
 def lag_schema():
