@@ -61,6 +61,17 @@ def test_scores_match_plain_python(spark, monkeypatch):
     assert sum(r.score for r in unseen) > 0.7 * sum(r.base_score for r in unseen)
 
 
+def test_followers_of_common_words_are_counted_in_all_shards(spark, monkeypatch):
+    """However many shards hold the words after a common one, the scores stay the same."""
+    texts = [" ".join(f"the w{(i * 7 + j) % (20 + i)}" for j in range(20)) for i in range(100)]
+    docs = spark.createDataFrame([(i, t, i % 10 > 0, "") for i, t in enumerate(texts)], DOCS)
+    scores = []
+    for tokens in (1 << 21, 300):
+        monkeypatch.setattr(scoring, "SHARD_TOKENS", tokens)
+        scores.append({r.doc_id: r.score for r in scoring.score(docs).collect()})
+    assert scores[1] == pytest.approx(scores[0], abs=1e-9)
+
+
 def test_no_texts_and_none_to_learn_from(spark):
     assert scoring.score(spark.createDataFrame([], DOCS)).count() == 0
     row, = scoring.score(spark.createDataFrame([(1, "a b", False, "")], DOCS)).collect()

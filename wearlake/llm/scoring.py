@@ -24,7 +24,8 @@ UNSEEN = 0.1
 
 BLOCK = "block long, rows array<{row}>, sizes binary, train binary, words binary, codes binary, common array<struct<word:long,n:long>>"
 ASKED = "shard long, block long, words binary, seen binary, followers binary, next binary, times binary"
-ANSWER = "block long, shard long, seen binary, followers binary, levels binary, tokens long, distinct long"
+ANSWER = "block long, shard long, seen binary, followers binary, levels binary, tokens long, distinct long, after_common array<long>"
+NAMES = [field.split()[0] for field in ANSWER.split(", ")]
 LOW = np.uint64(0xFFFFFFFF)
 
 
@@ -120,7 +121,9 @@ def _ask(blocks: DataFrame, shards: int, common: np.ndarray) -> DataFrame:
 
 
 def _answer(asked: DataFrame, shards: int, common: np.ndarray) -> DataFrame:
-    """Builds each shard's trie from all counts sent to it, and looks up what each block asked."""
+    """Builds each shard's trie from all counts sent to it, and looks up what each block asked.
+
+    A shard's first row also says how many different words follow each common word there."""
     def run(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         words, seen, followers, follower, times = (
@@ -132,19 +135,23 @@ def _answer(asked: DataFrame, shards: int, common: np.ndarray) -> DataFrame:
         firsts = [np.repeat(p, n) for p, n in zip(places, followers)]
         first, second, often = (np.concatenate(x) for x in (firsts, follower, times))
         trie = PairTrie(known.size, first[often > 0], second[often > 0], often[often > 0])
-        different = trie.count_followers(np.arange(known.size)) * np.where(np.isin(known, common), shards, 1)
+        different = trie.count_followers(np.arange(known.size))
+        after_common = np.zeros(common.size, np.int64)
+        _, ours, theirs = np.intersect1d(common, known, assume_unique=True, return_indices=True)
+        after_common[ours] = different[theirs]
         own = count[(mix(known) % np.uint64(shards) == shard)]
         n = table.num_rows
         return pa.table([table.column("block"), table.column("shard"), pa.array([count[p].tobytes() for p in places], pa.binary()),
                          pa.array([different[p].tobytes() for p in places], pa.binary()),
                          pa.array([trie.find(f, s).tobytes() for f, s in zip(firsts, follower)], pa.binary()),
-                         pa.array([int(own.sum())] * n), pa.array([int((own > 0).sum())] * n)],
-                        ANSWER.replace(" long", "").replace(" binary", "").split(", "))
+                         pa.array([int(own.sum())] * n), pa.array([int((own > 0).sum())] * n),
+                         pa.array([after_common.tolist()] + [None] * (n - 1), pa.list_(pa.int64()))], NAMES)
 
     return asked.groupBy("shard").applyInArrow(run, ANSWER)
 
 
-def _scored(blocks: DataFrame, answers: DataFrame, shards: int, common: np.ndarray, tokens: int, distinct: int) -> DataFrame:
+def _scored(blocks: DataFrame, answers: DataFrame, shards: int, common: np.ndarray, after_common: np.ndarray,
+            tokens: int, distinct: int) -> DataFrame:
     """Adds up the log probabilities of each text's tokens from the answers to its block."""
     added = [StructField("n_tokens", LongType()), StructField("n_known", LongType()),
              StructField("base_score", DoubleType()), StructField("score", DoubleType())]
@@ -160,6 +167,7 @@ def _scored(blocks: DataFrame, answers: DataFrame, shards: int, common: np.ndarr
             own = pairs.home[asked] == shard.as_py()
             seen[asked[own]], followers[asked[own]] = (_array(p, np.int64)[own] for p in packed[:2])
             level[at] = _array(packed[2], np.uint8)
+        followers[pairs.common] = after_common[np.searchsorted(common, words[pairs.common])]
         alone = (seen + UNSEEN) / (tokens + UNSEEN * (distinct + 1))
         times = np.concatenate(([0], STEPS))[level]
         weight = followers[pairs.first]
@@ -193,10 +201,12 @@ def score(docs: DataFrame, train: str = "train") -> DataFrame:
     blocks = save(_blocks(rows), "token-blocks")
     size = blocks.agg(F.sum(F.octet_length("codes")) / 4).first()[0] or 0
     often = blocks.select(F.inline("common")).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") > COMMON * size)
-    common = np.array([r.word for r in often.collect()], np.int64).view(np.uint64)  # fewer than 1 / COMMON
+    common = np.sort(np.array([r.word for r in often.collect()], np.int64).view(np.uint64))  # fewer than 1 / COMMON
     shards = int(size // SHARD_TOKENS) + 1
     answers = save(_answer(_ask(blocks, shards, common), shards, common), "pair-levels")
     totals = answers.groupBy("shard").agg(F.first("tokens").alias("tokens"), F.first("distinct").alias("distinct"))
     tokens, distinct = totals.agg(F.sum("tokens"), F.sum("distinct")).first()
-    scored = _scored(blocks, answers, shards, common, tokens or 0, distinct or 0)
+    after = answers.select(F.posexplode("after_common").alias("place", "n")).groupBy("place").agg(F.sum("n").alias("n"))
+    after_common = np.array([r.n for r in after.orderBy("place").collect()], np.int64)
+    scored = _scored(blocks, answers.drop("after_common"), shards, common, after_common, tokens or 0, distinct or 0)
     return scored.select("row.*", "n_tokens", "n_known", F.lit(tokens or 0).cast("long").alias("train_tokens"), "base_score", "score")
