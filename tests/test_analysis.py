@@ -2,6 +2,7 @@
 seeded violations, and plan shapes."""
 
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from helpers import EDGE_ROWS, raw_frame, ts
 from wearlake.functions.time import Window
-from wearlake.operators import audits, checks, diagnostics, insights
+from wearlake.operators import audits, checks, diagnostics, insights, staging
 from wearlake.operators.staging import stage
 from wearlake.sources import schemas
 from wearlake.sources.tables import read_catalogs, read_raw, read_responses
@@ -329,3 +330,13 @@ def test_last_point_json_keeps_every_field(spark, sf001):
     for d in docs:
         assert set(d) == {"startTimeNanos", "endTimeNanos", "value"}
         assert all(set(v) == {"intVal", "fpVal"} for v in d["value"] or [])
+
+
+def test_longer_logs_give_more_partitions(spark, monkeypatch):
+    """Measurements are sorted and counted in partitions of bounded size."""
+    monkeypatch.setattr(staging, "PARTITION_ROWS", 10)
+    rows = [(n % 7, "steps", n, f"2026-03-{1 + n % 28:02d} 00:{n // 28:02d}:00", None, "2026-04-01 00:00:00") for n in range(1000)]
+    raw = raw_frame(spark, rows)
+    for result, partitions in ((audits.correction_audit(raw), 100), (audits.daily_report_history(raw), 100)):
+        plan = result._jdf.queryExecution().optimizedPlan().toString()
+        assert re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan) == [str(partitions)]

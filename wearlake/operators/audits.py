@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wearlake.functions.measures import HEART_RATE, SLEEP, STEPS, duration_hours, metric_value
 from wearlake.functions.time import Window, utc_date, utc_midnight
 from wearlake.operators.reports import day_partials, day_value
-from wearlake.operators.staging import KEY, latest_per_key
+from wearlake.operators.staging import KEY, latest_per_key, spread
 
 SWEEP_LENGTHS = (1, 2, 3, 7, 14)
 
@@ -71,10 +71,9 @@ def correction_audit(raw: DataFrame) -> DataFrame:
     """Per subject and metric: measurements, re-extracted ones, changed values and
     ambiguous ties at the latest extraction time.
 
-    Rows are clustered by measurement once; removing repeated copies and both
-    aggregations run on that partitioning."""
-    versions = (raw.select(*KEY, "extracted_at", "end_time", "value").repartition(*KEY)
-                .distinct())
+    Rows are clustered by measurement once, in partitions of bounded size; removing
+    repeated copies and both aggregations run on that partitioning."""
+    versions = spread(raw.select(*KEY, "extracted_at", "end_time", "value"), *KEY).distinct()
     per_version = (versions.groupBy(*KEY, "extracted_at")
                    .agg(F.count(F.lit(1)).alias("variants"),
                         F.min("value").alias("lo"), F.max("value").alias("hi"),
@@ -222,7 +221,7 @@ def daily_report_history(raw: DataFrame) -> DataFrame:
     of measurements are first added up by the two extractions that brought and replaced them, so
     only these few sums per day, not the measurements, are repeated for the figures they are part of."""
     cell = ("subject_id", "date", "data_type")
-    versions = latest_per_key(raw.repartition(*KEY), (*KEY, "extracted_at"))
+    versions = latest_per_key(spread(raw, *KEY), (*KEY, "extracted_at"))
     replaced = F.lead("extracted_at").over(W.partitionBy(*KEY).orderBy("extracted_at"))
     sums = day_partials(versions.withColumn("replaced_at", replaced)
                         .withColumn("duration_hours", duration_hours("start_time", "end_time")), by=("extracted_at", "replaced_at"))
