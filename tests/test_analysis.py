@@ -337,6 +337,13 @@ def test_longer_logs_give_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(staging, "PARTITION_ROWS", 10)
     rows = [(n % 7, "steps", n, f"2026-03-{1 + n % 28:02d} 00:{n // 28:02d}:00", None, "2026-04-01 00:00:00") for n in range(1000)]
     raw = raw_frame(spark, rows)
-    for result, partitions in ((audits.correction_audit(raw), 100), (audits.daily_report_history(raw), 100)):
+    for result, partitions in ((audits.correction_audit(raw), 100), (audits.daily_report_history(raw), 100),
+                               (audits.reconcile_landed(raw, raw), 200)):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         assert re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan) == [str(partitions)]
+
+
+def test_landed_points_without_a_metric_match_nothing(spark):
+    rows = [(1, None, 5, "2026-03-01 00:00:00", None, "2026-03-02 00:00:00"), (1, "steps", 5, "2026-03-01 00:00:00", None, "2026-03-02 00:00:00")]
+    found = audits.reconcile_landed(raw_frame(spark, rows + rows), raw_frame(spark, rows)).collect()
+    assert {r.data_type: (r.landed_starts, r.raw_starts, r.missing_in_raw) for r in found} == {None: (1, 1, 1), "steps": (1, 1, 0)}

@@ -184,17 +184,21 @@ def month_slice(raw: DataFrame, data_types: Sequence[str], months: Sequence[str]
 
 def reconcile_landed(landed: DataFrame, raw: DataFrame) -> DataFrame:
     """Per subject, metric and UTC day: distinct landed start times, distinct raw
-    start times and landed ones with no raw row of the same measurement."""
-    def keys(df, flag):
-        return (df.where(F.col("start_time").isNotNull()).select(*KEY).distinct()
-                .withColumn(flag, F.lit(True)))
-    both = keys(landed, "in_landed").join(keys(raw, "in_raw"), list(KEY), "full_outer")
-    landed_ = F.coalesce(F.col("in_landed"), F.lit(False))
-    raw_ = F.coalesce(F.col("in_raw"), F.lit(False))
-    return (both.groupBy("subject_id", "data_type", utc_date("start_time").alias("date"))
-            .agg(F.count_if(landed_).alias("landed_starts"),
-                 F.count_if(raw_).alias("raw_starts"),
-                 F.count_if(landed_ & ~raw_).alias("missing_in_raw")))
+    start times and landed ones with no raw row of the same measurement.
+
+    Both sides are clustered by person, metric and day once, in partitions of bounded
+    size, and both aggregations run on that partitioning. A NULL person or metric equals none."""
+    day = ("subject_id", "data_type", "date")
+    def starts(df, is_landed):
+        return (df.where(F.col("start_time").isNotNull())
+                .select(*KEY, utc_date("start_time").alias("date"), F.lit(is_landed).alias("landed")))
+    both = spread(starts(landed, True).unionByName(starts(raw, False)), *day)
+    per_start = both.groupBy(*day, "start_time").agg(F.max("landed").alias("in_landed"), (~F.min("landed")).alias("in_raw"))
+    matched = F.col("in_raw") & F.col("subject_id").isNotNull() & F.col("data_type").isNotNull()
+    return (per_start.groupBy(*day)
+            .agg(F.count_if("in_landed").alias("landed_starts"),
+                 F.count_if("in_raw").alias("raw_starts"),
+                 F.count_if(F.col("in_landed") & ~matched).alias("missing_in_raw")))
 
 
 def sync_freshness(raw: DataFrame) -> DataFrame:
