@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from helpers import EDGE_ROWS, raw_frame, ts
+from helpers import EDGE_ROWS, raw_frame, ts, write_raw_folder
 from wearlake.functions.time import Window
 from wearlake.operators import audits, checks, diagnostics, insights, staging
 from wearlake.operators.staging import stage
+from wearlake.plans import jobs
 from wearlake.sources import schemas
 from wearlake.sources.tables import read_catalogs, read_raw, read_responses
 
@@ -337,8 +338,9 @@ def test_longer_logs_give_more_partitions(spark, monkeypatch):
     monkeypatch.setattr(staging, "PARTITION_ROWS", 10)
     rows = [(n % 7, "steps", n, f"2026-03-{1 + n % 28:02d} 00:{n // 28:02d}:00", None, "2026-04-01 00:00:00") for n in range(1000)]
     raw = raw_frame(spark, rows)
+    folder = write_raw_folder(spark, rows)
     for result, partitions in ((audits.correction_audit(raw), 100), (audits.daily_report_history(raw), 100),
-                               (audits.reconcile_landed(raw, raw), 200)):
+                               (audits.reconcile_landed(raw, raw), 200), (jobs._staged_all(spark, folder), 100)):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         assert re.findall(r"RepartitionByExpression \[.*\], (\d+)", plan) == [str(partitions)]
 
