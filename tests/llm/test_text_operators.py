@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from wearlake.llm import bpe, graph, hamming, leaks, lines, overlap, quality, secrets, sharding, urls, webtext
+from wearlake.llm import bpe, graph, hamming, leaks, lines, overlap, quality, secrets, sharding, staging, urls, webtext
 
 DOCS = "doc_id long, text string, source string, row string"
 
@@ -196,6 +196,23 @@ def test_linking_odd_rows(spark):
     assert got == [(None, 1, 2), (0, 0, 0), (1, 0, 1), (2, 1, 2), (2, 1, 2), (4, 1, 4)]
 
 
+def test_linking_compares_only_close_sets_as_a_whole(spark, monkeypatch):
+    counts = []
+
+    def save(df, purpose):
+        saved = staging.save(df, purpose)
+        if purpose == "compared-sets":
+            counts.append(saved.count())
+        return saved
+    monkeypatch.setattr(overlap, "save", save)
+    rng = random.Random(12)
+    common, near = words(rng, 40), words(rng, 60)
+    texts = [" ".join(common + words(rng, 20)) for _ in range(30)] + [" ".join([*near, end]) for end in ("one", "two")]
+    got = {r.doc_id: r.component_id for r in overlap.link(docs(spark, enumerate(texts))).collect()}
+    assert got == {i: min(i, 30) for i in range(32)}
+    assert sum(counts) == 2
+
+
 def test_similar_sets_share_the_signatures_they_need():
     rng = np.random.default_rng(6)
     for size in (1, 2, 9, 50, 64, 65, 90, 300, 1500, 6000):

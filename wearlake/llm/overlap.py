@@ -23,6 +23,8 @@ while BANDS[-1] < 1 << 40:
 SMALL = 64
 #: 64-bit words of the short sketch that travels with every signature of a set.
 SHORT = 16
+#: 64-bit words of the table that tells which texts are worth shuffling.
+SLOTS = 1 << 18
 
 
 def set_of(text: str | None, width: int) -> np.ndarray:
@@ -112,8 +114,27 @@ def _signed(texts: DataFrame, width: int, percent: int) -> DataFrame:
     return texts.mapInArrow(run, "signature long, node long, need int")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _texts_of(sets: DataFrame, whole: DataFrame) -> DataFrame:
+    """(node, text) of the sets, each from the row it was taken `from`.
+
+    Most other texts are recognised by a few bits of their hash and dropped where they are read,
+    so the shuffle carries little more than the texts asked for."""
+    slot = F.col("written").bitwiseAND(SLOTS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("written", 58).bitwiseAND(63).cast("int"))
+    asked = save(sets.select("node", "from.*"), "asked-texts")
+    table = asked.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
+    likely = (whole.join(F.broadcast(table), slot == F.col("slot")).where(F.col("bits").bitwiseAND(bit) != 0)
+              .select(F.col("key").alias("own"), F.col("written").alias("hash"), "text"))
+    return asked.join(likely, F.col("key").eqNullSafe(F.col("own")) & (F.col("written") == F.col("hash"))).select("node", "text")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, whole: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity, counted on the whole sets."""
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = [set_of(t.as_py(), width).tobytes() for t in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(members, pa.binary())], ["node", "members"])
+
     @F.pandas_udf("boolean")
     def alike(x: pd.Series, y: pd.Series) -> pd.Series:
         def one(p: bytes, q: bytes) -> bool:
@@ -127,15 +148,18 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         least = [least_difference(np.frombuffer(p, np.uint8), np.frombuffer(q, np.uint8)) for p, q in zip(x, y)]
         return pd.Series(np.array(least, dtype="int64") * (100 + percent) <= total.to_numpy() * (100 - percent))
 
-    def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
+    def with_both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
         for end in "ab":
             pairs = pairs.join(sets.select(F.col("node").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in columns]), end)
         return pairs
 
     near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    close = with_both(pairs, "n", "sketch").where(near).where(maybe("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b")))
+    close = with_both(pairs, sets, "n", "sketch").where(near).where(maybe("sketch_a", "sketch_b", F.col("n_a") + F.col("n_b")))
     close = save(close.select("a", "b"), "close-pairs")
-    return with_both(close, "members").where(alike("members_a", "members_b")).select("a", "b")
+    # Few sets are left to compare as a whole; only their texts are fetched.
+    left = sets.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi")
+    members = save(_texts_of(left, whole).mapInArrow(packed, "node long, members binary").dropDuplicates(["node"]), "compared-sets")
+    return with_both(close, members, "members").where(alike("members_a", "members_b")).select("a", "b")
 
 
 @tidy
@@ -152,22 +176,15 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     NULL texts and texts without words have an empty set, link with nothing and are their own
     component. Equal sets are one node, however many rows have them. Rows with a NULL key take
     part; a component of NULL keys alone has a NULL component_id. An empty table gives no rows."""
-    @F.pandas_udf("n long, node long")
+    @F.pandas_udf("n long, node long, short array<long>, sketch binary")
     def profile(texts: pd.Series) -> pd.DataFrame:
         own = [set_of(t, width) for t in texts]
-        return pd.DataFrame({"n": [s.size for s in own], "node": [set_id(s) for s in own]}, dtype="int64")
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            own = [set_of(t.as_py(), width) for t in batch.column("text")]
-            rows = [(n.as_py(), s.size, sketch(s, 64 * SHORT).view(np.int64), sketch(s).tobytes(), s.tobytes())
-                    for n, s in zip(batch.column("wanted"), own) if s.size and set_id(s) == n.as_py()]
-            if rows:
-                yield pa.RecordBatch.from_pydict(dict(zip(("node", "n", "short", "sketch", "members"), map(list, zip(*rows)))))
+        return pd.DataFrame({"n": [s.size for s in own], "node": [set_id(s) for s in own],
+                             "short": [sketch(s, 64 * SHORT).view(np.int64) for s in own], "sketch": [sketch(s).tobytes() for s in own]})
 
-    whole = text_batches(df).select(F.col(key).alias("key"), F.col(text).alias("text"))
-    written = F.xxhash64("text")  # with it, rows without a key don't all meet each other
-    rows = save(whole.select("key", written.alias("written"), profile("text").alias("p")).select("key", "written", "p.*"), "shingle-sets")
+    # With the hash of its text, rows without a key don't all meet each other.
+    whole = text_batches(df).select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("written"))
+    rows = save(whole.select("key", "written", profile("text").alias("p")).select("key", "written", "p.*"), "shingle-sets")
 
     one_signature = Window.partitionBy("signature")
     shared = (_signed(whole.select("text"), width, percent)
@@ -176,12 +193,9 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     shared = save(shared, "shared-signatures")
     first = save(shared.where("least < node").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
 
-    wanted = shared.select("node").distinct()
-    source = rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.min(F.struct("key", "written")).alias("from"))
-    sets = (whole.join(source.select("from", F.col("node").alias("wanted")), F.col("key").eqNullSafe(F.col("from.key")) & (written == F.col("from.written")))
-            .select("wanted", "text").mapInArrow(packed, "node long, n long, short array<long>, sketch binary, members binary").dropDuplicates(["node"]))
-    sets = save(sets, "compared-sets")
-    links = save(_linked(first, sets, percent), "links")
+    sets = rows.groupBy("node").agg(F.min(F.struct("key", "written")).alias("from"), *[F.first(c).alias(c) for c in ("n", "short", "sketch")])
+    sets = save(sets.join(shared.select("node").distinct(), "node", "left_semi"), "sketched-sets")
+    links = save(_linked(first, sets, whole, width, percent), "links")
 
     roots = components(links)
     # The least set of a bucket has been compared with all others there.
@@ -197,7 +211,7 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     second = (kept.alias("x").join(kept.alias("y"), "signature").where("x.node < y.node and x.root <> y.root")
               .where(differ * (100 + percent) <= (F.col("x.n") + F.col("y.n")) * (100 - percent))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct().join(first, ["a", "b"], "left_anti"))
-    links = save(links.unionByName(_linked(second, sets, percent)), "links")
+    links = save(links.unionByName(_linked(second, sets, whole, width, percent)), "links")
 
     joined = rows.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = joined.where("n > 0").groupBy("root").agg(F.min("key").alias("component_id"))
