@@ -133,6 +133,31 @@ def test_leaks_verbatim_and_paraphrased(spark):
     assert leaks.find_leaks(rows, bench.limit(0)).count() == 0
 
 
+def test_run_sums_cost_less_than_scattered_additions():
+    rng = np.random.default_rng(13)
+    space = rng.standard_normal((4000, 256)).astype(np.float32)
+    size = rng.integers(1, 30, 4000)
+    rows, starts = rng.integers(0, 4000, size.sum()), np.cumsum(size) - size
+
+    def scattered():
+        out = np.zeros((size.size, 256), np.float32)
+        for at in range(0, size.size, 256):
+            part, own, start = out[at:at + 256], size[at:at + 256], starts[at:at + 256]
+            for k in range(own.max()):
+                longer = np.flatnonzero(own > k)
+                part[longer] += space[rows[start[longer] + k]]
+        return out
+
+    def cost(run):
+        start = time.process_time()
+        run()
+        return time.process_time() - start
+    assert np.array_equal(leaks.run_sums(space, rows, starts), scattered())
+    costs = [(cost(lambda: leaks.run_sums(space, rows, starts)), cost(scattered)) for _ in range(15)]
+    ours, theirs = map(min, zip(*costs))
+    assert ours < 0.75 * theirs
+
+
 def test_leaks_copied_many_times(spark):
     rng = random.Random(6)
     items = [words(rng, 20) for _ in range(5)]

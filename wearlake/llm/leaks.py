@@ -53,12 +53,18 @@ def run_sums(space: np.ndarray, rows: np.ndarray, starts: np.ndarray) -> np.ndar
         first = np.cumsum(pieces) - pieces
         cuts = np.repeat(starts, pieces) + (np.arange(pieces.sum()) - np.repeat(first, pieces)) * PASSAGE
         return run_sums(run_sums(space, rows, cuts), np.arange(cuts.size), first)
-    out = np.zeros((starts.size, space.shape[1]), np.float32)
+    out = np.empty((starts.size, space.shape[1]), np.float32)
+    order = np.argsort((-size).astype(np.int16), kind="stable")  # the runs that go on are always the first ones of a part
+    total, row = np.empty((2, 256, space.shape[1]), np.float32)
     for at in range(0, starts.size, 256):
-        part, own, start = out[at:at + 256], size[at:at + 256], starts[at:at + 256]
-        for k in range(own.max()):
-            longer = np.flatnonzero(own > k)
-            part[longer] += space[rows[start[longer] + k]]
+        runs = order[at:at + 256]
+        start, own = starts[runs], size[runs]
+        total[:runs.size] = 0
+        going = np.searchsorted(-own, -np.arange(own[0]), "left")
+        for k, n in enumerate(going.tolist()):
+            np.take(space, rows[start[:n] + k], axis=0, out=row[:n], mode="clip")
+            total[:n] += row[:n]
+        out[runs] = total[:runs.size]
     return out
 
 
@@ -95,14 +101,13 @@ class Index:
         blocks = -(-size // HALF)
         last = np.cumsum(blocks)
         words = np.concatenate(texts)
-        place = np.arange(words.size) - np.repeat(np.cumsum(size) - size, size)
-        block = np.repeat(last - blocks, size) + place // HALF
-        whole = np.bincount(block, self.weight[words]**2, last[-1])
+        told = np.flatnonzero(words)
+        terms = words[told]
+        block = (told + np.repeat((last - blocks) * HALF - np.cumsum(size) + size, size)[told]) // HALF
+        whole = np.bincount(block, self.weight[terms]**2, last[-1])
         owner = np.repeat(np.arange(len(texts)), blocks)
         follows = np.append(owner[1:] == owner[:-1], False)
         whole += np.where(follows, np.append(whole[1:], 0), 0)
-        told = np.flatnonzero(words)
-        terms, block = words[told], block[told]
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for lo in range(0, last[-1], STRETCH):
             hi = min(lo + STRETCH, last[-1])
@@ -224,7 +229,7 @@ def _gathered(coded: DataFrame, add) -> Iterator[tuple[slice, np.ndarray]]:
                     for cut in range(0, starts.size, STRETCH):
                         own = slice(starts[cut], starts[cut + STRETCH] if cut + STRETCH < starts.size else None)
                         part = add(passage[own] - cut, words[own])
-                        held = part if held is None else held + part
+                        held = part if held is None else np.add(held, part, out=held)
         if held is not None:
             ids = [i for i in range(0, len(held), ROWS) if held[i:i + ROWS].any()]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([held[i:i + ROWS].tobytes() for i in ids], pa.binary())], ["id", "v"])
@@ -265,7 +270,7 @@ def _fit(index: Index, coded: DataFrame, seed: int) -> Index:
     def spread(passage: np.ndarray, words: np.ndarray) -> np.ndarray:
         out = np.zeros(start.shape)
         sums, row, words = project(start, passage, words)
-        order = np.argsort(words, kind="stable")
+        order = np.argsort(words.astype(np.min_scalar_type(count)), kind="stable")
         starts = np.flatnonzero(np.diff(words[order].astype(np.int64), prepend=-1))
         out[words[order[starts]]] = run_sums(sums, row[order], starts)
         return out
