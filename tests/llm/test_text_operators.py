@@ -238,6 +238,41 @@ def test_linking_compares_only_close_sets_as_a_whole(spark, monkeypatch):
     assert sum(counts) == 2
 
 
+@pytest.mark.parametrize("crowd", [4, 64])
+def test_large_groups_of_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch, crowd):
+    pairs, largest = [], []
+
+    def save(df, purpose):
+        saved = staging.save(df, purpose)
+        if purpose == "close-pairs":
+            pairs.append(saved.count())
+        if purpose == "apart":
+            largest.append(saved.groupBy("signature").count().agg({"count": "max"}).first()[0] or 0)
+        return saved
+    monkeypatch.setattr(overlap, "save", save)
+    monkeypatch.setattr(overlap, "CROWD", crowd, raising=False)
+    rng = random.Random(3)
+    first = words(rng, 150)
+    second = first[:110] + words(rng, 40)
+    texts = []
+    for own, edits, copies in ((first, 1, 12), (first, 2, 130), (first, 4, 12), (second, 1, 4), (second, 2, 30)):
+        for _ in range(copies):
+            t = list(own)
+            for at in rng.sample(range(5, 145, 6), edits):
+                t[at] = f"new{rng.randrange(10**9)}"
+            texts.append(" ".join(t))
+    sets = [frozenset(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    least = list(range(len(texts)))
+    near = [(a, b) for a in least for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    while any(least[a] != least[b] for a, b in near):
+        for a, b in near:
+            least[a] = least[b] = min(least[a], least[b])
+    assert len(set(least)) > 2
+    got = {r.doc_id: r.component_id for r in overlap.link(docs(spark, enumerate(texts))).collect()}
+    assert got == dict(enumerate(least))
+    assert largest[0] <= 64 and pairs[-1] <= len(texts)
+
+
 def test_similar_sets_share_the_signatures_they_need():
     rng = np.random.default_rng(6)
     for size in (1, 2, 9, 50, 64, 65, 90, 300, 1500, 6000):

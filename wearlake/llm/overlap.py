@@ -25,6 +25,8 @@ SMALL = 64
 SHORT = 16
 #: 64-bit words of the table that tells which texts are worth shuffling.
 SLOTS = 1 << 18
+#: Buckets of more sets than this are split before their sets are compared with each other.
+CROWD = 64
 
 
 def set_of(text: str | None, width: int) -> np.ndarray:
@@ -128,6 +130,56 @@ def _texts_of(sets: DataFrame, whole: DataFrame) -> DataFrame:
     return asked.join(likely, F.col("key").eqNullSafe(F.col("own")) & (F.col("written") == F.col("hash"))).select("node", "text")
 
 
+def _rare(rooted: DataFrame) -> DataFrame:
+    """The rows of (signature, node, need, root) that sets of different roots must meet by.
+
+    Of the `need` signatures that linked sets share, the rarest is not among either set's need - 1 commonest."""
+    apart = (rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+             .where("low < high").select("signature", "size"))
+    commonest = Window.partitionBy("node", "need").orderBy(F.desc("size"), "signature")
+    return (rooted.join(apart, "signature").withColumn("place", F.row_number().over(commonest)).where("place >= need")
+            .select("signature", "node", "root"))
+
+
+def _refined(crowded: DataFrame, sets: DataFrame, whole: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(links, signatures) in place of crowded signatures (signature, node, root, least).
+
+    Sets that meet by crowded signatures form a crowd, and its centre holds the shingles of more than
+    half of them. Two sets differ by no more than both differ from the centre. If that is little enough they
+    link, and then both link with the set nearest to the centre, so no such pair needs a comparison.
+    All other pairs that link have differences from the centre in common: these are the new signatures."""
+    @F.pandas_udf("array<long>")
+    def members(texts: pd.Series) -> pd.Series:
+        return pd.Series([set_of(t, width).view(np.int64) for t in texts])
+
+    crowds = components(crowded.select(F.col("least").alias("a"), F.col("node").alias("b"))).withColumnRenamed("root", "crowd")
+    crowds = crowds.join(crowded.groupBy("node").agg(F.min("root").alias("root")), "node")
+    texts = _texts_of(sets.join(crowds, "node", "left_semi"), whole).dropDuplicates(["node"])
+    held = save(texts.select("node", members("text").alias("own")).join(crowds, "node"), "crowds")
+    centres = (held.select("crowd", F.explode("own").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("n"))
+               .join(held.groupBy("crowd").agg(F.count("*").alias("size")), "crowd").where("2 * n > size")
+               .groupBy("crowd").agg(F.collect_list("shingle").alias("centre")))
+    centre = F.coalesce("centre", F.array().cast("array<long>"))
+    # Two sets link if their differences, each less what its size allows, add up to 0 at most.
+    n = F.size("own").cast("long")
+    over = F.size("differences") * F.lit(100 + percent).cast("long") - n * (100 - percent)
+    held = (held.join(centres, "crowd", "left")
+            .withColumn("differences", F.concat(F.array_except("own", centre), F.array_except(centre, "own")))
+            .select("crowd", "node", "root", "differences", n.alias("n"), over.alias("over")))
+    held = save(held, "differences")
+    nearest = held.groupBy("crowd").agg(F.min(F.struct("over", "node", "root")).alias("nearest"))
+    held = held.join(nearest, "crowd").withColumn("excess", F.col("over") + F.col("nearest.over"))
+    links = held.where("excess <= 0 and node <> nearest.node").select(F.col("nearest.node").alias("a"), F.col("node").alias("b"))
+    # Linked sets have half of what both are over in common. The other is over by as much as the nearest set
+    # at least, and can't be much nearer to the centre than this one.
+    alike = F.col("over") * percent - F.col("n") * (100 - percent) * 100
+    need = F.greatest(F.lit(1), F.ceil(F.col("excess") / (2 * (100 + percent))), F.ceil(alike / (percent * (100 + percent)))).cast("int")
+    root = F.when(F.col("excess") <= 0, F.col("nearest.root")).otherwise(F.col("root"))
+    finer = (held.select("crowd", "node", need.alias("need"), root.alias("root"), F.explode("differences").alias("shingle"))
+             .select(F.xxhash64("crowd", "shingle").alias("signature"), "node", "need", "root"))
+    return save(links, "links"), save(finer, "rooted")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, whole: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity, counted on the whole sets."""
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +223,9 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     the least key reachable by links. Rows are matched by shared signatures and then verified on
     whole sets. In a bucket of one signature, all sets are first compared with the least; only
     sets that are still apart after that are compared with each other, and each set leaves out
-    as many of its largest buckets as a link can spare.
+    as many of its largest buckets as a link can spare. Buckets that are still large are split by
+    what their sets have beside the shingles common to most, so a large group of near copies
+    isn't compared pair by pair.
 
     NULL texts and texts without words have an empty set, link with nothing and are their own
     component. Equal sets are one node, however many rows have them. Rows with a NULL key take
@@ -200,12 +254,19 @@ def link(df: DataFrame, text: str = "text", key: str = "doc_id", width: int = WI
     roots = components(links)
     # The least set of a bucket has been compared with all others there.
     rooted = save(shared.where("node <> least").join(roots, "node", "left").select("signature", "node", "need", F.coalesce("root", "node").alias("root")), "rooted")
-    apart = (rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
-             .where("low < high").select("signature", "size"))
-    # Of the `need` signatures that linked sets share, the rarest is not among either set's need - 1 commonest.
-    commonest = Window.partitionBy("node", "need").orderBy(F.desc("size"), "signature")
-    kept = save(rooted.join(apart, "signature").withColumn("place", F.row_number().over(commonest)).where("place >= need")
-                .join(sets.select("node", "n", "short"), "node").select("signature", "node", "root", "n", "short"), "apart")
+    kept = rare = save(_rare(rooted), "rare-signatures")
+    most = None
+    while True:
+        full = save(rare.groupBy("signature").agg(F.count("*").alias("size"), F.min("node").alias("least")).where(F.col("size") > CROWD), "full-buckets")
+        size = full.agg(F.max("size")).first()[0]
+        # Buckets that another split would hardly make smaller are compared as they are.
+        if size is None or most is not None and 2 * size > most:
+            break
+        certain, finer = _refined(rare.join(full, "signature"), sets, whole, width, percent)
+        links, most = links.unionByName(certain), size
+        rare = save(_rare(finer), "rare-signatures")
+        kept = kept.join(full, "signature", "left_anti").unionByName(rare)
+    kept = save(kept.join(sets.select("node", "n", "short"), "node").select("signature", "node", "root", "n", "short"), "apart")
     # Most pairs of a bucket differ so much that the short sketches settle it before any pair is shuffled.
     differ = sum(F.bit_count(F.col("x.short")[i].bitwiseXOR(F.col("y.short")[i])) for i in range(SHORT))
     second = (kept.alias("x").join(kept.alias("y"), "signature").where("x.node < y.node and x.root <> y.root")
