@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -72,6 +73,40 @@ def test_followers_of_common_words_are_counted_in_all_shards(spark, monkeypatch)
     assert scores[1] == pytest.approx(scores[0], abs=1e-9)
 
 
+def test_pairs_of_a_block_need_little_memory():
+    codes = np.random.default_rng(3).integers(0, 50_000, 400_000).astype(np.uint32)
+    words = np.arange(50_000, dtype=np.uint64)
+    tracemalloc.start()
+    try:
+        pairs = scoring.Pairs(words, codes, 40, words[:5])
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (pairs.second[pairs.of_token] == codes).all() and (pairs.first[pairs.of_token][1:] == codes[:-1]).all()
+    assert most < 60 * codes.size
+
+
+def test_blocks_of_empty_texts_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 10 * scoring.LEAST_BYTES)
+    texts = spark.range(0, 95, 1, 1).selectExpr("struct(id) AS row", "if(id % 2 = 0, '', NULL) AS text", "true AS train")
+    assert sorted(len(b.rows) for b in scoring._blocks(texts).collect()) == [5] + 9 * [10]
+
+
+def test_small_batches_and_tries_keep_the_scores(spark, monkeypatch):
+    """Blocks fill up over many batches, and a shard may need many tries."""
+    texts = [" ".join(f"w{(i * j) % (20 + i)}" for j in range(i % 40)) for i in range(200)]
+    docs = spark.createDataFrame([(i, t, i % 10 > 0, "") for i, t in enumerate(texts)], DOCS).coalesce(1)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, scores = spark.conf.get(setting), []
+    for batch, block, pairs in ((4 << 20, 8 << 20, 1 << 18), (100, 3000, 20)):
+        monkeypatch.setattr(scoring, "BATCH_BYTES", batch)
+        monkeypatch.setattr(scoring, "BLOCK_BYTES", block)
+        monkeypatch.setattr(scoring, "PART_PAIRS", pairs)
+        scores.append({r.doc_id: r.score for r in scoring.score(docs).collect()})
+    assert len(scores[0]) == len(texts) and scores[1] == pytest.approx(scores[0], abs=1e-9)
+    assert spark.conf.get(setting) == before
+
+
 def test_no_texts_and_none_to_learn_from(spark):
     assert scoring.score(spark.createDataFrame([], DOCS)).count() == 0
     row, = scoring.score(spark.createDataFrame([(1, "a b", False, "")], DOCS)).collect()

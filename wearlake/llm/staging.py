@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wearlake.session import scratch_dir
 
@@ -46,3 +47,15 @@ def text_batches(df: DataFrame) -> DataFrame:
     """df, with Arrow batches for Python kept small enough for long texts and packed sets."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return df
+
+
+@contextmanager
+def small_batches(spark: SparkSession, most: int) -> Iterator[None]:
+    """Arrow batches for Python end at about `most` bytes in the jobs that run meanwhile, one row at least."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
